@@ -92,7 +92,7 @@ def waiting(*files: list[dict] | tuple[str | None, list[dict]]) -> dict[str, lis
     """The three feed tables for files in order: capacity rows, or a date with quality rows."""
     tables = {"feed_files": [], "capacity_feed": [], "quality_feed": []}
     for load_id, file in enumerate(files, start=1):
-        feed, (date_arg, rows) = (QUALITY, file) if type(file) is tuple else (CAPACITY, (None, file))
+        feed, date_arg, rows = (QUALITY, *file) if type(file) is tuple else (CAPACITY, None, file)
         tables["feed_files"].append(
             {
                 "load_id": load_id,
@@ -120,9 +120,9 @@ def write_folder(path: Path, **tables: Sequence[Mapping]) -> str:
     return str(path)
 
 
-def read_folder(path: str) -> dict[str, list[dict]]:
-    """All eight tables of a folder as lists of dicts."""
-    return {name: pq.read_table(f"{path}/{name}.parquet").to_pylist() for name in TABLES}
+def read_folder(path: str, *names: str) -> dict[str, list[dict]]:
+    """The named tables of a folder, or all eight, as lists of dicts."""
+    return {name: pq.read_table(f"{path}/{name}.parquet").to_pylist() for name in names or TABLES}
 
 
 def run_sql(path: str, text: str) -> tuple[list[str], list[tuple]]:

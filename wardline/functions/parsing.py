@@ -1,4 +1,6 @@
-"""Turn raw text fields into typed values. Text that cannot be read gives null, never an error."""
+"""Turn raw text fields into typed values. Text that cannot be read never raises an error."""
+
+import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -37,25 +39,34 @@ _POINT = rf"\APOINT \({_DECIMAL} {_DECIMAL}\)\z"
 _SPACE = r"\p{IsWhite_Space}*+"
 
 
+def is_given(name: str) -> Column:
+    """Whether the named text column holds something other than a token for "no value"."""
+    return F.expr(f"`{name}` NOT IN ({_MISSING_LIST})")
+
+
 def present(name: str) -> Column:
-    """The named text column, with null in place of the tokens that mean "no value"."""
-    return F.expr(f"CASE WHEN `{name}` NOT IN ({_MISSING_LIST}) THEN `{name}` END")
+    """The named text column, with null in place of the tokens for "no value"."""
+    return F.when(is_given(name), F.col(name))
 
 
 def is_finite(number: Column) -> Column:
     """Whether a double is neither infinite nor NaN."""
-    return F.abs(number) < float("inf")
+    return F.abs(number) < math.inf
+
 
+def read_number(name: str) -> Column:
+    """The named text column as a number: null if it is missing, not finite if it is unreadable.
 
-def parse_number(text: Column) -> Column:
-    """A finite decimal number; unlike a cast, this refuses ``inf``, ``0x1p3`` and ``7d``."""
-    number = text.try_cast("double")
-    return F.when(text.rlike(rf"\A *+{_DECIMAL} *+\z") & is_finite(number), number)
+    Only decimals are readable. A plain cast would also accept ``0x1p3`` and ``7d``.
+    """
+    text = F.col(name)
+    decimal = text.rlike(rf"\A *+{_DECIMAL} *+\z")
+    return F.coalesce(F.when(decimal, text.try_cast("double")), F.when(is_given(name), math.nan))
 
 
-def unless_suppressed(number: Column) -> Column:
-    """The number, or null where it was withheld. Other negative numbers stay."""
-    return F.when(number != SUPPRESSED, number)
+def as_measure(number: Column) -> Column:
+    """A number that was read, or null if it is unreadable or withheld. Other negatives stay."""
+    return F.when(is_finite(number) & (number != SUPPRESSED), number)
 
 
 def parse_date(text: Column) -> Column:
@@ -86,11 +97,13 @@ def parse_fips(text: Column) -> Column:
     return pad_code(digits)
 
 
-def parse_point(text: Column) -> Column:
-    """``POINT (x y)`` as the pair ``[longitude, latitude]``; null for any other text."""
-    inner = text.substr(F.lit(len("POINT (") + 1), F.length(text) - len("POINT ()"))
+def parse_point(text: Column) -> tuple[Column, Column]:
+    """The ``x`` and ``y`` of ``POINT (x y)``; two nulls for any other text."""
+    bracketed = text.substr(F.lit(len("POINT (") + 1), F.length(text) - len("POINT ()"))
+    inner = F.when(text.rlike(_POINT), bracketed)
     x, y = (F.substring_index(inner, " ", end).try_cast("double") for end in (1, -1))
-    return F.when(text.rlike(_POINT) & is_finite(x) & is_finite(y), F.array(x, y))
+    readable = is_finite(x) & is_finite(y)
+    return F.when(readable, x), F.when(readable, y)
 
 
 def parse_rating(text: Column) -> Column:

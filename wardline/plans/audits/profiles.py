@@ -20,7 +20,7 @@ def column_profile(raw: DataFrame) -> DataFrame:
     is_measure = F.col("column_name").isin(*MEASURE_HEADERS.values())
     is_week = F.col("column_name") == WEEK
     given = F.isnotnull(parsing.present("text"))
-    unreadable = (is_measure & number.isNull()) | (is_week & parsing.parse_date(text).isNull())
+    unreadable = ~parsing.is_finite(number) | (is_week & parsing.parse_date(text).isNull())
     tallies = {
         "row_count": F.lit(True),
         "missing": ~given,
@@ -31,13 +31,13 @@ def column_profile(raw: DataFrame) -> DataFrame:
         raw.unpivot("load_id", list(CAPACITY.headers), "column_name", "text")
         .groupBy("load_id", "column_name", "text")
         .count()
-        .withColumn("number", F.when(is_measure, parsing.parse_number(text)))
+        .withColumn("number", F.when(is_measure, parsing.read_number("text")))
         .groupBy("load_id", "column_name")
         .agg(
             *[F.sum(F.when(it, copies).otherwise(0)).alias(name) for name, it in tallies.items()],
             F.count_if(given).alias("distinct_values"),
-            F.min(parsing.unless_suppressed(number)).alias("min_value"),
-            F.max(parsing.unless_suppressed(number)).alias("max_value"),
+            F.min(parsing.as_measure(number)).alias("min_value"),
+            F.max(parsing.as_measure(number)).alias("max_value"),
         )
     )
 

@@ -51,7 +51,7 @@ def precedence() -> Column:
 def first_in_each_file(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The given columns of each hospital's first row in each file."""
     narrow = rows.select(*FEED_ORDER, "hospital_pk", *columns)
-    return first_per_key(narrow, ["load_id", "hospital_pk"], ["record_id"])
+    return first_per_key(narrow, ["hospital_pk", "load_id"], ["record_id"])
 
 
 def deciding_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -48,7 +48,7 @@ def impute(facts: DataFrame, latest: DataFrame) -> DataFrame:
 
 
 def _peer_figures(rows: DataFrame) -> DataFrame:
-    """Per type and week, for each measure: its level against usual, against its anchor, and mean."""
+    """Per type and week: each measure against its usual level, against its anchor, and its mean."""
     figures = []
     for name, anchor in _ANCHORS.items():
         usual = F.sum(F.when(F.isnotnull(name), F.col(f"usual_{name}")))

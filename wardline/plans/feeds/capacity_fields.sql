@@ -3,7 +3,7 @@ WITH fields AS (
     SELECT record_id, load_id, header, header LIKE '%7_day_avg' AS is_measure,
         CASE WHEN raw NOT IN (${missing_tokens}) THEN raw END AS given
     FROM capacity_feed UNPIVOT INCLUDE NULLS (
-        raw FOR header IN (COLUMNS(* EXCLUDE (record_id, load_id, remarks)))
+        raw FOR header IN (COLUMNS(lambda name: name NOT IN ('record_id', 'load_id', 'remarks')))
     )
 ), typed AS (
     SELECT *,

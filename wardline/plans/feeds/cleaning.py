@@ -4,6 +4,8 @@ Every step works on one row alone and needs no shuffle. Columns other than the f
 such as a quality file's snapshot date, pass through unchanged.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,9 +31,6 @@ from wardline.sources.tables import Tables
 MALFORMED = "malformed"
 NEGATIVE = "negative"
 
-# The capacity fields that must be readable if they are present: stored name and header.
-PARSED_FIELDS = {WEEK: WEEK, **MEASURE_HEADERS}
-
 
 def with_snapshot_date(files: DataFrame) -> DataFrame:
     """Add each file's snapshot date, from its ``date_arg`` and ``file_path``."""
@@ -58,37 +57,39 @@ def parse_capacity(raw: DataFrame, latitude_first: bool = False) -> DataFrame:
     The struct ``unreadable`` says of the week and of each measure whether it is present but cannot
     be read. Set ``latitude_first`` for a sender who writes ``POINT (latitude longitude)``.
     """
-    parsed = raw.withColumns(
-        {
-            "_point": parsing.parse_point(F.col("geocoded_hospital_address")),
-            f"_{WEEK}": parsing.parse_date(F.col(WEEK)),
-            **{f"_{name}": parsing.parse_number(F.col(it)) for name, it in MEASURE_HEADERS.items()},
-        }
-    )
-    unreadable = [
-        (F.isnull(f"_{name}") & F.isnotnull(present(header))).alias(name)
-        for name, header in PARSED_FIELDS.items()
-    ]
+    columns = _capacity_columns(latitude_first)
+    return raw.select("record_id", "load_id", *columns, *_carried(raw, CAPACITY))
+
+
+@cache
+def _capacity_columns(latitude_first: bool) -> tuple[Column, ...]:
+    """All of cleaning as one projection.
+
+    Within a projection Spark computes a repeated expression once, in a method of its own. Spread
+    over several, the generated code grows past the size that the JVM will compile.
+    """
+    numbers = {name: parsing.read_number(header) for name, header in MEASURE_HEADERS.items()}
+    week = parsing.parse_date(F.col(WEEK))
+    point = parsing.parse_point(F.col("geocoded_hospital_address"))
+    longitude, latitude = reversed(point) if latitude_first else point
+    unreadable = [(week.isNull() & parsing.is_given(WEEK)).alias(WEEK)]
+    unreadable += [(~parsing.is_finite(number)).alias(name) for name, number in numbers.items()]
     texts = ("hospital_pk", "state", "hospital_name", "address", "city")
-    longitude, latitude = (1, 0) if latitude_first else (0, 1)
-    return parsed.select(
-        "record_id",
-        "load_id",
+    return (
         *[present(name).alias(name) for name in texts],
         parsing.pad_code(present("zip")).alias("zipcode"),
         parsing.parse_fips(present("fips_code")).alias("fips_code"),
-        F.get("_point", longitude).alias("longitude"),
-        F.get("_point", latitude).alias("latitude"),
-        F.col(f"_{WEEK}").alias(WEEK),
-        *[parsing.unless_suppressed(F.col(f"_{name}")).alias(name) for name in MEASURES],
+        longitude.alias("longitude"),
+        latitude.alias("latitude"),
+        week.alias(WEEK),
+        *[parsing.as_measure(number).alias(name) for name, number in numbers.items()],
         F.struct(*unreadable).alias("unreadable"),
-        *_carried(raw, CAPACITY),
     )
 
 
 def clean_capacity(raw: DataFrame, latitude_first: bool = False) -> DataFrame:
     """:func:`parse_capacity`, with ``unreadable`` as one flag for the whole row."""
-    unreadable = F.greatest(*[f"unreadable.{name}" for name in PARSED_FIELDS])
+    unreadable = F.greatest(F.lit(False), *[f"unreadable.{name}" for name in (WEEK, *MEASURES)])
     return parse_capacity(raw, latitude_first).withColumn("unreadable", unreadable)
 
 
@@ -120,15 +121,19 @@ def check(feed: Feed, raw: DataFrame) -> DataFrame:
     The defect is the first of: ``malformed``, the name of a failed row rule, ``negative``. It is
     null for a row that may be stored.
     """
+    labels = [_defect(feed).alias("defect"), F.lit(feed.name).alias("feed")]
+    return clean(feed, raw).select("*", *labels).drop("unreadable")
+
+
+@cache
+def _defect(feed: Feed) -> Column:
     malformed = any_of(F.isnull(name) for name in (*HOSPITAL.required, feed.date_column))
     malformed |= F.length("zipcode") > CODE_LENGTH
     inconsistency = F.lit(None)
     if feed is CAPACITY:
         malformed |= F.col("unreadable") | (F.length("fips_code") > CODE_LENGTH)
         inconsistency = F.coalesce(failed_rule(), F.when(has_negative_measure(), NEGATIVE))
-    defect = evaluated_once(F.when(malformed, MALFORMED).otherwise(inconsistency))
-    checked = clean(feed, raw).select("*", defect.alias("defect"), F.lit(feed.name).alias("feed"))
-    return checked.drop("unreadable")
+    return evaluated_once(F.when(malformed, MALFORMED).otherwise(inconsistency))
 
 
 def is_well_formed() -> Column:

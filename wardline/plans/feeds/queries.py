@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from wardline.plans.feeds import cleaning, inbox, rejects
-from wardline.schema import CAPACITY, FEED_ORDER, HOSPITAL_IDENTITY, INBOX_FILES, QUALITY, Feed
+from wardline.schema import CAPACITY, HOSPITAL_SITE, INBOX_FILES, QUALITY, Feed
 from wardline.sources.csv import CsvBodies, CsvFiles, CsvPaths
 from wardline.sources.files import Folder
 from wardline.sources.scratch import Scratch
@@ -68,10 +68,9 @@ def split_capacity_rejects(
 def reject_log(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the reject log that each waiting capacity file would give, without loading it."""
     tables, store = open_tables(spark, data_dir), output_store(spark, output)
-    checked = rejects.with_breach(cleaning.check(CAPACITY, tables.read(CAPACITY.raw)))
-    needed = (*FEED_ORDER, "feed", "hospital_pk", *HOSPITAL_IDENTITY, "city", "state")
+    checked = cleaning.check(CAPACITY, tables.read(CAPACITY.raw))
     with Scratch(spark) as scratch:
-        rows = scratch.keep(checked.select(*needed, "defect", "breach"))
+        rows = scratch.keep(checked.drop(*HOSPITAL_SITE))
         preview = rejects.preview_rejects(rows, tables.locations)
         written = publish(store, "previewed_rejects", preview)
     rejects.write_logs(store, written)

@@ -40,10 +40,11 @@ def nearest_free_icus(
     )
     strained = icus.where("strained").select("hospital_pk", *POSITION)
     # At one position all distances tie, so only its lowest keys can ever be chosen.
+    by_key = Window.partitionBy(POSITION).orderBy("hospital_pk")
     offer = F.struct(F.col("hospital_pk").alias("target_pk"), "free_icu_beds")
     offers = (
         icus.where(~F.col("strained"))
-        .withColumn("turn", F.row_number().over(Window.partitionBy(POSITION).orderBy("hospital_pk")))
+        .withColumn("turn", F.row_number().over(by_key))
         .where(F.col("turn") <= wanted)
         .groupBy(POSITION)
         .agg(F.collect_list(offer).alias("offers"), F.count("*").alias("icus"))

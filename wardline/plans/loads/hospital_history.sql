@@ -7,7 +7,8 @@ WITH observations AS (
     QUALIFY row_number() OVER (PARTITION BY hospital_pk, load_id ORDER BY record_id) = 1
 ), openings AS (
     SELECT * FROM observations
-    QUALIFY [hospital_name, address, zipcode] IS DISTINCT FROM lag([hospital_name, address, zipcode])
+    QUALIFY [hospital_name, address, zipcode]
+        IS DISTINCT FROM lag([hospital_name, address, zipcode])
         OVER (PARTITION BY hospital_pk ORDER BY load_id NULLS FIRST)
 )
 SELECT hospital_pk, (row_number() OVER arrival)::INT AS version, hospital_name, address, zipcode,

@@ -12,13 +12,11 @@ from wardline.plans import dimensions
 from wardline.plans.feeds import cleaning
 from wardline.plans.feeds.queries import open_inbox
 from wardline.plans.loads import corrections, merges, quarantine, routine
-from wardline.plans.loads.admission import MAX_FILES
 from wardline.plans.loads.files import DIMENSION_COUNTERS, LoadStopped
 from wardline.plans.reports import publishing, weekly
 from wardline.plans.views import latest_quality
 from wardline.schema import (
     CAPACITY,
-    FEED_FILES,
     FEEDS,
     HOSPITAL,
     LOCATIONS,
@@ -69,15 +67,14 @@ def load_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse recovery: stop the loads between hospitals and facts, then restart from disk.
 
-    The first half of the files is committed and the run is stopped within the second half.
+    The first two files are committed. The run is then stopped in the next batch that loads.
     """
     source = open_tables(spark, data_dir)
     store = working_copy(source, *STORED_TABLES)
-    half = min(source.read(FEED_FILES).count() // 2 + 1, MAX_FILES)
     copied = store.version
     try:
         routine.load_waiting(
-            store, source, files_per_commit=half, should_stop=lambda: store.version > copied
+            store, source, files_per_commit=2, should_stop=lambda: store.version > copied
         )
     except LoadStopped:
         store = Store(spark, store.root)

@@ -20,23 +20,24 @@ STATE_WEEK_FACTS = f"""
 def hospital_directory(tables: Tables) -> DataFrame:
     """Every hospital with its place and its latest snapshot, as far as it has them."""
     quality = [name for name in HOSPITAL_QUALITY.columns if name != "hospital_pk"]
-    return _described_hospitals(tables).select(
+    latest = latest_quality(tables.snapshots)
+    return _placed(tables).join(latest, "hospital_pk", "left").select(
         "hospital_pk", *HOSPITAL_IDENTITY, "city", "state", *quality
     )
 
 
 def wide_facts(tables: Tables) -> DataFrame:
     """Every fact with its hospital, place and latest quality, for analysts who do not join."""
-    return tables.facts.join(_described_hospitals(tables), "hospital_pk", "left").select(
+    placed = tables.facts.join(_placed(tables), "hospital_pk", "left")
+    return placed.join(latest_quality(tables.snapshots), "hospital_pk", "left").select(
         *WEEKLY_LOGS.columns,
         *("hospital_name", "fips_code", "zipcode", "city", "state"),
         *("quality_rating", "type_of_ownership", "emergency_services"),
     )
 
 
-def _described_hospitals(tables: Tables) -> DataFrame:
-    placed = tables.hospitals.join(tables.locations, "zipcode", "left")
-    return placed.join(latest_quality(tables.snapshots), "hospital_pk", "left")
+def _placed(tables: Tables) -> DataFrame:
+    return tables.hospitals.join(tables.locations, "zipcode", "left")
 
 
 def largest_state(tables: Tables) -> str | None:

@@ -14,10 +14,10 @@ _LOAD_DECIMALS = 6
 def rolling_occupancy(facts: DataFrame, days: int = 28) -> DataFrame:
     """Each fact's pooled occupancy and mean COVID load over the trailing ``days``."""
     span = Window.partitionBy("hospital_pk").orderBy("day").rangeBetween(1 - days, 0)
-    occupancies = [
-        F.try_divide(*[F.sum(side).over(span) for side in it.paired()]).alias(f"{it.name}_occupancy")
-        for it in (ADULT, ICU)
-    ]
+    occupancies = []
+    for ward in (ADULT, ICU):
+        used, beds = (F.sum(side).over(span) for side in ward.paired())
+        occupancies.append(F.try_divide(used, beds).alias(f"{ward.name}_occupancy"))
     return facts.withColumn("day", F.unix_date(WEEK)).select(
         "hospital_pk",
         WEEK,

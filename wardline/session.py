@@ -12,6 +12,10 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Raw text compresses so well that a few megabytes of Parquet are seconds of parsing.
+    "spark.sql.files.openCostInBytes": "512k",
+    # A load compiles some hundred classes; keeping them spares each later batch the warm-up.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

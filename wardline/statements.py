@@ -14,6 +14,11 @@ def _files() -> dict[str, Path]:
     return {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
 
 
+def statement_names() -> set[str]:
+    """The names of all statements: those of queries, and the parts that they share."""
+    return set(_files())
+
+
 def statement(name: str) -> str:
     """The self-contained SQL text of the named statement, over views named like the tables."""
     template = Template(_files()[name].read_text(encoding="utf-8"))

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardline.operators.keys import first_per_key
 from wardline.operators.reshape import stack
 from wardline.plans import dimensions
 from wardline.plans.feeds.cleaning import check, is_well_formed
@@ -32,12 +33,13 @@ def ingest_job(landing: Landing) -> StreamJob:
 
     Bad rows are quarantined and no file fails. A file that is delivered again is ignored.
     """
-    return StreamJob(f"{landing.feed.name}_ingest", landing.stream(), partial(_ingest, landing.feed))
+    feed = landing.feed
+    return StreamJob(f"{feed.name}_ingest", landing.stream(), partial(_ingest, feed))
 
 
 def _ingest(feed: Feed, change: Change, scratch: Scratch, batch: DataFrame) -> None:
     handled = Table(f"ingested_{feed.name}_files", {"load_id": "bigint", "delivery": "string"})
-    arrived = batch.groupBy("load_id").agg(F.min("delivery").alias("delivery"))
+    arrived = first_per_key(batch.select(*handled.columns).distinct(), ["load_id"], ["delivery"])
     new_files = scratch.keep(arrived.join(change.store.read(handled), "load_id", "left_anti"))
     change.append(handled, new_files)
     rows = batch.join(new_files, list(handled.columns), "left_semi").drop("delivery", "received_at")
