@@ -60,7 +60,8 @@ CASES = {
     ),
     "rating": (
         parsing.parse_rating,
-        {"\t3": "3", "5\u00a0": "5"} | dict.fromkeys(["0", "6", "3.0", "04", None], "Not Available"),
+        {"\t3": "3", "5\u00a0": "5"}
+        | dict.fromkeys(["0", "6", "3.0", "04", None], "Not Available"),
     ),
     "flag": (
         parsing.parse_yes_no,

@@ -44,9 +44,9 @@ def test_no_python_no_cross_join_and_no_forced_broadcast(spark, sample, explain,
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     plan = explain(QUERIES[name](spark, sample))
     assert not re.search("Python|Pandas|CartesianProduct|NestedLoopJoin", plan)
-    # Only the calendar, one row per week, is broadcast without a check of its size.
+    # Only the calendar and the counted upper levels of a spatial search ask to be broadcast.
     for columns in re.findall(r"BroadcastExchange\nInput \[\d+\]: (.*)", plan):
-        assert "week" in columns and "hospital_pk" not in columns
+        assert re.search("week|radius", columns) and "hospital_pk" not in columns
 
 
 @pytest.mark.parametrize(

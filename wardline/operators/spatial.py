@@ -7,6 +7,7 @@ where a fixed grid would pair everything in a city with everything else in it.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,6 +29,10 @@ _MASKS = [
 # A search starts at the finest level with this many cells, and ends with this many points in one.
 _FAN_OUT = 32
 
+# Most origins share the few cells of an upper level, so a level counted to have at most this many
+# is broadcast. Larger levels are joined by a shuffle, which their many cells spread well.
+_BROADCAST_CELLS = 100_000
+
 # Distances tie when they agree in whole metres, so cells are dropped only by a clear margin.
 _MARGIN_M = 2.0
 
@@ -41,13 +46,17 @@ def _length(parts: Sequence[Column]) -> Column:
     return F.sqrt(sum(F.pow(part, 2) for part in parts))
 
 
-def _reach() -> tuple[Column, Column]:
-    """The straight distances from an origin to the nearest and farthest corner of a cell's box."""
-    gaps = [(F.col(f"low_{it}") - F.col(it), F.col(it) - F.col(f"high_{it}")) for it in _AXES]
-    return (
-        _length([F.greatest(*pair, F.lit(0.0)) for pair in gaps]),
-        _length([F.least(*pair) for pair in gaps]),
-    )
+def _sphere() -> list[Column]:
+    """Aggregates for the ``centre`` and ``radius`` of a sphere around a cell's positions."""
+    centre = [((F.max(it) + F.min(it)) / 2).alias(f"centre_{it}") for it in _AXES]
+    return [*centre, (_length([F.max(it) - F.min(it) for it in _AXES]) / 2).alias("radius")]
+
+
+@cache
+def _reach() -> dict[str, Column]:
+    """How ``near`` and how ``far`` from an origin a cell's positions can be, in a straight line."""
+    gap, radius = _length([F.col(it) - F.col(f"centre_{it}") for it in _AXES]), F.col("radius")
+    return {"near": gap - radius, "far": gap + radius}
 
 
 def _distance() -> Column:
@@ -75,12 +84,11 @@ class Targets:
     ):
         self._summaries = list(summaries)
         points = scratch.keep(_placed(positions).withColumn("cell", _finest_cell()))
-        box = [F.min(it).alias(f"low_{it}") for it in _AXES]
-        box += [F.max(it).alias(f"high_{it}") for it in _AXES]
+        carried = [aggregate(name).alias(name) for name, aggregate in summaries.items()]
         cells = scratch.keep(
             points.select("*", F.posexplode(F.lit(_MASKS)).alias("level", "mask"))
             .groupBy("level", F.col("cell").bitwiseAND(F.col("mask")).alias("cell"))
-            .agg(F.count("*").alias("points"), *box, *[f(n).alias(n) for n, f in summaries.items()])
+            .agg(F.count("*").alias("points"), *_sphere(), *carried)
             .sortWithinPartitions("level")
         )
         shape = cells.groupBy("level").agg(F.count("*"), F.max("points")).collect()
@@ -89,15 +97,16 @@ class Targets:
         last = max(first, min(sparse, default=len(_MASKS) - 1))
 
         self._top = cells.where(F.col("level") == first).agg(F.collect_list("cell")).scalar()
-        self._levels = [
-            _under(cells.where(F.col("level") == level), max(level - 1, first))
-            for level in range(first, last + 1)
-        ]
+        few = {level for level, size, _ in shape if size <= _BROADCAST_CELLS}
+        self._levels = []
+        for level in range(first, last + 1):
+            below = _under(cells.where(F.col("level") == level), max(level - 1, first))
+            self._levels.append(F.broadcast(below) if level in few else below)
         named = {"longitude": "target_longitude", "latitude": "target_latitude"}
         self._points = _under(points, last).drop("cell", *_AXES).withColumnsRenamed(named)
 
     def _start(self, origins: DataFrame) -> DataFrame:
-        listed = _placed(origins).withColumn("parent", self._top)
+        listed = _placed(origins.repartition(*origins.columns)).withColumn("parent", self._top)
         return listed.withColumn("parent", F.explode_outer("parent"))
 
     def nearest(
@@ -114,23 +123,23 @@ class Targets:
         may be 0 only if there is none.
         """
         origin = Window.partitionBy(*origins.columns)
-        near, far = _reach()
+        near, far = F.col("near"), F.col("far")
         relevant = offered > 0
         if within_m is not None:
             relevant &= near <= chord_m(within_m) + _MARGIN_M
         # Once the cells up to some distance hold enough targets, no farther cell is needed.
-        enough = F.when(F.sum(offered).over(origin.orderBy("far")) >= wanted, F.col("far"))
+        enough = F.when(F.sum(offered).over(origin.orderBy(far)) >= wanted, far)
         bound = F.coalesce(F.min("enough").over(origin), F.lit(float("inf")))
 
         frontier = self._start(origins)
         for cells in self._levels:
             frontier = (
                 frontier.join(cells, "parent")
+                .withColumns(_reach())
                 .where(relevant)
-                .withColumns({"near": near, "far": far})
                 .withColumn("enough", enough)
                 .withColumn("bound", bound)
-                .where(F.col("near") <= F.col("bound") + _MARGIN_M)
+                .where(near <= F.col("bound") + _MARGIN_M)
                 .select(*origins.columns, *_AXES, F.col("cell").alias("parent"))
             )
         pairs = frontier.join(self._points, "parent").where(offered > 0).drop("parent", *_AXES)
@@ -138,34 +147,31 @@ class Targets:
         return pairs if within_m is None else pairs.where(F.col("distance_m") <= within_m)
 
     def sums_within(self, origins: DataFrame, radius_m: int) -> DataFrame:
-        """Each origin that has targets within the radius, with their summaries added up.
+        """Each origin with the summed summaries of its targets within the radius; null if none.
 
         A cell that lies wholly inside the circle is counted at once. Only cells on its edge are
         opened, so the work per origin grows with the square root of the targets in reach.
         """
-        near, far = _reach()
-        sums, counted = F.struct(*self._summaries), F.col("counted")
-        inside = far <= chord_m(radius_m) - _MARGIN_M
-        touches = near <= chord_m(radius_m) + _MARGIN_M
-        # Counted rows ride along under keys that match no cell and do not pile up in one task.
+        inside = F.col("far") <= chord_m(radius_m) - _MARGIN_M
+        on_edge = ~inside & (F.col("near") <= chord_m(radius_m) + _MARGIN_M)
+        # An origin's sums so far ride along under a key that is its own and matches no cell.
         no_cell = F.xxhash64(*origins.columns).bitwiseOR(-(1 << 63))
+        onward = F.when(on_edge, F.col("cell")).otherwise(no_cell).alias("parent")
+        so_far = {f"{name}_so_far": name for name in self._summaries}
+
+        def add(counts: Column) -> list[Column]:
+            return [
+                F.sum(F.coalesce(total, F.when(counts, F.col(name)))).alias(total)
+                for total, name in so_far.items()
+            ]
 
-        frontier = self._start(origins).withColumn("counted", F.lit(None))
+        frontier = self._start(origins).withColumns(dict.fromkeys(so_far, F.lit(None)))
         for cells in self._levels:
-            frontier = (
-                frontier.join(cells, "parent", "left")
-                .where(counted.isNotNull() | touches)
-                .withColumn("counted", F.coalesce(counted, F.when(inside, sums)))
-                .withColumn("parent", F.when(counted.isNull(), F.col("cell")).otherwise(no_cell))
-                .select(*origins.columns, *_AXES, "parent", "counted")
-            )
-        return (
-            frontier.join(self._points, "parent", "left")
-            .withColumn("counted", F.coalesce(counted, F.when(_distance() <= radius_m, sums)))
-            .where(counted.isNotNull())
-            .groupBy(*origins.columns)
-            .agg(*[F.sum(counted[name]).alias(name) for name in self._summaries])
-        )
+            reached = frontier.join(cells, "parent", "left").withColumns(_reach())
+            frontier = reached.groupBy(*origins.columns, *_AXES, onward).agg(*add(inside))
+        reached = frontier.join(self._points, "parent", "left")
+        totals = reached.groupBy(*origins.columns).agg(*add(_distance() <= radius_m))
+        return totals.withColumnsRenamed(so_far)
 
 
 def _under(rows: DataFrame, level: int) -> DataFrame:

@@ -90,8 +90,7 @@ def icu_beds_in_reach(
         lambda: Targets(icus, dict.fromkeys(sums, F.sum), scratch),
         lambda: scratch.keep(zip_centres(hospitals)),
     )
-    in_reach = targets.sums_within(centres, radius_m).drop(*POSITION)
-    return centres.join(in_reach, "zipcode", "left").select("zipcode", *sums).fillna(0)
+    return targets.sums_within(centres, radius_m).select("zipcode", *sums).fillna(0)
 
 
 def service_areas(

@@ -6,12 +6,13 @@ lowest key. A leaver that probes these groups finds its best-scoring successor e
 being paired with each of the thousands that may share a head office's address.
 """
 
-from itertools import combinations
+from itertools import chain, combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.functions.geo import on_the_globe
+from wardline.functions.logic import all_of
 from wardline.functions.text import normalize
 from wardline.operators.keys import first_per_key
 from wardline.operators.similarity import close_pairs
@@ -43,10 +44,11 @@ _ABBREVIATIONS = {
 
 
 def _comparable(name: str) -> Column:
-    text = normalize(F.translate(name, ".,", ""))
-    for word, short in _ABBREVIATIONS.items():
-        text = F.regexp_replace(text, rf"\b{word}\b", short)
-    return F.when(F.col(name).rlike(r"[^\s.,]"), text)
+    """The named text without punctuation and with its words abbreviated; null if it has none."""
+    short = F.map_from_arrays(F.lit(list(_ABBREVIATIONS)), F.lit(list(_ABBREVIATIONS.values())))
+    words = F.split(normalize(F.translate(name, ".,", "")), " ")
+    abbreviated = F.transform(words, lambda word: F.coalesce(F.try_element_at(short, word), word))
+    return F.nullif(F.array_join(abbreviated, " "), F.lit(""))
 
 
 def _lifespans(hospitals: DataFrame, facts: DataFrame) -> DataFrame:
@@ -78,20 +80,17 @@ def _by_combination(rows: DataFrame) -> DataFrame:
 
     Size alone tells nothing, and names and addresses tell only within a ZIP.
     """
-    options = []
-    for count in range(1, len(TRAIT_POINTS) + 1):
-        for traits in combinations(TRAIT_POINTS, count):
-            if traits == ("size",):
-                continue
-            hashed = (*traits, "zipcode") if {"name", "address"} & set(traits) else traits
-            option = F.struct(
-                F.lit(list(traits)).alias("traits"),
-                F.lit(sum(TRAIT_POINTS[it] for it in traits)).alias("points"),
-                F.xxhash64(F.lit(len(options)), *hashed).alias("key"),
-            )
-            known = F.expr(" AND ".join(f"`{it}` IS NOT NULL" for it in traits))
-            options.append(F.when(known, option))
-    return rows.select("*", F.inline(F.array_compact(F.array(*options))))
+    subsets = chain.from_iterable(combinations(TRAIT_POINTS, size) for size in (1, 2, 3, 4))
+    telling = [list(traits) for traits in subsets if traits != ("size",)]
+    uses = {name: F.array_contains("traits", name) for name in TRAIT_POINTS}
+    compared = uses | {"zipcode": uses["name"] | uses["address"]}
+    key = F.xxhash64("traits", *[F.when(used, F.col(name)) for name, used in compared.items()])
+    points = sum(used.cast("int") * TRAIT_POINTS[name] for name, used in uses.items())
+    return (
+        rows.withColumn("traits", F.explode(F.lit(telling)))
+        .where(all_of(~used | F.isnotnull(name) for name, used in uses.items()))
+        .withColumns({"key": key, "points": points})
+    )
 
 
 def _with_spellings(leavers: DataFrame, spans: DataFrame, scratch: Scratch) -> DataFrame:

@@ -61,10 +61,8 @@ def absorb(
 ) -> None:
     """Add one delivery of raw rows to a change of the store. Stored history never changes."""
     store = change.store
-    with_raw = [
-        check(feed, rows.withColumn("raw", F.struct(*feed.headers))) for feed, rows in raw.items()
-    ]
-    checked = dict(zip(raw, scratch.keep_all(*with_raw), strict=True))
+    staged = scratch.keep_all(*[check(feed, rows) for feed, rows in raw.items()])
+    checked = dict(zip(raw, staged, strict=True))
     trusted = is_well_formed() if trust.rejected_rows else is_valid()
 
     offer = F.when(trusted & has_complete_place(), F.struct(*FEED_ORDER, "state", "city"))
@@ -81,10 +79,11 @@ def absorb(
     for (feed, rows), contested in zip(located.items(), contests, strict=True):
         decided = _decide(feed, rows, contested)
         inserted = decided.where(F.col("outcome") == INSERTED)
-        refused = decided.where(F.col("outcome") != INSERTED)
         change.append(feed.target, inserted)
         change.append(origins_table(feed), inserted)
-        change.append(quarantine_table(feed), refused.select(*FEED_ORDER, "raw.*", "outcome"))
+        refused = decided.where(F.col("outcome") != INSERTED).select(*FEED_ORDER, "outcome")
+        as_sent = raw[feed].join(scratch.keep(refused), list(FEED_ORDER))
+        change.append(quarantine_table(feed), as_sent)
 
 
 def _locate(rows: DataFrame, unstored: DataFrame, trust: Trust) -> DataFrame:

@@ -62,8 +62,9 @@ def load_inbox(store: Store, files: CsvFiles) -> None:
     Files that lack a required column are listed in the ``refused_files`` table. Dropped rows are
     quarantined under their file's id and their position in it.
     """
-    raw = {it: inbox.as_feed_rows(inbox.read_records(files, it), it) for it in FEEDS.values()}
+    parsed = [inbox.as_feed_rows(inbox.read_records(files, it), it) for it in FEEDS.values()]
     refused = inbox.refused_files(files)
     with Scratch(store.spark) as scratch, store.change() as change:
         change.append(Table.like(REFUSED_FILES, refused), refused)
+        raw = dict(zip(FEEDS.values(), scratch.keep_all(*parsed), strict=True))
         absorb(change, scratch, raw, Trust(rejected_rows=False))

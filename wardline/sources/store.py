@@ -179,9 +179,10 @@ class Change:
         if table.partition is None:
             rows.write.parquet(root / name)
             return [folder]
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        balanced = rows.hint("rebalance", table.partition)
-        balanced.write.partitionBy(table.partition).parquet(root / name)
+        if table.columns[table.partition] == "date":
+            # Dates are many. Rebalancing gives a small one a single file and splits a large one.
+            rows = rows.hint("rebalance", table.partition)
+        rows.write.partitionBy(table.partition).parquet(root / name)
         return [f"{folder}/{partition}" for partition in root.names_in(name)]
 
     def __enter__(self) -> Self:

@@ -62,7 +62,7 @@ def totals_job(landing: Landing) -> StreamJob:
 
 
 def _update_totals(change: Change, scratch: Scratch, batch: DataFrame) -> None:
-    """Sum the weeks that the batch touches afresh, so that a revision takes back what it revises."""
+    """Sum the touched weeks afresh, so that a revision takes back what it revises."""
     store, arrived = change.store, scratch.keep(batch)
     rivals = sharing_dates(store.read(STANDING_REPORTS), arrived, WEEK).union(arrived)
     change.replace_partitions(STANDING_REPORTS, last_per_key(rivals, WEEKLY_LOGS.key, FEED_ORDER))
