@@ -134,6 +134,14 @@ def run_sql(path: str, text: str) -> tuple[list[str], list[tuple]]:
         return list(result.columns), result.fetchall()
 
 
+def forget_last_batch(root: str) -> None:
+    """Leave a store's stream as if it had died between the store's commit and Spark's own."""
+    (commits,) = Path(root, "_streams").glob("*/commits")
+    last = max(commits.glob("[0-9]*"), key=lambda file: int(file.name))
+    last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
+    last.unlink()
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """A frame's rows as sorted tuples, nulls first."""
     return _ordered((frame.select(*columns) if columns else frame).collect())

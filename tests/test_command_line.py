@@ -6,7 +6,15 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_same_rows, capacity_row, quality_row, rows_of, waiting, week
+from tests.support import (
+    assert_same_rows,
+    capacity_row,
+    forget_last_batch,
+    quality_row,
+    rows_of,
+    waiting,
+    week,
+)
 from wardline.cli import main
 from wardline.plans.loads.files import DIMENSION_COUNTERS, LEDGER
 from wardline.schema import CAPACITY, QUALITY, Feed
@@ -154,6 +162,7 @@ def test_watching_a_folder_loads_each_new_file_once(spark, store, tmp_path):
     main(command)
     write_csv(tmp_path / "drop/late/second [b].csv", CAPACITY, [capacity_row("a", 1)])
     main(command)
+    forget_last_batch(store.root)
     main(command)
     store = Store(spark, store.root)
     assert rows_of(store.read(LEDGER), "load_id", "status") == [(1, "loaded"), (2, "loaded")]
@@ -170,3 +179,15 @@ def test_feed_tables_can_be_loaded_backfilled_and_corrected(spark, store, folder
     assert main(["load-waiting", store.root, data]) == 1 and beds() == []
     assert main(["backfill", store.root, "capacity", data]) == 0 and beds() == [(1.0,)]
     assert main(["correct", store.root, data]) == 0 and beds() == [(2.0,)]
+
+
+def test_delivered_files_reach_the_streaming_jobs(store, tmp_path, capsys):
+    landing, rows = str(tmp_path / "landing"), [capacity_row("007", 0, ia=10, io=9.5)]
+    sound = write_csv(tmp_path / "a.csv", CAPACITY, rows)
+    lacking = write_csv(tmp_path / "b.csv", CAPACITY, rows, without="zip")
+    assert main(["deliver", landing, "capacity", "1", sound]) == 0
+    assert main(["deliver", landing, "capacity", "2", lacking]) == 1
+    for job, table, value in (("alerts", "icu_alerts", "raised"), ("capacity", "hospital", "007")):
+        assert main(["stream", store.root, job, landing]) == 0
+        capsys.readouterr()
+        assert main(["show", store.root, table]) == 0 and value in capsys.readouterr().out

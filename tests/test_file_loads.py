@@ -153,3 +153,11 @@ def test_a_stopped_run_stores_nothing_of_its_batch_and_resumes(spark, folder, st
     finished = reopened.version
     load_waiting(Store(spark, store.root), source)
     assert Store(spark, store.root).version == finished
+
+
+def test_a_load_id_cannot_stand_for_two_files(spark, folder, store):
+    files = waiting([])
+    load_waiting(store, open_tables(spark, folder(**files)))
+    files["feed_files"][0]["file_path"] = "another.csv"
+    with pytest.raises(ValueError, match="not another.csv"):
+        load_waiting(store, open_tables(spark, folder(**files)))

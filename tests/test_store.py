@@ -32,6 +32,7 @@ def test_one_failed_write_undoes_the_whole_change(spark, store):
         change.append(LOCATIONS, small_table(spark, LOCATIONS, [location()]))
         change.append(WEEKLY_LOGS, broken)
     assert Store(spark, store.root).locations.isEmpty()
+    assert "locations" in {Path(folder).parent.name for folder in store.unused_folders()}
 
 
 def test_a_reader_keeps_its_version_and_a_stale_writer_is_refused(spark, store):
@@ -52,6 +53,9 @@ def test_replacing_partitions_leaves_the_other_weeks(spark, store):
         change.replace_partitions(WEEKLY_LOGS, facts(spark, fact("c", 1), fact("c", 2)))
     found = rows_of(store.facts, "hospital_pk", WEEK)
     assert found == [("a", week(0)), ("c", week(1)), ("c", week(2))]
+    unused = {file for folder in store.unused_folders() for file in files_below(folder)}
+    read = {Path(file.removeprefix("file://")) for file in store.facts.inputFiles()}
+    assert len(unused) == 2 and unused == files_below(store.root) - read
 
 
 def test_a_reset_empties_the_tables_but_deletes_nothing(spark, store):

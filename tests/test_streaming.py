@@ -1,12 +1,18 @@
 """Streaming results do not depend on grouping, order, repeats or restarts."""
 
-from pathlib import Path
-
 import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward import awkward_tables
-from tests.support import assert_same_rows, capacity_row, rows_of, run_sql, waiting, week
+from tests.support import (
+    assert_same_rows,
+    capacity_row,
+    forget_last_batch,
+    rows_of,
+    run_sql,
+    waiting,
+    week,
+)
 from wardline.plans.audits.constraints import store_violations
 from wardline.plans.feeds.cleaning import waiting_rows
 from wardline.plans.loads import quarantine
@@ -37,13 +43,6 @@ class Drill:
             self.job(*self.landings).start(self.root).awaitTermination()
         return Store(self.spark, self.root)
 
-    def forget_last_batch(self) -> None:
-        """Leave things as if the job had died between the store's commit and Spark's own."""
-        (commits,) = Path(self.root, "_streams").glob("*/commits")
-        last = max(commits.glob("[0-9]*"), key=lambda file: int(file.name))
-        last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
-        last.unlink()
-
 
 @pytest.fixture
 def data(folder) -> str:
@@ -59,7 +58,7 @@ def test_ingest_survives_a_crash_and_files_sent_twice(store, data):
     store.import_tables(drill.source)
     drill.deliver("load_id <= 3")
     drill.run("load_id <= 4")
-    drill.forget_last_batch()
+    forget_last_batch(store.root)
     store = drill.run("load_id BETWEEN 2 AND 9", "load_id > 9")
 
     origins = store.read(quarantine.origins_table(CAPACITY)).drop("load_id")
@@ -103,7 +102,7 @@ def test_totals_follow_feed_order_not_arrival_order(store, data):
 def test_pairs_are_neither_lost_nor_doubled(store, data):
     drill = Drill(store, data, matching.matching_job, CAPACITY, QUALITY)
     drill.run("record_id % 4 = 1", "record_id % 2 = 0")
-    drill.forget_last_batch()
+    forget_last_batch(store.root)
     pairs = drill.run("record_id % 4 = 3").read(matching.RATED_REPORTS)
     assert_same_rows(pairs, expected(data, "stream_capacity_with_rating"))
 
@@ -111,7 +110,7 @@ def test_pairs_are_neither_lost_nor_doubled(store, data):
 def test_window_counts_survive_a_crash(store, data):
     drill = Drill(store, data, monitors.reject_rates_job, CAPACITY)
     drill.run("load_id > 5")
-    drill.forget_last_batch()
+    forget_last_batch(store.root)
     rates = drill.run("load_id <= 5").read(monitors.REJECT_RATES)
     assert_same_rows(rates, expected(data, "stream_reject_rates"))
     assert rates.where(F.weekday("window_start") != 0).isEmpty()

@@ -10,16 +10,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.catalog import QUERIES
+from wardline.plans.feeds import inbox
 from wardline.plans.feeds.cleaning import waiting_rows
 from wardline.plans.loads import corrections, files, quarantine, routine
 from wardline.plans.reports import publishing
 from wardline.schema import CAPACITY, FEEDS, QUALITY
 from wardline.session import start_session
+from wardline.sources.csv import CsvPaths
+from wardline.sources.scratch import Scratch
 from wardline.sources.store import Store, open_tables
+from wardline.streaming import ingest, matching, monitors
+from wardline.streaming.landing import Landing
 from wardline.streaming.watcher import watch_folder
 
 Arguments = argparse.Namespace
 
+# Each streaming job, and the feeds that it reads.
+STREAM_JOBS = {
+    "capacity": (ingest.ingest_job, CAPACITY),
+    "quality": (ingest.ingest_job, QUALITY),
+    "hospitals": (ingest.hospital_job, CAPACITY, QUALITY),
+    "totals": (monitors.totals_job, CAPACITY),
+    "reject-rates": (monitors.reject_rates_job, CAPACITY),
+    "alerts": (monitors.alerts_job, CAPACITY),
+    "ratings": (matching.matching_job, CAPACITY, QUALITY),
+}
+
 
 class UsageError(Exception):
     """A mistake in the arguments that the parser cannot see."""
@@ -39,9 +55,9 @@ def _present(rows: DataFrame, args: Arguments) -> None:
         rows.show(args.rows, truncate=False)
 
 
-def _present_ledger(ledger: DataFrame, args: Arguments) -> int:
-    _present(ledger.orderBy("load_id"), args)
-    return 0 if ledger.where(F.col("status") == files.FAILED).isEmpty() else 1
+def _present_loads(loads: DataFrame, args: Arguments) -> int:
+    _present(loads.orderBy("load_id"), args)
+    return 0 if loads.where(F.isnotnull("cause")).isEmpty() else 1
 
 
 def create_store(args: Arguments) -> None:
@@ -53,18 +69,18 @@ def create_store(args: Arguments) -> None:
 
 def load_capacity(args: Arguments) -> int:
     """Load weekly capacity CSV files, each all or nothing."""
-    return _present_ledger(files.load_csv(_store(args), CAPACITY, args.paths), args)
+    return _present_loads(files.load_csv(_store(args), CAPACITY, args.paths), args)
 
 
 def load_quality(args: Arguments) -> int:
     """Load hospital quality CSV files as dated snapshots, each all or nothing."""
-    return _present_ledger(files.load_csv(_store(args), QUALITY, args.paths, args.date), args)
+    return _present_loads(files.load_csv(_store(args), QUALITY, args.paths, args.date), args)
 
 
 def load_waiting(args: Arguments) -> int:
     """Load, or go on loading, the files that wait in a data folder's feed tables."""
     store = _store(args)
-    return _present_ledger(routine.load_waiting(store, open_tables(store.spark, args.data)), args)
+    return _present_loads(routine.load_waiting(store, open_tables(store.spark, args.data)), args)
 
 
 def backfill(args: Arguments) -> None:
@@ -87,6 +103,40 @@ def watch(args: Arguments) -> None:
     watch_folder(store.spark, store.root, feed, args.folder, args.every).awaitTermination()
 
 
+def deliver(args: Arguments) -> int:
+    """Hand CSV files to the streaming jobs, numbered from a load id that is not used yet."""
+    spark, feed = start_session(), FEEDS[args.feed]
+    with Scratch(spark) as scratch:
+        csv = CsvPaths(spark, args.paths, scratch)
+        listed, raw = inbox.as_delivery(csv, feed, args.load_id, args.date)
+        received = raw.withColumn("received_at", F.localtimestamp())
+        Landing(spark, f"{args.landing}/{feed.name}", feed).deliver(received)
+        return _present_loads(listed, args)
+
+
+def stream(args: Arguments) -> None:
+    """Run a streaming job on what has been delivered, once or at an interval."""
+    store, (job, *feeds) = _store(args), STREAM_JOBS[args.job]
+    landings = [Landing(store.spark, f"{args.landing}/{feed.name}", feed) for feed in feeds]
+    job(*landings).start(store.root, args.every).awaitTermination()
+
+
+def show(args: Arguments) -> None:
+    """Print one of a store's tables, or without a name list them."""
+    store = _store(args)
+    if args.table in store.table_names:
+        _present(store.table(args.table), args)
+    elif args.table:
+        raise UsageError(f"{args.store} has no table named {args.table}")
+    else:
+        print(*store.table_names, sep="\n")
+
+
+def unused(args: Arguments) -> None:
+    """List the folders that the store's newest version no longer reads."""
+    print(*_store(args).unused_folders(), sep="\n")
+
+
 def report(args: Arguments) -> None:
     """Publish the weekly report below the store, and print its tables."""
     store = _store(args)
@@ -124,7 +174,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wardline", description=__doc__)
     parser.add_argument("--rows", type=int, default=40, help="how many rows of a table to print")
     commands = parser.add_subparsers(required=True, metavar="command")
-    choices = {"feed": FEEDS, "query": QUERIES}
+    choices = {"feed": FEEDS, "query": QUERIES, "job": STREAM_JOBS}
 
     def command(action: Callable[[Arguments], int | None], *names: str) -> argparse.ArgumentParser:
         title, text = action.__name__.replace("_", "-"), action.__doc__
@@ -136,17 +186,26 @@ def _parser() -> argparse.ArgumentParser:
 
     week = {"type": date.fromisoformat, "help": "YYYY-MM-DD; the newest loaded week by default"}
     paths = {"nargs": "+", "help": "CSV files, or folders of them"}
+    dated = {"help": "the snapshot date of quality files; by default from each file's name"}
+    every = {"metavar": "INTERVAL", "help": 'keep running, such as every "5 minutes"'}
     save = {"metavar": "PATH", "help": "write the result to a new Parquet folder"}
 
     command(create_store, "store").add_argument("--copy-of", metavar="DATA")
     command(load_capacity, "store").add_argument("paths", **paths)
     quality = command(load_quality, "store")
     quality.add_argument("paths", **paths)
-    quality.add_argument("--date", help="the snapshot date; by default from each file's name")
+    quality.add_argument("--date", **dated)
     command(load_waiting, "store", "data")
     command(backfill, "store", "feed", "data")
     command(correct, "store", "data")
-    command(watch, "store", "feed", "folder").add_argument("--every", help='such as "5 minutes"')
+    command(watch, "store", "feed", "folder").add_argument("--every", **every)
+    delivery = command(deliver, "landing", "feed")
+    delivery.add_argument("load_id", type=int)
+    delivery.add_argument("paths", **paths)
+    delivery.add_argument("--date", **dated)
+    command(stream, "store", "job", "landing").add_argument("--every", **every)
+    command(show, "store").add_argument("table", nargs="?")
+    command(unused, "store")
     command(report, "store").add_argument("--week", **week)
     asked = command(sql, "data", "statement")
     asked.add_argument("values", nargs="*")

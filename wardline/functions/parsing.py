@@ -61,6 +61,7 @@ def read_number(name: str) -> Column:
     """
     text = F.col(name)
     decimal = text.rlike(rf"\A *+{_DECIMAL} *+\z")
+    # Not one CASE: Spark would fold later tests into its branches and match the pattern for each.
     return F.coalesce(F.when(decimal, text.try_cast("double")), F.when(is_given(name), math.nan))
 
 

@@ -5,11 +5,10 @@ A window runs inside each range, the ranges' totals are accumulated separately,
 combined. The results are exact wherever the cuts fall.
 """
 
-import operator
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 Coarsen = Callable[[Column], Column]
@@ -23,7 +22,7 @@ class Accumulation(NamedTuple):
     combine: Callable[[Column, Column], Column]
 
 
-SUM = Accumulation(F.sum, lambda a, b: operator.add(F.zeroifnull(a), F.zeroifnull(b)))
+SUM = Accumulation(F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
 MIN = Accumulation(F.min, F.least)
 MAX = Accumulation(F.max, F.greatest)
 
@@ -58,7 +57,8 @@ def with_preceding(
     """
     if not ranges:
         group = Window.partitionBy(*keys)
-        added = {name: how.combine(_before(value, group.orderBy(order), how), F.lit(None))}
+        nothing_carried = F.lit(None)
+        added = {name: how.combine(_before(value, group.orderBy(order), how), nothing_carried)}
         if total:
             added[total] = how.aggregate(value).over(group)
         return rows.withColumns(added)
@@ -86,7 +86,7 @@ def with_preceding(
     )
 
 
-def _before(value: Column, window, how: Accumulation) -> Column:
+def _before(value: Column, window: WindowSpec, how: Accumulation) -> Column:
     return how.aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
 

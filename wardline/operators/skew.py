@@ -27,6 +27,8 @@ def salted_join(
     A hot key's rows are spread over as many salts as they need, and only its partners in ``other``
     are copied. ``rows`` is read once more to count its keys, so it should be cheap to read.
     """
+    if rows.select(*keys).dtypes != other.select(*keys).dtypes:
+        raise TypeError("Hot keys are known by their hash, so both sides need the same key types")
     key = F.xxhash64(*keys)
     counts = rows.groupBy(key.alias("key")).count().where(F.col("count") > rows_per_salt)
     needed = F.struct("key", F.ceil(F.col("count") / rows_per_salt))

@@ -1,6 +1,6 @@
 """The calendar of a weekly table, and unbroken runs of weeks within it."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 DAYS_PER_WEEK = 7
 
 
-def calendar(rows: DataFrame, week: str, **details) -> DataFrame:
+def calendar(
+    rows: DataFrame, week: str, **details: Callable[[Column, Column], Column]
+) -> DataFrame:
     """One row per distinct week, with a column for each of ``details``.
 
     A detail is a function of the sorted array of all weeks and this week's index in it, from 0.

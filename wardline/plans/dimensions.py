@@ -6,7 +6,7 @@ first row in a file, and a later file overrules an earlier one whatever dates th
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wardline.functions.rules import has_complete_place
@@ -96,7 +96,7 @@ def merge_hospitals(hospitals: DataFrame, rows: DataFrame) -> DataFrame:
     return claimed_hospitals(winning_claims(claims(hospitals).union(claims(rows))))
 
 
-def _by_arrival():
+def _by_arrival() -> WindowSpec:
     """A hospital's stored row, then its first row in each file: one row per file at most."""
     return Window.partitionBy("hospital_pk").orderBy(F.asc_nulls_first("load_id"))
 

@@ -9,6 +9,7 @@ and estimates never break a row rule.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardline.functions.beds import WARDS, total_occupied
 from wardline.functions.rules import ROW_RULES
 from wardline.schema import ADULT_AVAILABLE, ADULT_OCCUPIED, MEASURES, WEEK, WEEKLY_LOGS
 from wardline.sources.scratch import materialize
@@ -47,6 +48,21 @@ def impute(facts: DataFrame, latest: DataFrame) -> DataFrame:
     )
 
 
+def completed_totals(imputed: DataFrame) -> DataFrame:
+    """Beds in use per week from :func:`impute`, without and with the facts that lacked a ward."""
+    completed = F.arrays_overlap("imputed", F.lit([ward.occupied for ward in WARDS]))
+    return (
+        imputed.groupBy(WEEK)
+        .agg(
+            F.count("*").alias("facts"),
+            F.count_if(completed).alias("facts_completed"),
+            F.sum(F.when(~completed, total_occupied())).alias("reported_beds"),
+            F.sum(total_occupied()).alias("estimated_beds"),
+        )
+        .orderBy(WEEK)
+    )
+
+
 def _peer_figures(rows: DataFrame) -> DataFrame:
     """Per type and week: each measure against its usual level, against its anchor, and its mean."""
     figures = []
@@ -72,18 +88,17 @@ def _estimate(name: str) -> Column:
     # The median of both neighbours and the usual level, so that one slipped figure cannot spread.
     own = F.greatest(F.least(before, after), F.least(F.greatest(before, after), usual)) * season
     scaled = F.col(f"ratio_{name}") * F.col(f"usual_{_ANCHORS[name]}")
-    return F.coalesce(name, F.round(F.coalesce(own, scaled, f"mean_{name}"), 1))
+    return F.coalesce(name, F.rint(F.coalesce(own, scaled, f"mean_{name}") * 10) / 10)
 
 
 def _within_rules() -> dict[str, Column]:
-    """The final measures: an estimated capacity gives way to use, and estimated use to capacity."""
+    """The final measures. Of two that break a rule, the estimated one takes the other's value."""
     filled = {}
     for rule in ROW_RULES:
         value, limit = F.col(f"estimate_{rule.value}"), F.col(f"estimate_{rule.limit}")
-        filled[rule.limit] = F.coalesce(rule.limit, F.greatest(limit, rule.value))
-        too_high = F.isnull(rule.value) & (value > limit)
-        filled[rule.value] = F.when(too_high, limit).otherwise(value)
-        filled[rule.limit] = F.when(limit.isNotNull(), filled[rule.limit])
+        agreed = F.when(value > limit, F.coalesce(rule.value, limit))
+        filled[rule.value] = F.coalesce(rule.value, agreed, value)
+        filled[rule.limit] = F.coalesce(rule.limit, agreed, limit)
     return filled
 
 

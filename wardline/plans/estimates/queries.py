@@ -47,3 +47,8 @@ def impute_missing_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill in suppressed and missing measures from a hospital's other weeks and from its peers."""
     tables = open_tables(spark, data_dir)
     return imputation.impute(tables.facts, latest_quality(tables.snapshots, "type_of_hospital"))
+
+
+def imputed_bed_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show by how much each week's beds in use are understated when incomplete facts drop out."""
+    return imputation.completed_totals(impute_missing_measures(spark, data_dir))

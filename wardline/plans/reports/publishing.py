@@ -1,5 +1,6 @@
 """Publish all tables of one week's report together, from one version of the store."""
 
+from collections.abc import Iterator
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -73,7 +74,9 @@ def publish_report(tables: Tables, output: str, week: date | None = None) -> Sto
     return store
 
 
-def _reports(facts: DataFrame, states: DataFrame, latest: DataFrame, chosen: date | None):
+def _reports(
+    facts: DataFrame, states: DataFrame, latest: DataFrame, chosen: date | None
+) -> Iterator[tuple[str, DataFrame]]:
     """Name and rows of each report that is computed from the stored tables."""
     week = F.lit(chosen).cast("date")
     yield "beds_by_emergency_services", weekly.emergency_by_state(facts, states, latest, week)

@@ -1,6 +1,6 @@
 """Quality snapshots as a history: what held when, and what changed between them."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wardline.functions.beds import ADULT, ICU
@@ -8,7 +8,7 @@ from wardline.plans.views import latest_quality
 from wardline.schema import SNAPSHOT_DATE, WEEK
 
 
-def _history():
+def _history() -> WindowSpec:
     return Window.partitionBy("hospital_pk").orderBy(SNAPSHOT_DATE)
 
 

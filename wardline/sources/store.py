@@ -28,6 +28,9 @@ from wardline.sources.tables import ParquetFolder, Tables, empty_table
 
 MANIFESTS = "_manifests"
 
+# The letter keeps Spark from reading an id that happens to be all digits as a number.
+_WRITE = "write=w"
+
 
 class StaleStoreError(RuntimeError):
     """Another job changed the store after this one had opened it."""
@@ -98,6 +101,23 @@ class Store(Tables):
             for table in tables:
                 change.replace(table, source.read(table))
 
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced or unfinished writes, for a retention policy to dispose of.
+
+        Readers of older versions, and a change that is still being written, may yet need them.
+        """
+        unused = []
+        for name in self.folder.names_in(""):
+            contents = self._contents.get(name)
+            used = set(contents.folders) if contents else set()
+            partly_used = {folder.partition("/")[0] for folder in used} - used
+            for write in self.folder.names_in(name):
+                parts = self.folder.names_in(f"{name}/{write}") if write in partly_used else []
+                for folder in [f"{write}/{part}" for part in parts] or [write]:
+                    if folder.startswith(_WRITE) and folder not in used:
+                        unused.append(self.folder / f"{name}/{folder}")
+        return unused
+
     def _scan(self, name: str, contents: _Contents) -> DataFrame:
         table = Table(name, contents.columns)
         if not contents.folders:
@@ -174,7 +194,7 @@ class Change:
         self._writes[table.name] = in_background(self.store.spark, write)
 
     def _write_folders(self, table: Table, rows: DataFrame) -> list[str]:
-        root, folder = self.store.folder, f"write=w{unique_name()}"
+        root, folder = self.store.folder, _WRITE + unique_name()
         name = f"{table.name}/{folder}"
         if table.partition is None:
             rows.write.parquet(root / name)
