@@ -1,12 +1,14 @@
 """One Spark session for all tests, and factories for small data folders and stores."""
 
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from itertools import count
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import Row, SparkSession
 
 from tests.support import write_folder
+from wardline.catalog import QUERIES
 from wardline.session import start_session
 from wardline.sources.store import Store
 
@@ -15,8 +17,6 @@ from wardline.sources.store import Store
 def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.driver.memory": "6g",
-        # The tests' jobs are too short to repay the JVM's optimizing compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -26,6 +26,25 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="module")
+def answer(request, spark, data) -> Iterator[Callable[[str], tuple[list[str], list[Row]]]]:
+    """The columns and rows of a named query on the module's ``data``.
+
+    Small jobs mostly wait, so the queries of all the module's selected tests run side by side.
+    """
+
+    def run(name: str) -> tuple[list[str], list[Row]]:
+        result = QUERIES[name](spark, data)
+        return result.columns, result.collect()
+
+    tests = [item for item in request.session.items if item.module is request.module]
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    pool = ThreadPoolExecutor(max_workers=6)
+    futures = {name: pool.submit(run, name) for name in names}
+    yield lambda name: futures[name].result()
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def folder(tmp_path) -> Callable[..., str]:
     """Write the given tables to a new data folder and return its path."""

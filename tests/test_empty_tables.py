@@ -10,10 +10,11 @@ ROWS_WITHOUT_DATA = {"create_store": 26, "audit_store": 34}
 
 
 @pytest.fixture(scope="module")
-def empty(tmp_path_factory) -> str:
+def data(tmp_path_factory) -> str:
     return write_folder(tmp_path_factory.mktemp("empty"))
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_on_empty_tables(spark, empty, name):
-    assert len(QUERIES[name](spark, empty).collect()) == ROWS_WITHOUT_DATA.get(name, 0)
+def test_query_on_empty_tables(answer, name):
+    _, rows = answer(name)
+    assert len(rows) == ROWS_WITHOUT_DATA.get(name, 0)

@@ -20,9 +20,9 @@ def data(request, tmp_path_factory) -> str:
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_query_equals_its_statement(spark, data, name):
-    columns, expected = run_sql(data, statement(name))
-    result = QUERIES[name](spark, data)
-    assert result.columns == columns
+def test_query_equals_its_statement(data, answer, name):
+    expected_columns, expected = run_sql(data, statement(name))
+    columns, rows = answer(name)
+    assert columns == expected_columns
     assert expected
-    assert_same_rows(result, expected, in_order=name in ORDERED)
+    assert_same_rows(rows, expected, in_order=name in ORDERED)
