@@ -34,7 +34,8 @@ MISSING_TOKENS = (
 SUPPRESSED = -999999
 
 _MISSING_LIST = ", ".join(f"'{token}'" for token in MISSING_TOKENS)
-_DECIMAL = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
+# A cast to double reads decimals, but also ``0x1p3`` and ``7d``. These characters rule those out.
+_DECIMAL = r"[0123456789.eE+-]+"
 _POINT = rf"\APOINT \({_DECIMAL} {_DECIMAL}\)\z"
 _SPACE = r"\p{IsWhite_Space}*+"
 
@@ -55,12 +56,9 @@ def is_finite(number: Column) -> Column:
 
 
 def read_number(name: str) -> Column:
-    """The named text column as a number: null if it is missing, not finite if it is unreadable.
-
-    Only decimals are readable. A plain cast would also accept ``0x1p3`` and ``7d``.
-    """
+    """The named text column as a decimal: null if it is missing, not finite if unreadable."""
     text = F.col(name)
-    decimal = text.rlike(rf"\A *+{_DECIMAL} *+\z")
+    decimal = text.rlike(rf"\A *{_DECIMAL} *\z")
     # Not one CASE: Spark would fold later tests into its branches and match the pattern for each.
     return F.coalesce(F.when(decimal, text.try_cast("double")), F.when(is_given(name), math.nan))
 

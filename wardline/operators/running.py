@@ -26,10 +26,10 @@ SUM = Accumulation(F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
 MIN = Accumulation(F.min, F.least)
 MAX = Accumulation(F.max, F.greatest)
 
-# With distinct 64-bit integers, no window at any of the three levels exceeds 2 ** 22 rows.
+# With distinct 64-bit integers, no window at any of the three levels exceeds 2 ** 24 rows.
 INTEGER_RANGES: tuple[Coarsen, ...] = (
-    lambda number: F.shiftright(number, 20),
-    lambda number: F.shiftright(number, 22),
+    lambda number: F.shiftright(number, 16),
+    lambda number: F.shiftright(number, 24),
 )
 
 

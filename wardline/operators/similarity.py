@@ -31,15 +31,13 @@ def _by_untouched_letters(texts: DataFrame) -> DataFrame:
     An edit touches at most two letter classes. Two close texts therefore spell the same
     subsequence in at least four of the eight classes, and each choice of four is a bucket.
     """
-    spellings = [
-        F.xxhash64(
-            F.lit(index), F.regexp_replace("text", f"[^{_ALPHABET[index::_CLASSES]}]+", "")
-        ).alias(f"class_{index}")
-        for index in range(_CLASSES)
-    ]
-    choices = combinations([f"class_{it}" for it in range(_CLASSES)], _CLASSES - 2 * MAX_EDITS)
+    spellings = {}
+    for index in range(_CLASSES):
+        letters = F.regexp_replace("text", f"[^{_ALPHABET[index::_CLASSES]}]+", "")
+        spellings[f"class_{index}"] = F.xxhash64(F.lit(index), letters)
+    choices = combinations(spellings, _CLASSES - 2 * MAX_EDITS)
     buckets = ", ".join(f"xxhash64(block, {', '.join(choice)})" for choice in choices)
-    spelled = texts.select("block", "text", *spellings)
+    spelled = texts.withColumns(spellings)
     return spelled.selectExpr("block", "text", f"explode(array({buckets})) AS bucket")
 
 

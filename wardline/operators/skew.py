@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 # The heaviest keys are salted. Any other holds under 1% of the rows and is joined as it is.
 _HOT_KEYS = 100
 
+# More salts than a cluster has cores would only copy a key's partners for nothing.
+_MOST_SALTS = 8192
 
-def salt(spread_by: Sequence[str], salts: Column | int = 1024) -> Column:
+
+def salt(spread_by: Sequence[str], salts: Column | int = _MOST_SALTS) -> Column:
     """A number below ``salts``. It is a hash of the row, so a retried task draws the same one."""
     return F.pmod(F.xxhash64(*spread_by), F.lit(salts))
 
@@ -20,7 +23,7 @@ def salted_join(
     keys: Sequence[str],
     spread_by: Sequence[str],
     how: str = "inner",
-    rows_per_salt: int = 250_000,
+    rows_per_salt: int = 50_000,
 ) -> DataFrame:
     """``rows.join(other, keys, how)`` for an inner or left join in which ``rows`` may be skewed.
 
@@ -31,7 +34,7 @@ def salted_join(
         raise TypeError("Hot keys are known by their hash, so both sides need the same key types")
     key = F.xxhash64(*keys)
     counts = rows.groupBy(key.alias("key")).count().where(F.col("count") > rows_per_salt)
-    needed = F.struct("key", F.ceil(F.col("count") / rows_per_salt))
+    needed = F.struct("key", F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(_MOST_SALTS)))
     hottest = counts.orderBy(F.desc("count"), "key").limit(_HOT_KEYS)
     hot = hottest.agg(F.map_from_entries(F.collect_list(needed))).scalar()
     salts = F.coalesce(F.try_element_at(hot, key), F.lit(1))

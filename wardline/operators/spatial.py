@@ -48,15 +48,15 @@ def _length(parts: Sequence[Column]) -> Column:
 
 def _sphere() -> list[Column]:
     """Aggregates for the ``centre`` and ``radius`` of a sphere around a cell's positions."""
-    centre = [((F.max(it) + F.min(it)) / 2).alias(f"centre_{it}") for it in _AXES]
-    return [*centre, (_length([F.max(it) - F.min(it) for it in _AXES]) / 2).alias("radius")]
+    centre = [((F.max(axis) + F.min(axis)) / 2).alias(f"centre_{axis}") for axis in _AXES]
+    return [*centre, (_length([F.max(axis) - F.min(axis) for axis in _AXES]) / 2).alias("radius")]
 
 
 @cache
 def _reach() -> dict[str, Column]:
     """How ``near`` and how ``far`` from an origin a cell's positions can be, in a straight line."""
-    gap, radius = _length([F.col(it) - F.col(f"centre_{it}") for it in _AXES]), F.col("radius")
-    return {"near": gap - radius, "far": gap + radius}
+    gap = _length([F.col(axis) - F.col(f"centre_{axis}") for axis in _AXES])
+    return {"near": gap - F.col("radius"), "far": gap + F.col("radius")}
 
 
 def _distance() -> Column:

@@ -106,7 +106,8 @@ def missing_parents(tables: Tables, checked: Mapping[Feed, DataFrame]) -> DataFr
         tables.read(child).select(F.lit(child.name).alias("child"), _mention(parent).alias("of"))
         for child, parent in FOREIGN_KEYS
     ]
-    mentions += [tables.read(it).select(_mention(it).alias("of")) for it in (LOCATIONS, HOSPITAL)]
+    for parent in (LOCATIONS, HOSPITAL):
+        mentions.append(tables.read(parent).select(_mention(parent).alias("of")))
     sound = cleaning.is_well_formed()
     both = F.array(_mention(LOCATIONS, sound & has_complete_place()), _mention(HOSPITAL, sound))
     mentions += [

@@ -34,7 +34,7 @@ def column_profile(raw: DataFrame) -> DataFrame:
         .withColumn("number", F.when(is_measure, parsing.read_number("text")))
         .groupBy("load_id", "column_name")
         .agg(
-            *[F.sum(F.when(it, copies).otherwise(0)).alias(name) for name, it in tallies.items()],
+            *[F.sum(F.when(tallies[name], copies).otherwise(0)).alias(name) for name in tallies],
             F.count_if(given).alias("distinct_values"),
             F.min(parsing.as_measure(number)).alias("min_value"),
             F.max(parsing.as_measure(number)).alias("max_value"),
@@ -63,7 +63,7 @@ def lateness(cleaned: DataFrame, files: DataFrame, facts: DataFrame) -> DataFram
         per_file, "seen", F.col("newest_week"), keys=[], order="load_id", ranges=(), how=running.MAX
     )
     behind = F.filter("weeks", lambda week: week[WEEK] < F.col("frontier"))
-    late_rows = F.aggregate(behind, F.lit(0).cast("bigint"), lambda rows, it: rows + it["count"])
+    late_rows = F.aggregate(behind["count"], F.lit(0).cast("bigint"), lambda a, b: a + b)
     return seen.withColumn("frontier", F.greatest("seen", facts.agg(F.max(WEEK)).scalar())).select(
         *("load_id", "dated_rows", "oldest_week", "newest_week", "frontier"),
         late_rows.alias("late_rows"),

@@ -20,9 +20,10 @@ def audit_field_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the fact and snapshot keys that the feeds repeat or that the store already holds."""
     tables = open_tables(spark, data_dir)
+    cleaned = {feed: clean(feed, waiting_rows(tables, feed)) for feed in FEEDS.values()}
     return stack(
-        constraints.repeated_keys(it, clean(it, waiting_rows(tables, it)), tables.read(it.target))
-        for it in FEEDS.values()
+        constraints.repeated_keys(feed, rows, tables.read(feed.target))
+        for feed, rows in cleaned.items()
     )
 
 

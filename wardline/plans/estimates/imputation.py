@@ -39,7 +39,7 @@ def impute(facts: DataFrame, latest: DataFrame) -> DataFrame:
     estimated = compared.withColumns({f"estimate_{name}": _estimate(name) for name in MEASURES})
     filled = _within_rules()
     imputed = {name: F.isnull(name) & F.isnotnull(f"estimate_{name}") for name in MEASURES}
-    borrowed = {name: it & F.isnull(f"usual_{name}") for name, it in imputed.items()}
+    borrowed = {name: imputed[name] & F.isnull(f"usual_{name}") for name in MEASURES}
     return estimated.select(
         *WEEKLY_LOGS.key,
         *[filled[name].alias(name) for name in MEASURES],
@@ -103,4 +103,4 @@ def _within_rules() -> dict[str, Column]:
 
 
 def _names_where(conditions: dict[str, Column]) -> Column:
-    return F.array_compact(F.array(*[F.when(it, name) for name, it in conditions.items()]))
+    return F.array_compact(F.array(*[F.when(holds, name) for name, holds in conditions.items()]))

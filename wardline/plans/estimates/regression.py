@@ -25,13 +25,13 @@ def icu_demand(facts: DataFrame, least_weeks: int = 8) -> DataFrame:
     """Each hospital's straight line from COVID inpatients to occupied ICU beds."""
     x, y = COVID_INPATIENTS, ICU_OCCUPIED
     varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
-    fit = {"slope": F.regr_slope, "intercept": F.regr_intercept, "r_squared": F.regr_r2}
+    fits = {"slope": F.regr_slope, "intercept": F.regr_intercept, "r_squared": F.regr_r2}
     return (
         facts.where(F.isnotnull(x) & F.isnotnull(y))
         .groupBy("hospital_pk")
         .agg(
             F.count("*").alias("weeks"),
-            *[F.when(varies, _snap_to_zero(it(y, x))).alias(name) for name, it in fit.items()],
+            *[F.when(varies, _snap_to_zero(fit(y, x))).alias(name) for name, fit in fits.items()],
         )
         .where((F.col("weeks") >= least_weeks) & F.isnotnull("slope"))
     )
@@ -68,13 +68,13 @@ def _weekly_equations(readings: DataFrame, weeks: list[date]) -> tuple[np.ndarra
     Hospitals that reported in the same weeks are merged before anything is multiplied out.
     """
     attended = F.col("attended")
-    attendance = F.transform(F.lit(weeks), lambda it: F.array_contains(attended, it).cast("double"))
+    attendance = F.transform(F.lit(weeks), lambda week: F.array_contains(attended, week))
     equations = (
         readings.groupBy("hospital_pk")
         .agg(F.sort_array(F.collect_list(WEEK)).alias("attended"), F.avg("value").alias("mean"))
         .groupBy(attended)
         .agg((F.count("*") / F.size(attended)).alias("share"), F.sum("mean").alias("means"))
-        .withColumn("attendance", array_to_vector(attendance))
+        .withColumn("attendance", array_to_vector(attendance.cast("array<double>")))
         .withColumn(WEEK, F.explode(attended))
         .groupBy(WEEK)
         .agg(Summarizer.sum(F.col("attendance"), F.col("share")), F.sum("means"))

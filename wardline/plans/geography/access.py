@@ -66,8 +66,10 @@ def zip_centres(hospitals: DataFrame) -> DataFrame:
     """Each ZIP's lower median longitude and latitude, which a stray point cannot drag away."""
     values = _mapped(hospitals).unpivot("zipcode", POSITION, "axis", "degrees")
     ranks = running.value_ranks(values, ["zipcode", "axis"], "degrees", running.steps_of(0.001))
-    medians = [F.max(F.when(F.col("axis") == it, F.col("degrees"))).alias(it) for it in POSITION]
-    return ranks.where(running.is_lower_median()).groupBy("zipcode").agg(*medians)
+    medians = ranks.where(running.is_lower_median())
+    return medians.groupBy("zipcode").agg(
+        *[F.max(F.when(F.col("axis") == axis, F.col("degrees"))).alias(axis) for axis in POSITION]
+    )
 
 
 def icu_beds_in_reach(

@@ -25,7 +25,9 @@ def reset_store(spark: SparkSession, root: str) -> DataFrame:
     before = Store(spark, root)
     Store.create(spark, root)
     after = Store(spark, root)
-    return stack(_describe(it, before.read(it), after.table(it.name)) for it in STORED_TABLES)
+    return stack(
+        _describe(table, before.read(table), after.table(table.name)) for table in STORED_TABLES
+    )
 
 
 def _describe(table: Table, dropped: DataFrame, created: DataFrame) -> DataFrame:
@@ -62,7 +64,7 @@ def load_inbox(store: Store, files: CsvFiles) -> None:
     Files that lack a required column are listed in the ``refused_files`` table. Dropped rows are
     quarantined under their file's id and their position in it.
     """
-    parsed = [inbox.as_feed_rows(inbox.read_records(files, it), it) for it in FEEDS.values()]
+    parsed = [inbox.as_feed_rows(inbox.read_records(files, feed), feed) for feed in FEEDS.values()]
     refused = inbox.refused_files(files)
     with Scratch(store.spark) as scratch, store.change() as change:
         change.append(Table.like(REFUSED_FILES, refused), refused)

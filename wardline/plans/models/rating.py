@@ -85,7 +85,8 @@ def predict_ratings(features: DataFrame, store: Store) -> DataFrame:
                 save_model(store, MODEL, PipelineModel([*encoder.stages, model]))
             return model.transform(encoded.where(own)).select(*rows.columns, "prediction")
 
-        scored = stack(together(store.spark, *[partial(score, it) for it in (None, *sizes)]))
+        parts = [partial(score, held_out) for held_out in (None, *sizes)]
+        scored = stack(together(store.spark, *parts))
     bounded = F.least(F.greatest("prediction", F.lit(1.0)), F.lit(5.0))
     return scored.select("hospital_pk", "actual_rating", bounded.alias("predicted_rating"))
 

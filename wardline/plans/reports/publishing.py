@@ -100,5 +100,5 @@ def _cells(name: str, rows: DataFrame, keys: tuple[str, ...]) -> DataFrame:
         first.cast("string").alias("key_1"),
         second.cast("string").alias("key_2"),
     ]
-    numbers = [F.col(it).cast("double").alias(it) for it in rows.columns if it not in keys]
+    numbers = [F.col(column).cast("double").alias(column) for column in rows.drop(*keys).columns]
     return rows.unpivot(labels, numbers, "measure", "value")

@@ -49,8 +49,7 @@ def occupancy_long(spark: SparkSession, data_dir: str, week: date | None = None)
 
 def beds_used_over_time(spark: SparkSession, data_dir: str, week: date | None = None) -> DataFrame:
     """Sum all beds and COVID beds in use for each week up to the selected one."""
-    facts = open_tables(spark, data_dir).facts
-    return weekly.beds_used_until(facts, selected_week(facts, week))
+    return weekly.beds_used_until(open_tables(spark, data_dir).facts, weekly.last_week(week))
 
 
 def beds_used_long(spark: SparkSession, data_dir: str, week: date | None = None) -> DataFrame:
@@ -68,8 +67,8 @@ def avg_quality_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def covid_by_ownership(spark: SparkSession, data_dir: str, week: date | None = None) -> DataFrame:
     """Sum COVID inpatients by week and type of ownership, up to the selected week."""
     tables = open_tables(spark, data_dir)
-    facts, latest = tables.facts, latest_quality(tables.snapshots, "type_of_ownership")
-    return weekly.covid_by_ownership(facts, latest, selected_week(facts, week))
+    latest = latest_quality(tables.snapshots, "type_of_ownership")
+    return weekly.covid_by_ownership(tables.facts, latest, weekly.last_week(week))
 
 
 def beds_by_emergency_services(

@@ -29,6 +29,11 @@ def selected_week(facts: DataFrame, week: date | None = None) -> Column:
     return F.lit(week) if week else facts.agg(F.max(WEEK)).scalar()
 
 
+def last_week(week: date | None = None) -> Column:
+    """The end of a series. To run up to the newest week, that week need not be looked up."""
+    return F.lit(week or date.max)
+
+
 def loaded_weeks(facts: DataFrame) -> DataFrame:
     """The weeks that have facts, newest first."""
     return facts.select(WEEK).distinct().orderBy(F.desc(WEEK))

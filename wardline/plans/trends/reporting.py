@@ -70,15 +70,15 @@ def carried_forward(facts: DataFrame) -> DataFrame:
     """Each hospital's series without gaps: every measure keeps its last known value."""
     history = Window.partitionBy("hospital_pk").orderBy(WEEK)
     sources = {
-        "adult_beds_used": F.col(ADULT_OCCUPIED),
-        "icu_beds_used": F.col(ICU_OCCUPIED),
-        "covid_beds_used": F.col(COVID_INPATIENTS),
+        "adult_beds_used": ADULT_OCCUPIED,
+        "icu_beds_used": ICU_OCCUPIED,
+        "covid_beds_used": COVID_INPATIENTS,
     }
     adult_week = F.max(F.when(F.isnotnull(ADULT_OCCUPIED), F.col(WEEK))).over(history)
     known = facts.select(
         "hospital_pk",
         WEEK,
-        *[F.last(it, ignorenulls=True).over(history).alias(name) for name, it in sources.items()],
+        *[F.last(sources[name], ignorenulls=True).over(history).alias(name) for name in sources],
         adult_week.alias("adult_week"),
     )
     age = F.datediff(WEEK, "adult_week").alias("adult_age_days")

@@ -41,7 +41,6 @@ class _Contents:
     """What a manifest records about one table. Folders are relative to the table's own."""
 
     columns: dict[str, str]
-    partition: str | None
     folders: list[str]
 
 
@@ -61,13 +60,13 @@ class Store(Tables):
             self.version = manifest["version"]
             self.created_in = manifest["created_in"]
             self.progress = manifest["progress"]
-            self._contents = {name: _Contents(**it) for name, it in manifest["tables"].items()}
+            self._contents = {name: _Contents(**held) for name, held in manifest["tables"].items()}
 
     @classmethod
     def create(cls, spark: SparkSession, root: str) -> Self:
         """Set up or reset a store: drop whatever it holds and create the four tables empty."""
         store = cls(spark, root)
-        empty = {it.name: _Contents(dict(it.columns), it.partition, []) for it in STORED_TABLES}
+        empty = {table.name: _Contents(dict(table.columns), []) for table in STORED_TABLES}
         store.created_in = store.version + 1
         store._commit(empty, progress={})
         return store
@@ -134,7 +133,7 @@ class Store(Tables):
             "version": version,
             "created_in": self.created_in,
             "progress": progress,
-            "tables": {name: asdict(it) for name, it in contents.items()},
+            "tables": {name: asdict(held) for name, held in contents.items()},
         }
         try:
             self.folder.write_text(f"{MANIFESTS}/{version:010d}.json", json.dumps(manifest))
@@ -189,7 +188,7 @@ class Change:
             new = self._write_folders(table, rows.select(*table.columns))
             old = earlier.result() if earlier else self.store._contents.get(table.name)
             folders = combine(old.folders if old else [], new)
-            return _Contents(dict(table.columns), table.partition, folders)
+            return _Contents(dict(table.columns), folders)
 
         self._writes[table.name] = in_background(self.store.spark, write)
 

@@ -10,12 +10,16 @@ from wardline.operators.reshape import stack
 from wardline.plans import dimensions
 from wardline.plans.feeds.cleaning import check, is_well_formed
 from wardline.plans.loads.quarantine import Trust, absorb
-from wardline.schema import FEED_ORDER, HOSPITAL, Feed, Table
+from wardline.plans.views import latest_quality
+from wardline.schema import FEED_ORDER, HOSPITAL, HOSPITAL_QUALITY, QUALITY, Feed, Table
 from wardline.sources.scratch import Scratch
 from wardline.sources.store import Change
 from wardline.streaming.landing import Landing
 from wardline.streaming.runner import StreamJob
 
+# Each hospital's latest snapshot, and how many it has.
+CURRENT_QUALITY = Table("current_quality", {**HOSPITAL_QUALITY.columns, "snapshots": "bigint"})
+
 _CLAIMS = ("identity", "site")
 
 # For each hospital, the rank of the feed rows that its identity and its site were taken from.
@@ -31,7 +35,8 @@ HOSPITAL_SOURCES = Table(
 def ingest_job(landing: Landing) -> StreamJob:
     """Load a feed's files as they arrive, whole and by ascending ``load_id``.
 
-    Bad rows are quarantined and no file fails. A file that is delivered again is ignored.
+    Bad rows are quarantined and no file fails. A file that is delivered again is ignored. The
+    quality job also keeps the ``current_quality`` table up to date.
     """
     feed = landing.feed
     return StreamJob(f"{feed.name}_ingest", landing.stream(), partial(_ingest, feed))
@@ -45,6 +50,10 @@ def _ingest(feed: Feed, change: Change, scratch: Scratch, batch: DataFrame) -> N
     rows = batch.join(new_files, list(handled.columns), "left_semi").drop("delivery", "received_at")
     # A row may not rely on a later file, or its fate would depend on how files fall into batches.
     absorb(change, scratch, {feed: rows}, Trust(later_files=False))
+    if feed is QUALITY:
+        snapshots = change.written(HOSPITAL_QUALITY)
+        counts = snapshots.groupBy("hospital_pk").agg(F.count("*").alias("snapshots"))
+        change.replace(CURRENT_QUALITY, latest_quality(snapshots).join(counts, "hospital_pk"))
 
 
 def hospital_job(*landings: Landing) -> StreamJob:
@@ -53,7 +62,8 @@ def hospital_job(*landings: Landing) -> StreamJob:
     Every value is stored with the rank of the row that gave it, so feed order decides however
     late, how often or in what groups the rows arrive.
     """
-    rows = stack(check(it.feed, it.stream()) for it in landings).where(is_well_formed())
+    checked = [check(landing.feed, landing.stream()) for landing in landings]
+    rows = stack(checked).where(is_well_formed())
     needed = [name for name in ("feed", *FEED_ORDER, *HOSPITAL.columns) if name in rows.columns]
     return StreamJob("hospital_upsert", rows.select(*needed), _upsert_hospitals)
 
@@ -63,7 +73,7 @@ def _upsert_hospitals(change: Change, scratch: Scratch, batch: DataFrame) -> Non
     standing = dimensions.claims(store.hospitals).join(
         store.read(HOSPITAL_SOURCES), "hospital_pk", "left"
     )
-    ranked = [F.col(it).withField("rank", F.col(f"{it}_rank")).alias(it) for it in _CLAIMS]
+    ranked = [F.col(name).withField("rank", F.col(f"{name}_rank")).alias(name) for name in _CLAIMS]
     claims = stack([standing.select("hospital_pk", *ranked), dimensions.claims(batch)])
     winners = scratch.keep(dimensions.winning_claims(claims))
     ranks = {f"{claim}_rank": F.col(claim)["rank"] for claim in _CLAIMS}

@@ -14,7 +14,6 @@ from wardline.concurrency import together
 from wardline.operators.reshape import stack
 from wardline.plans.feeds.cleaning import waiting_rows
 from wardline.plans.loads.quarantine import origins_table
-from wardline.plans.views import latest_quality
 from wardline.schema import (
     CAPACITY,
     FEED_FILES,
@@ -39,7 +38,8 @@ def replay(store: Store, backlog: Mapping[Feed, DataFrame], job: Callable[..., S
     loads = stack(rows.select("load_id") for rows in backlog.values())
     middle = loads.agg(F.min("load_id") / 2 + F.max("load_id") / 2).first()[0]
     for half in (F.col("load_id") <= F.lit(middle), F.col("load_id") > F.lit(middle)):
-        together(spark, *[partial(it.deliver, backlog[it.feed].where(half)) for it in landings])
+        deliveries = [partial(to.deliver, backlog[to.feed].where(half)) for to in landings]
+        together(spark, *deliveries)
         job(*landings).start(store.root).awaitTermination()
     return Store(spark, store.root)
 
@@ -62,9 +62,7 @@ def stream_capacity_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_quality_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load quality files as they arrive; return each hospital's latest snapshot and its count."""
-    snapshots = _ingested(open_tables(spark, data_dir), QUALITY).snapshots
-    counts = snapshots.groupBy("hospital_pk").agg(F.count("*").alias("snapshots"))
-    return latest_quality(snapshots).join(counts, "hospital_pk")
+    return _ingested(open_tables(spark, data_dir), QUALITY).read(ingest.CURRENT_QUALITY)
 
 
 def stream_hospital_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
