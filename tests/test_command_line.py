@@ -1,6 +1,7 @@
 """A small example worked by hand, from CSV files through the command line to every report."""
 
 import csv
+import os
 from datetime import date
 from pathlib import Path
 
@@ -140,8 +141,9 @@ def test_mistakes_are_explained(example, capsys, tmp_path):
     assert main(["report", example, "--week", "2020-01-03"]) == 2
     assert main(["run", "zip_conflicts", example, "--week", "2020-01-03"]) == 2
     assert main(["report", str(tmp_path / "nowhere")]) == 2
+    assert main(["load-capacity", example, str(tmp_path / "lost.csv")]) == 2
     complaints = capsys.readouterr().err
-    assert all(it in complaints for it in ("No facts", "does not take --week", "no store"))
+    assert all(it in complaints for it in ("No facts", "take --week", "no store", "lost.csv"))
 
 
 def test_files_that_cannot_load_say_why(spark, store, tmp_path):
@@ -160,7 +162,8 @@ def test_watching_a_folder_loads_each_new_file_once(spark, store, tmp_path):
     command = ["watch", store.root, "capacity", str(tmp_path / "drop")]
     write_csv(tmp_path / "drop/first (1).csv", CAPACITY, [capacity_row("a", 0)])
     main(command)
-    write_csv(tmp_path / "drop/late/second [b].csv", CAPACITY, [capacity_row("a", 1)])
+    moved_in = write_csv(tmp_path / "drop/late/second [b].csv", CAPACITY, [capacity_row("a", 1)])
+    os.utime(moved_in, (10**9, 10**9))
     main(command)
     forget_last_batch(store.root)
     main(command)

@@ -91,10 +91,13 @@ def test_corrections_rewrite_only_the_weeks_that_change(spark, store, folder):
     assert rewritten == [{f"collection_week={week(2)}"}, set()]
 
 
-def test_accepted_and_rejected_rows_lie_in_two_folders(spark, source, tmp_path):
-    split = split_capacity_rejects(spark, source.path, str(tmp_path / "out"))
+def test_accepted_and_rejected_rows_lie_in_two_folders(spark, source, folder, tmp_path):
+    output = str(tmp_path / "out")
+    split = split_capacity_rejects(spark, source.path, output)
     folders = {Path(file).parent.name for file in split.inputFiles()}
     assert folders == {"accepted=true", "accepted=false"}
+    rerun = split_capacity_rejects(spark, folder(**waiting([capacity_row("a")])), output)
+    assert rows_of(rerun, "accepted") == [(True,)]
 
 
 def test_each_log_lists_its_files_messages_in_order(spark, source, tmp_path, configure):

@@ -4,8 +4,9 @@ import argparse
 import inspect
 import sys
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -170,6 +171,11 @@ def queries(_: Arguments) -> None:
         print(f"{name:28} {inspect.getdoc(query).splitlines()[0]}")
 
 
+def day(text: str) -> date:
+    """A date argument as year-month-day."""
+    return datetime.strptime(text, "%Y-%m-%d").date()
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wardline", description=__doc__)
     parser.add_argument("--rows", type=int, default=40, help="how many rows of a table to print")
@@ -184,9 +190,9 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument(name, metavar=name, choices=choices.get(name))
         return sub
 
-    week = {"type": date.fromisoformat, "help": "YYYY-MM-DD; the newest loaded week by default"}
+    week = {"type": day, "help": "YYYY-MM-DD; the newest loaded week by default"}
     paths = {"nargs": "+", "help": "CSV files, or folders of them"}
-    dated = {"help": "the snapshot date of quality files; by default from each file's name"}
+    dated = {"type": day, "help": "the date of quality files; by default from each file's name"}
     every = {"metavar": "INTERVAL", "help": 'keep running, such as every "5 minutes"'}
     save = {"metavar": "PATH", "help": "write the result to a new Parquet folder"}
 
@@ -225,6 +231,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     try:
         return args.action(args) or 0
-    except (UsageError, publishing.WeekNotLoadedError) as mistake:
+    except (UsageError, AnalysisException, publishing.WeekNotLoadedError) as mistake:
         print(mistake, file=sys.stderr)
         return 2

@@ -10,7 +10,9 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardline.functions.logic import evaluated_once
 from wardline.operators.reshape import stack
+from wardline.operators.skew import spread
 from wardline.sources.scratch import Scratch
 
 MAX_EDITS = 2
@@ -19,6 +21,8 @@ MAX_EDITS = 2
 _ALPHABET = "EAOIRNTSLHCUDMPGYBVKFWZJQX0123456789"
 _CLASSES = 8
 
+_ORDINARY_LENGTH = 32
+
 
 def _by_block(texts: DataFrame) -> DataFrame:
     """One bucket per block."""
@@ -37,13 +41,13 @@ def _by_untouched_letters(texts: DataFrame) -> DataFrame:
         spellings[f"class_{index}"] = F.xxhash64(F.lit(index), letters)
     choices = combinations(spellings, _CLASSES - 2 * MAX_EDITS)
     buckets = ", ".join(f"xxhash64(block, {', '.join(choice)})" for choice in choices)
-    spelled = texts.withColumns(spellings)
+    spelled = spread(texts).withColumns(spellings)
     return spelled.selectExpr("block", "text", f"explode(array({buckets})) AS bucket")
 
 
 def _by_deletions(texts: DataFrame) -> DataFrame:
     """One bucket for each way to delete up to two characters; close texts share such a rest."""
-    variants = texts.withColumns({"rest": F.col("text"), "at": F.lit(1)})
+    variants = spread(texts).withColumns({"rest": F.col("text"), "at": F.lit(1)})
     for _ in range(MAX_EDITS):
         # The position after the end deletes nothing.
         positions = F.explode(F.sequence("at", F.length("rest") + 1))
@@ -53,7 +57,18 @@ def _by_deletions(texts: DataFrame) -> DataFrame:
     return variants.select("block", "text", F.xxhash64("block", "rest").alias("bucket")).distinct()
 
 
-def close_pairs(texts: DataFrame, scratch: Scratch, bucket_size: int = 32) -> DataFrame:
+def _shared_buckets(members: DataFrame, bucket_size: int) -> DataFrame:
+    """The buckets with several texts, and whether each is too ``crowded`` to compare directly.
+
+    The deletions of a text grow with the square of its length, so long texts are worth comparing
+    directly in larger buckets.
+    """
+    allowance = F.greatest(F.pow(F.min(F.length("text")) / _ORDINARY_LENGTH, 2), F.lit(1))
+    crowded = F.when(F.count("*") > 1, F.count("*") > bucket_size * allowance)
+    return members.groupBy("bucket").agg(crowded.alias("crowded")).dropna()
+
+
+def close_pairs(texts: DataFrame, scratch: Scratch, bucket_size: int = 100) -> DataFrame:
     """``block``, ``text``, ``other`` and their ``edits``, in both directions.
 
     ``texts`` holds distinct pairs of ``block`` and ``text``; only texts of one block are paired.
@@ -62,10 +77,9 @@ def close_pairs(texts: DataFrame, scratch: Scratch, bucket_size: int = 32) -> Da
     crowded, comparable = texts.select("block", "text"), []
     for scheme in (_by_block, _by_untouched_letters):
         members = scheme(crowded)
-        sizes = members.groupBy("bucket").count().where(F.col("count") > 1)
-        shared = scratch.keep(members.join(sizes, "bucket"))
-        comparable.append(shared.where(F.col("count") <= bucket_size).drop("count"))
-        crowded = shared.where(F.col("count") > bucket_size).select("block", "text").distinct()
+        shared = scratch.keep(members.join(_shared_buckets(members, bucket_size), "bucket"))
+        comparable.append(shared.where(~F.col("crowded")).drop("crowded"))
+        crowded = shared.where("crowded").select("block", "text").distinct()
     members = stack([*comparable, _by_deletions(crowded)])
 
     text, other = F.col("text"), F.col("other")
@@ -74,8 +88,9 @@ def close_pairs(texts: DataFrame, scratch: Scratch, bucket_size: int = 32) -> Da
     return (
         members.join(members.withColumnRenamed("text", "other"), ["bucket", "block"])
         .where(plausible)
-        .groupBy("block", "text", "other")
-        .agg(F.levenshtein(text, other).alias("edits"))
-        .where(F.col("edits") <= MAX_EDITS)
+        .select("block", text, other)
+        .distinct()
+        .withColumn("edits", evaluated_once(F.levenshtein(text, other, MAX_EDITS)))
+        .where(F.col("edits") >= 0)
         .select("block", F.inline(directions), "edits")
     )

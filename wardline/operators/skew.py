@@ -1,4 +1,4 @@
-"""Join without sending all rows of a hot key to one task."""
+"""Keep a hot key, or a small input with much work behind it, from landing in one task."""
 
 from collections.abc import Sequence
 
@@ -17,6 +17,16 @@ def salt(spread_by: Sequence[str], salts: Column | int = _MOST_SALTS) -> Column:
     return F.pmod(F.xxhash64(*spread_by), F.lit(salts))
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows out over all cores before a step that multiplies them.
+
+    Left to itself Spark sizes tasks by their input, and would give a small input to one task.
+    """
+    spark = rows.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *rows.columns)
+
+
 def salted_join(
     rows: DataFrame,
     other: DataFrame,

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.functions.geo import cartesian, chord_m, distance_m
+from wardline.operators.skew import spread
 from wardline.sources.scratch import Scratch
 
 _AXES = ("x", "y", "z")
@@ -106,7 +107,7 @@ class Targets:
         self._points = _under(points, last).drop("cell", *_AXES).withColumnsRenamed(named)
 
     def _start(self, origins: DataFrame) -> DataFrame:
-        listed = _placed(origins.repartition(*origins.columns)).withColumn("parent", self._top)
+        listed = _placed(spread(origins)).withColumn("parent", self._top)
         return listed.withColumn("parent", F.explode_outer("parent"))
 
     def nearest(

@@ -17,11 +17,8 @@ def similar_names(hospitals: DataFrame, scratch: Scratch) -> DataFrame:
     compared.
     """
     name = ["block", "text"]
-    named = hospitals.select(
-        "hospital_pk",
-        F.col("zipcode").alias("block"),
-        normalize(F.col("hospital_name")).alias("text"),
-    )
+    normalized = hospitals.select("hospital_pk", "zipcode", normalize(F.col("hospital_name")))
+    named = scratch.keep(normalized.toDF("hospital_pk", *name))
     # A name's lowest key is the best match of all its bearers but itself, which takes the second.
     turn = F.row_number().over(Window.partitionBy(name).orderBy("hospital_pk"))
     seconds = named.withColumn("turn", turn).where(F.col("turn") == 2)
@@ -58,7 +55,7 @@ def identity_groups(hospitals: DataFrame, scratch: Scratch) -> DataFrame:
     """
     trait = ["zipcode", "field", "text"]
     texts = [normalize(F.col(name)).alias(name) for name in ("hospital_name", "address")]
-    traits = hospitals.unpivot(["hospital_pk", "zipcode"], texts, "field", "text")
+    traits = scratch.keep(hospitals.unpivot(["hospital_pk", "zipcode"], texts, "field", "text"))
     traits = traits.where(F.col("text") != "")
     shared = (
         traits.groupBy(trait)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from wardline.plans.models.training import earlier_reports, held_out_weeks, load_model, save_model
 from wardline.schema import ADULT_OCCUPIED, WEEK
 from wardline.sources.scratch import materialize
-from wardline.sources.store import Store, publish
+from wardline.sources.store import Store, publish_weeks
 
 MODEL = "adult_beds"
 NEXT_WEEK = "adult_bed_forecasts"
@@ -64,5 +64,5 @@ def forecast_adult_beds(facts: DataFrame, store: Store) -> DataFrame:
 
     predicted = F.greatest(F.col("previous") + F.col("prediction"), F.lit(0.0)).alias("predicted")
     forecasts = scored.where(held_out).select("hospital_pk", WEEK, "actual", "previous", predicted)
-    publish(store, NEXT_WEEK, forecasts.where(F.isnull("actual")).drop("actual"), WEEK)
+    publish_weeks(store, NEXT_WEEK, forecasts.where(F.isnull("actual")).drop("actual"), WEEK)
     return forecasts.where(F.isnotnull("actual"))

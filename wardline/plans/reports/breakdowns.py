@@ -105,7 +105,7 @@ def peer_ranks(facts: DataFrame, latest: DataFrame) -> DataFrame:
     )
     ranks = materialize(running.value_ranks(peers, ["peer_group"], value, running.steps_of(0.005)))
     middle = ranks.where(running.is_lower_median() | running.is_upper_median())
-    medians = middle.groupBy("peer_group").agg(F.avg(value).alias("peer_median"))
+    medians = materialize(middle.groupBy("peer_group").agg(F.avg(value).alias("peer_median")))
     share = (F.col("rows_below") + F.col("rows_at")) / F.col("group_rows")
     return peers.join(ranks.join(medians, "peer_group"), ["peer_group", value]).select(
         "hospital_pk",

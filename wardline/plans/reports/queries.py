@@ -10,7 +10,7 @@ from wardline.plans.reports.weekly import selected_week
 from wardline.plans.views import hospital_states, latest_quality
 from wardline.schema import WEEK
 from wardline.sources.scratch import new_folder
-from wardline.sources.store import open_tables, output_store, publish
+from wardline.sources.store import open_tables, output_store, publish_weeks
 
 
 def weekly_report(
@@ -113,14 +113,14 @@ def hospital_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_weekly_facts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the facts with hospital, place and latest quality, in one folder per week."""
     wide = listings.wide_facts(open_tables(spark, data_dir))
-    return publish(output_store(spark, output), "weekly_facts", wide, WEEK)
+    return publish_weeks(output_store(spark, output), "weekly_facts", wide, WEEK)
 
 
 def bed_summary_archive(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the five-week bed summary of every loaded week, in one folder per selected week."""
     tables = open_tables(spark, data_dir)
     summaries = archives.bed_summaries(tables.facts, hospital_states(tables))
-    return publish(output_store(spark, output), "bed_summaries", summaries, "selected_week")
+    return publish_weeks(output_store(spark, output), "bed_summaries", summaries, "selected_week")
 
 
 def chart_series_archive(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -232,11 +232,16 @@ def working_copy(source: Tables, *tables: Table) -> Store:
 
 
 def publish(store: Store, name: str, rows: DataFrame, partition: str | None = None) -> DataFrame:
-    """Write one table and read it back. A rerun replaces it, or the partitions that it writes."""
+    """Write one table in place of its earlier version, and read it back."""
     table = Table.like(name, rows, partition)
     with store.change() as change:
-        if partition:
-            change.replace_partitions(table, rows)
-        else:
-            change.replace(table, rows)
+        change.replace(table, rows)
+    return store.read(table)
+
+
+def publish_weeks(store: Store, name: str, rows: DataFrame, week: str) -> DataFrame:
+    """Write one folder per ``week`` and read the table back. Other weeks' folders stay."""
+    table = Table.like(name, rows, week)
+    with store.change() as change:
+        change.replace_partitions(table, rows)
     return store.read(table)

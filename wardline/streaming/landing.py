@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wardline.schema import QUALITY, SNAPSHOT_DATE, Feed, Table
 from wardline.sources.files import Folder, unique_name
+from wardline.streaming.runner import EVERY_FILE
 
 
 class Landing:
@@ -35,4 +36,4 @@ class Landing:
             columns[SNAPSHOT_DATE] = "date"
         self.folder.make()
         reader = self.spark.readStream.schema(Table("landing", columns).ddl)
-        return reader.parquet(self.folder.path, recursiveFileLookup=True)
+        return reader.options(**EVERY_FILE).parquet(self.folder.path)
