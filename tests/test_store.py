@@ -9,12 +9,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import fact, hospital, location, rows_of, snapshot, week
+from wardline.concurrency import together
 from wardline.plans.audits.queries import audit_store
 from wardline.plans.loads.queries import create_store
 from wardline.plans.loads.routine import reset_store
 from wardline.schema import LOCATIONS, STORED_TABLES, WEEK, WEEKLY_LOGS
 from wardline.sources.scratch import Scratch, shared_folder
-from wardline.sources.store import StaleStoreError, Store, open_tables
+from wardline.sources.store import StaleStoreError, Store, on_newest, open_tables
 from wardline.sources.tables import small_table
 
 
@@ -45,6 +46,15 @@ def test_a_reader_keeps_its_version_and_a_stale_writer_is_refused(spark, store):
     assert rows_of(open_tables(spark, store.root).facts, "hospital_pk") == [("a",)]
 
 
+def test_racing_writers_lose_no_commit(spark, store):
+    def count_one(newest: Store) -> None:
+        with newest.change() as change:
+            change.record_progress("count", newest.progress.get("count", 0) + 1)
+
+    together(spark, *[lambda: on_newest(spark, store.root, count_one)] * 12)
+    assert Store(spark, store.root).progress == {"count": 12}
+
+
 def test_replacing_partitions_leaves_the_other_weeks(spark, store):
     with store.change() as change:
         change.append(WEEKLY_LOGS, facts(spark, fact("a", 0), fact("a", 1)))

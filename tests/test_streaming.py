@@ -1,5 +1,7 @@
 """Streaming results do not depend on grouping, order, repeats or restarts."""
 
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from tests.support import (
     waiting,
     week,
 )
+from wardline.concurrency import together
 from wardline.plans.audits.constraints import store_violations
 from wardline.plans.feeds.cleaning import waiting_rows
 from wardline.plans.loads import quarantine
@@ -68,11 +71,14 @@ def test_ingest_survives_a_crash_and_files_sent_twice(store, data):
     assert store.facts.count() == drill.source.facts.count() + origins.count()
 
 
-def test_both_feeds_stream_into_one_sound_store(store, data):
-    for feed in (QUALITY, CAPACITY):
-        filled = Drill(store, data, ingest.ingest_job, feed).run("true")
-    assert not filled.facts.isEmpty() and not filled.snapshots.isEmpty()
+def test_both_feeds_stream_into_one_store_at_once(spark, store, data):
+    drills = [Drill(store, data, ingest.ingest_job, feed) for feed in (QUALITY, CAPACITY)]
+    together(spark, *[partial(drill.run, "true") for drill in drills])
+    filled = Store(spark, store.root)
     assert store_violations(filled).where("violations > 0").isEmpty()
+    for feed in (QUALITY, CAPACITY):
+        assert not filled.read(feed.target).isEmpty()
+        assert quarantine.outcomes(filled, feed).count() == drills[0].source.read(feed.raw).count()
 
 
 def test_a_streamed_row_cannot_rely_on_a_later_file(store, folder):
@@ -144,3 +150,11 @@ def test_a_running_job_picks_up_deliveries_and_starts_over_after_a_reset(spark,
     assert drill.run().read(monitors.ALERTS).count() == 2
     Store.create(spark, store.root)
     assert drill.run().read(monitors.ALERTS).count() == 2
+
+
+def test_a_stream_that_lost_its_progress_stops_instead_of_skipping_rows(spark, store, data):
+    job = monitors.alerts_job(*Drill(store, data, monitors.alerts_job, CAPACITY).landings)
+    with store.change() as change:
+        change.record_progress(job.name, 5)
+    with pytest.raises(RuntimeError, match="ahead of the saved progress"):
+        job.commit_batch(spark.range(1), 0, store)

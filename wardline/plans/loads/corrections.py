@@ -64,7 +64,7 @@ def _totals(facts: DataFrame, states: DataFrame) -> DataFrame:
 
 
 def build_totals(store: Store) -> None:
-    """Write the summary by state and week afresh from all stored facts."""
+    """Write the summary afresh from all stored facts, as is needed after a load or a backfill."""
     facts = store.facts.withColumn("record_id", F.lit(None))
     with store.change() as change:
         change.replace(STATE_WEEK_TOTALS, _totals(facts, hospital_states(store)))

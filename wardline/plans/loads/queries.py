@@ -83,7 +83,10 @@ def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inbox_to_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Build a new store from raw CSV files, then report weekly occupancy by latest rating."""
+    """Build a new store from raw CSV files, then report weekly occupancy by latest rating.
+
+    A store that already lies at ``output`` is reset first.
+    """
     store = Store.create(spark, output or new_folder(spark, "store"))
     routine.load_inbox(store, open_inbox(spark, data_dir))
     latest = latest_quality(store.snapshots, "quality_rating")

@@ -39,6 +39,12 @@ class Folder:
         entries = (entry.getPath().getName() for entry in self._system.listStatus(self._at(name)))
         return sorted(entry for entry in entries if not entry.startswith(("_", ".")))
 
+    def matching(self, pattern: str) -> set[str]:
+        """The names that match a glob pattern."""
+        depth = pattern.count("/") + 1
+        paths = (entry.getPath().toString() for entry in self._system.globStatus(self._at(pattern)))
+        return {"/".join(path.split("/")[-depth:]) for path in paths}
+
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
         stream = self._system.open(self._at(name))
@@ -47,15 +53,21 @@ class Folder:
         finally:
             stream.close()
 
-    def write_text(self, name: str, text: str) -> None:
-        """Create a small text file, which readers see either whole or not at all."""
+    def claim(self, folder: str, name: str, text: str) -> None:
+        """Create a subfolder with one small text file, which readers see whole or not at all.
+
+        Of rival writers one wins, and the others get ``FileExistsError``. A rename may overwrite
+        a file, but it puts a folder inside the one that got there first.
+        """
         draft = f"_draft-{unique_name()}"
-        stream = self._system.create(self._at(draft), False)
+        stream = self._system.create(self._at(f"{draft}/{name}"), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.rename(draft, name)
+        self.rename(draft, folder)
+        if self.read_text(f"{folder}/{name}") != text:
+            raise FileExistsError(self / folder)
 
     def rename(self, name: str, new_name: str) -> None:
         """Give a file or folder a name that is not taken."""

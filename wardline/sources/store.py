@@ -3,18 +3,19 @@
 Every write goes to a new folder, and a small numbered manifest lists the folders that make up
 each table::
 
-    <root>/_manifests/0000000002.json
+    <root>/_manifests/0000000002/manifest.json
     <root>/hospital/write=<id>/part-*.parquet
     <root>/weekly_logs/write=<id>/collection_week=2022-09-23/part-*.parquet
 
 A change becomes visible when its manifest is written. A job that dies earlier leaves only folders
-that nobody reads, and a reader keeps the version it opened. Nothing is overwritten or deleted. One
-job writes to a store at a time.
+that nobody reads, and a reader keeps the version it opened. Nothing is overwritten or deleted. Of
+two jobs that change the same version, the second to commit is refused and must start over.
 """
 
 import json
 from collections.abc import Callable, Iterable
 from concurrent.futures import Future, wait
+from contextlib import suppress
 from dataclasses import asdict, dataclass
 from typing import Self
 
@@ -27,6 +28,7 @@ from wardline.sources.scratch import new_folder
 from wardline.sources.tables import ParquetFolder, Tables, empty_table
 
 MANIFESTS = "_manifests"
+_MANIFEST = "manifest.json"
 
 # The letter keeps Spark from reading an id that happens to be all digits as a number.
 _WRITE = "write=w"
@@ -56,7 +58,7 @@ class Store(Tables):
         self._contents: dict[str, _Contents] = {}
         self._scans: dict[tuple[str, ...], DataFrame] = {}
         if manifests := self.folder.names_in(MANIFESTS):
-            manifest = json.loads(self.folder.read_text(f"{MANIFESTS}/{manifests[-1]}"))
+            manifest = json.loads(self.folder.read_text(f"{MANIFESTS}/{manifests[-1]}/{_MANIFEST}"))
             self.version = manifest["version"]
             self.created_in = manifest["created_in"]
             self.progress = manifest["progress"]
@@ -105,17 +107,11 @@ class Store(Tables):
 
         Readers of older versions, and a change that is still being written, may yet need them.
         """
-        unused = []
-        for name in self.folder.names_in(""):
-            contents = self._contents.get(name)
-            used = set(contents.folders) if contents else set()
-            partly_used = {folder.partition("/")[0] for folder in used} - used
-            for write in self.folder.names_in(name):
-                parts = self.folder.names_in(f"{name}/{write}") if write in partly_used else []
-                for folder in [f"{write}/{part}" for part in parts] or [write]:
-                    if folder.startswith(_WRITE) and folder not in used:
-                        unused.append(self.folder / f"{name}/{folder}")
-        return unused
+        used = {f"{name}/{part}" for name, held in self._contents.items() for part in held.folders}
+        partitions = self.folder.matching(f"*/{_WRITE}*/*=*")
+        partitioned = {name.rpartition("/")[0] for name in partitions}
+        written = partitions | (self.folder.matching(f"*/{_WRITE}*") - partitioned)
+        return sorted(self.folder / name for name in written - used)
 
     def _scan(self, name: str, contents: _Contents) -> DataFrame:
         table = Table(name, contents.columns)
@@ -131,12 +127,13 @@ class Store(Tables):
         version = self.version + 1
         manifest = {
             "version": version,
+            "commit": unique_name(),
             "created_in": self.created_in,
             "progress": progress,
             "tables": {name: asdict(held) for name, held in contents.items()},
         }
         try:
-            self.folder.write_text(f"{MANIFESTS}/{version:010d}.json", json.dumps(manifest))
+            self.folder.claim(f"{MANIFESTS}/{version:010d}", _MANIFEST, json.dumps(manifest))
         except FileExistsError as taken:
             raise StaleStoreError(f"{self.root} has changed since it was opened") from taken
         self.version, self._contents, self.progress, self._scans = version, contents, progress, {}
@@ -214,6 +211,14 @@ class Change:
             self.store._commit(self.store._contents | written, self._progress)
 
 
+def on_newest(spark: SparkSession, root: str, job: Callable[[Store], object]) -> None:
+    """Run a job on the store's newest version, and again whenever another job commits first."""
+    while True:
+        with suppress(StaleStoreError):
+            job(Store(spark, root))
+            return
+
+
 def open_tables(spark: SparkSession, path: str) -> Tables:
     """The tables at ``path``, which is either a store or a folder of Parquet tables."""
     return Store(spark, path) if Folder(spark, path).has(MANIFESTS) else ParquetFolder(spark, path)
