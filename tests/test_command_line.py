@@ -153,7 +153,7 @@ def test_files_that_cannot_load_say_why(spark, store, tmp_path):
     store = Store(spark, store.root)
     assert rows_of(store.read(LEDGER), "load_id", "cause") == [
         (1, "missing columns: County Name"),
-        (2, "1 malformed row(s), first at record 1"),
+        (2, "no readable date_updated in 1 row(s), first at record 1"),
     ]
     assert store.hospitals.isEmpty()
 
@@ -180,6 +180,7 @@ def test_feed_tables_can_be_loaded_backfilled_and_corrected(spark, store, folder
         return rows_of(Store(spark, store.root).facts, "adult_beds_available_avg")
 
     assert main(["load-waiting", store.root, data]) == 1 and beds() == []
+    assert main(["load-waiting", store.root, data, "--report"]) == 0
     assert main(["backfill", store.root, "capacity", data]) == 0 and beds() == [(1.0,)]
     assert main(["correct", store.root, data]) == 0 and beds() == [(2.0,)]
 

@@ -86,7 +86,7 @@ def test_a_file_depends_only_on_earlier_files_that_loaded(spark, folder, store):
     )
     ledger = load_waiting(store, open_tables(spark, folder(**files)))
     assert [cause for _, cause in rows_of(ledger, "load_id", "cause")] == [
-        "1 negative row(s), first at record 999000003",
+        "negative measure in 1 row(s), first at record 999000003",
         admission.UNKNOWN_ZIP,
         admission.UNKNOWN_ZIP,
         None,
@@ -94,7 +94,7 @@ def test_a_file_depends_only_on_earlier_files_that_loaded(spark, folder, store):
         admission.STORED_KEY,
         admission.REPEATED_KEY,
         None,
-        "1 malformed row(s), first at record 991000000",
+        "unreadable measure in 1 row(s), first at record 991000000",
         None,
     ]
     assert_store_equals(store, Database({}).load_waiting(files, "capacity"))
@@ -161,3 +161,12 @@ def test_a_load_id_cannot_stand_for_two_files(spark, folder, store):
     files["feed_files"][0]["file_path"] = "another.csv"
     with pytest.raises(ValueError, match="not another.csv"):
         load_waiting(store, open_tables(spark, folder(**files)))
+
+
+def test_only_a_quality_file_that_skips_a_location_has_a_log(spark, folder, store):
+    skipping = [quality_row("a", city=None), quality_row("b")]
+    files = waiting(("2022-01-01", skipping), ("2022-04-01", skipping))
+    load_waiting(store, open_tables(spark, folder(**files)))
+    (part,) = Path(store.root, "reject_logs").glob("log=*/part-*")
+    assert part.parent.name.startswith("log=quality-1-")
+    assert part.read_text() == "Skipped row 1: zipcode=10001, state=AA, city=None (missing value)\n"

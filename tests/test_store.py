@@ -68,6 +68,14 @@ def test_replacing_partitions_leaves_the_other_weeks(spark, store):
     assert len(unused) == 2 and unused == files_below(store.root) - read
 
 
+def test_importing_a_store_into_itself_merges_small_appends(spark, store):
+    for key in "abc":
+        with store.change() as change:
+            change.append(WEEKLY_LOGS, facts(spark, fact(key, 0)))
+    store.import_tables(store)
+    assert store.facts.count() == 3 and len(store.facts.inputFiles()) == 1
+
+
 def test_a_reset_empties_the_tables_but_deletes_nothing(spark, store):
     with store.change() as change:
         change.append(WEEKLY_LOGS, facts(spark, fact("a", 0), fact("a", 1)))

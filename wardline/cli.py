@@ -81,7 +81,10 @@ def load_quality(args: Arguments) -> int:
 def load_waiting(args: Arguments) -> int:
     """Load, or go on loading, the files that wait in a data folder's feed tables."""
     store = _store(args)
-    return _present_loads(routine.load_waiting(store, open_tables(store.spark, args.data)), args)
+    earlier = store.read(files.LEDGER)
+    job = routine.load_and_report if args.report else routine.load_waiting
+    job(store, open_tables(store.spark, args.data))
+    return _present_loads(store.read(files.LEDGER).join(earlier, "load_id", "left_anti"), args)
 
 
 def backfill(args: Arguments) -> None:
@@ -141,7 +144,7 @@ def unused(args: Arguments) -> None:
 def report(args: Arguments) -> None:
     """Publish the weekly report below the store, and print its tables."""
     store = _store(args)
-    published = publishing.publish_report(store, store.folder / "reports", args.week)
+    published = publishing.publish_report(store, store.folder / publishing.REPORTS, args.week)
     for name in publishing.REPORT_KEYS:
         print(name)
         _present(published.table(name), args)
@@ -201,7 +204,8 @@ def _parser() -> argparse.ArgumentParser:
     quality = command(load_quality, "store")
     quality.add_argument("paths", **paths)
     quality.add_argument("--date", **dated)
-    command(load_waiting, "store", "data")
+    waiting = command(load_waiting, "store", "data")
+    waiting.add_argument("--report", action="store_true", help="then publish the weekly report")
     command(backfill, "store", "feed", "data")
     command(correct, "store", "data")
     command(watch, "store", "feed", "folder").add_argument("--every", **every)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions import parsing
-from wardline.functions.logic import any_of, evaluated_once
+from wardline.functions.logic import evaluated_once
 from wardline.functions.parsing import present
 from wardline.functions.rules import failed_rule, has_negative_measure
 from wardline.schema import (
@@ -119,21 +119,29 @@ def check(feed: Feed, raw: DataFrame) -> DataFrame:
     """Clean raw rows and add their ``feed`` and their ``defect``.
 
     The defect is the first of: ``malformed``, the name of a failed row rule, ``negative``. It is
-    null for a row that may be stored.
+    null for a row that may be stored. For a malformed row, ``flaw`` says in words what is wrong.
     """
-    labels = [_defect(feed).alias("defect"), F.lit(feed.name).alias("feed")]
-    return clean(feed, raw).select("*", *labels).drop("unreadable")
+    flawed = clean(feed, raw).withColumn("flaw", _flaw(feed)).drop("unreadable")
+    return flawed.select("*", _defect(feed).alias("defect"), F.lit(feed.name).alias("feed"))
+
+
+@cache
+def _flaw(feed: Feed) -> Column:
+    flaws = [F.when(F.isnull(name), f"no {name}") for name in HOSPITAL.required]
+    flaws.append(F.when(F.isnull(feed.date_column), f"no readable {feed.date_column}"))
+    flaws.append(F.when(F.length("zipcode") > CODE_LENGTH, "zipcode too long"))
+    if feed is CAPACITY:
+        flaws.append(F.when(F.length("fips_code") > CODE_LENGTH, "fips_code too long"))
+        flaws.append(F.when(F.col("unreadable"), "unreadable measure"))
+    return F.coalesce(*flaws)
 
 
 @cache
 def _defect(feed: Feed) -> Column:
-    malformed = any_of(F.isnull(name) for name in (*HOSPITAL.required, feed.date_column))
-    malformed |= F.length("zipcode") > CODE_LENGTH
-    inconsistency = F.lit(None)
+    defects = [F.when(F.isnotnull("flaw"), MALFORMED)]
     if feed is CAPACITY:
-        malformed |= F.col("unreadable") | (F.length("fips_code") > CODE_LENGTH)
-        inconsistency = F.coalesce(failed_rule(), F.when(has_negative_measure(), NEGATIVE))
-    return evaluated_once(F.when(malformed, MALFORMED).otherwise(inconsistency))
+        defects += [failed_rule(), F.when(has_negative_measure(), NEGATIVE)]
+    return evaluated_once(F.coalesce(*defects))
 
 
 def is_well_formed() -> Column:

@@ -60,8 +60,7 @@ def load_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the waiting files of both feeds as they arrived, then publish the weekly report."""
     source = open_tables(spark, data_dir)
     store = working_copy(source, *STORED_TABLES)
-    routine.load_waiting(store, source)
-    return publishing.report_cells(publishing.publish_report(store, store.folder / "reports"))
+    return publishing.report_cells(routine.load_and_report(store, source))
 
 
 def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from wardline.plans.feeds import inbox
 from wardline.plans.feeds.cleaning import waiting_rows
 from wardline.plans.loads.files import load_files
 from wardline.plans.loads.quarantine import Trust, absorb
+from wardline.plans.reports.publishing import REPORTS, publish_report
 from wardline.schema import FEED_FILES, FEEDS, STORED_TABLES, Feed, Table
 from wardline.sources.csv import CsvFiles
 from wardline.sources.scratch import Scratch
@@ -18,6 +19,7 @@ from wardline.sources.store import Store
 from wardline.sources.tables import Tables
 
 REFUSED_FILES = "refused_files"
+INBOX_PATHS = Table("inbox_paths", {"file_id": "bigint", "file_path": "string"})
 
 
 def reset_store(spark: SparkSession, root: str) -> DataFrame:
@@ -58,15 +60,22 @@ def load_waiting(
     return load_files(store, source.read(FEED_FILES), raw, **options)
 
 
+def load_and_report(store: Store, source: Tables) -> Store:
+    """Load all waiting files, then publish the newest week's report below the store."""
+    load_waiting(store, source)
+    return publish_report(store, store.folder / REPORTS)
+
+
 def load_inbox(store: Store, files: CsvFiles) -> None:
     """Load raw CSV files of both feeds in one commit, trusting only rows that are fit to store.
 
     Files that lack a required column are listed in the ``refused_files`` table. Dropped rows are
-    quarantined under their file's id and their position in it.
+    quarantined under their file's id, which ``inbox_paths`` explains, and their position in it.
     """
     parsed = [inbox.as_feed_rows(inbox.read_records(files, feed), feed) for feed in FEEDS.values()]
     refused = inbox.refused_files(files)
     with Scratch(store.spark) as scratch, store.change() as change:
         change.append(Table.like(REFUSED_FILES, refused), refused)
+        change.append(INBOX_PATHS, files.files)
         raw = dict(zip(FEEDS.values(), scratch.keep_all(*parsed), strict=True))
         absorb(change, scratch, raw, Trust(rejected_rows=False))

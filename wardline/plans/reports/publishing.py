@@ -15,6 +15,9 @@ from wardline.sources.scratch import Scratch
 from wardline.sources.store import Store
 from wardline.sources.tables import Tables
 
+# The folder below a store in which its own reports are published.
+REPORTS = "reports"
+
 # The reports and their key columns. The two further chart tables only reshape two of them.
 REPORT_KEYS = {
     "weekly_records_summary": (WEEK,),

@@ -35,8 +35,9 @@ HOSPITAL_SOURCES = Table(
 def ingest_job(landing: Landing) -> StreamJob:
     """Load a feed's files as they arrive, whole and by ascending ``load_id``.
 
-    Bad rows are quarantined and no file fails. A file that is delivered again is ignored. The
-    quality job also keeps the ``current_quality`` table up to date.
+    Bad rows are quarantined and no file fails. ZIPs, hospitals and history share a commit, so no
+    row is ever seen without its parents. A file that is delivered again is ignored. The quality
+    job also keeps the ``current_quality`` table up to date.
     """
     feed = landing.feed
     return StreamJob(f"{feed.name}_ingest", landing.stream(), partial(_ingest, feed))
