@@ -9,7 +9,11 @@ import pytest
 
 from tests.support import assert_same_rows, fact, hospital, read_folder, rows_of, sample_folder
 from wardline.operators.similarity import close_pairs
-from wardline.plans.identity.queries import link_renumbered_hospitals, similar_hospital_names
+from wardline.plans.identity.queries import (
+    hospital_identity_groups,
+    link_renumbered_hospitals,
+    similar_hospital_names,
+)
 from wardline.sources.scratch import Scratch
 
 
@@ -77,6 +81,25 @@ def test_similar_names_in_the_sample(spark):
     assert_same_rows(similar_hospital_names(spark, sample_folder("sf0.1")), expected)
 
 
+def test_a_name_shared_by_very_many_keys_is_counted_not_paired(spark, folder):
+    crowd = [
+        hospital(f"m{it:06d}", hospital_name="Mercy", address=f"{it} ST") for it in range(100_000)
+    ]
+    unrelated = [random.Random(it).randbytes(8).hex() for it in range(100)]
+    chain = [
+        hospital(f"c{it:03d}", hospital_name=unrelated[it // 2], address=f"{-it // 2} st")
+        for it in range(200)
+    ]
+    data = folder(hospital=[*crowd, *chain, hospital("alone")])
+    groups = hospital_identity_groups(spark, data).groupBy("group_pk", "group_size").count()
+    assert rows_of(groups) == [("alone", 1, 1), ("c000", 100_200, 100_200)]
+    matches = similar_hospital_names(spark, data).where("matches > 1")
+    assert rows_of(matches.groupBy("match_pk", "matches").count()) == [
+        ("m000000", 99_999, 99_999),
+        ("m000001", 99_999, 1),
+    ]
+
+
 def test_planted_renumberings_are_found(spark, folder):
     tables = read_folder(sample_folder("sf0.01"), "hospital", "weekly_logs")
     draw, history = random.Random(11), defaultdict(list)
