@@ -85,6 +85,18 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     assert sorted(Counter(component for _, component in components).values()) == [3, 301, 501]
 
 
+def test_components_of_a_random_graph(spark):
+    draw = random.Random(4)
+    links = [tuple(draw.sample(range(900), 2)) for _ in range(500)]
+    expected: dict[int, frozenset[int]] = {}
+    for a, b in links:
+        joined = frozenset({a, b}).union(expected.get(a, ()), expected.get(b, ()))
+        expected |= dict.fromkeys(joined, joined)
+    found = connected_components(spark.createDataFrame(links, "a int, b int"), Scratch(spark))
+    members = found.groupBy("component").agg(F.collect_list("node")).collect()
+    assert {frozenset(nodes) for _, nodes in members} == set(expected.values())
+
+
 def test_roots_of_a_deep_tree(spark):
     forest = [(it, it - 1) for it in range(1, 200)] + [(0, None), (500, None), (501, 70)]
     found = find_roots(spark.createDataFrame(forest, "node int, parent int"), Scratch(spark))

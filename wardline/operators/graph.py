@@ -16,8 +16,9 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     """``node`` and ``component`` for every node that the columns ``a`` and ``b`` link to another.
 
     A component is named after one of its nodes. This is randomised contraction (Bögeholz, Brand
-    and Todor, 2020): each node merges into its neighbour with the least hash, which shrinks chains
-    as quickly as stars, until no link is left.
+    and Todor, 2020): nodes merge if they see the same least hash among themselves and their
+    neighbours, until no link is left. In every second pass a node overlooks its own hash, which
+    merges all the leaves of a star at once.
     """
     both_ways = links.select("a", "b").union(links.select("b", "a"))
     edges = scratch.keep(both_ways.where(F.col("a") != F.col("b")).distinct())
@@ -25,7 +26,8 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     for step in count():
         if edges.isEmpty():
             break
-        least = F.min(F.least(_priority("a", step), _priority("b", step)))["node"]
+        own, neighbour = _priority("a", step), _priority("b", step)
+        least = F.min(neighbour if step % 2 else F.least(own, neighbour))["node"]
         merged = edges.groupBy(F.col("a").alias("node")).agg(least.alias("component"))
         merges.append(scratch.keep(merged))
         contracted = _relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1])
