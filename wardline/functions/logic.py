@@ -1,7 +1,7 @@
 """Small helpers for composing expressions."""
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -26,3 +26,8 @@ def evaluated_once(value: Column) -> Column:
     are still pruned through it.
     """
     return F.explode(F.array(value))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once, also where ``body`` uses it inside a loop."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]

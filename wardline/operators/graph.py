@@ -1,7 +1,7 @@
 """Follow links of any length in a logarithmic number of passes.
 
 Every pass is written to the shared folder, so plans stay short and a lost executor costs at most
-the current pass.
+the current pass. Joins onto a hub are salted until the graph is small enough to broadcast.
 """
 
 from itertools import count
@@ -9,33 +9,39 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardline.operators.skew import lookup_join
 from wardline.sources.scratch import Scratch
 
+# The graph shrinks in every pass, and so does the number of tasks and files that it is worth.
+_EDGES_PER_TASK = 250_000
+
 
 def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     """``node`` and ``component`` for every node that the columns ``a`` and ``b`` link to another.
 
     A component is named after one of its nodes. This is randomised contraction (Bögeholz, Brand
     and Todor, 2020): nodes merge if they see the same least hash among themselves and their
-    neighbours, until no link is left. In every second pass a node overlooks its own hash, which
+    neighbours, until no link is left. In every third pass a node overlooks its own hash, which
     merges all the leaves of a star at once.
     """
-    both_ways = links.select("a", "b").union(links.select("b", "a"))
-    edges = scratch.keep(both_ways.where(F.col("a") != F.col("b")).distinct())
+    ends = [F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a, b in ("ab", "ba")]
+    edges = scratch.keep(links.where(F.col("a") != F.col("b")).select(F.inline(F.array(*ends))))
     merges = []
     for step in count():
-        if edges.isEmpty():
+        if not (size := edges.count()):
             break
+        tasks = 1 + size // _EDGES_PER_TASK
         own, neighbour = _priority("a", step), _priority("b", step)
-        least = F.min(neighbour if step % 2 else F.least(own, neighbour))["node"]
+        least = F.min(neighbour if step % 3 == 1 else F.least(own, neighbour))["node"]
         merged = edges.groupBy(F.col("a").alias("node")).agg(least.alias("component"))
-        merges.append(scratch.keep(merged))
-        contracted = _relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1])
-        edges = scratch.keep(contracted.where(F.col("a") != F.col("b")).distinct())
+        merged = scratch.keep(merged.coalesce(tasks))
+        merges.append((merged, size))
+        contracted = relabel(relabel(edges, "a", merged, size), "b", merged, size)
+        edges = scratch.keep(contracted.where(F.col("a") != F.col("b")).distinct().coalesce(tasks))
 
-    components = edges.toDF("node", "component").limit(0)
-    for merged in reversed(merges):
-        components = _relabel(merged, "component", components)
+    components, later_size = edges.toDF("node", "component").limit(0), 0
+    for merged, size in reversed(merges):
+        components, later_size = relabel(merged, "component", components, later_size), size
     return components
 
 
@@ -43,9 +49,14 @@ def _priority(end: str, step: int) -> Column:
     return F.struct(F.xxhash64(F.lit(step), end).alias("hash"), F.col(end).alias("node"))
 
 
-def _relabel(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by what they have merged into, if anything."""
-    joined = rows.join(merged.toDF(column, "_into"), column, "left")
+def relabel(
+    rows: DataFrame, column: str, components: DataFrame, nodes: int | None = None
+) -> DataFrame:
+    """Replace the nodes in ``column`` by their components, if they have any.
+
+    ``nodes`` is an upper bound on the rows of ``components``, if one is known.
+    """
+    joined = lookup_join(rows, components.toDF(column, "_into"), [column], "left", nodes)
     return joined.withColumn(column, F.coalesce("_into", column)).select(*rows.columns)
 
 
@@ -61,9 +72,10 @@ def find_roots(forest: DataFrame, scratch: Scratch) -> DataFrame:
         (~is_root).cast("int").alias("hops"),
         is_root.alias("arrived"),
     )
+    nodes = reached.count()
     while not (travelling := reached.where(~F.col("arrived"))).isEmpty():
         onward = reached.toDF("root", "next_root", "more_hops", "next_arrived")
-        jumped = travelling.join(onward, "root").select(
+        jumped = lookup_join(travelling, onward, ["root"], table_rows=nodes).select(
             "node", "next_root", F.col("hops") + F.col("more_hops"), "next_arrived"
         )
         reached = scratch.keep(reached.where("arrived").union(jumped))

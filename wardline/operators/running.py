@@ -11,6 +11,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from wardline.sources.scratch import Scratch
+
 Coarsen = Callable[[Column], Column]
 """Maps an order value to its range. It must never put a greater value in a smaller range."""
 
@@ -96,6 +98,26 @@ def with_position(rows: DataFrame, name: str, keys: Sequence[str], order: str) -
     return counted.withColumn(name, F.col(name) + 1)
 
 
+def with_running_totals(
+    rows: DataFrame, order: Sequence[str | Column], scratch: Scratch, **values: Column
+) -> DataFrame:
+    """Add, under each given name, the sum of its value over all rows up to this one by ``order``.
+
+    Spark's range sort chooses the cuts, so the order may have any type and distribution. The
+    sorted rows are written once, because another run of the sort would cut elsewhere. The carried
+    totals are one row per shuffle partition.
+    """
+    ranged = rows.withColumns(values).repartitionByRange(*order)
+    ranged = scratch.keep(ranged.withColumn("_range", F.spark_partition_id()))
+    subtotals = ranged.groupBy("_range").agg(*[F.sum(name).alias(name) for name in values])
+    earlier = [_before(F.col(name), Window.orderBy("_range"), SUM).alias(name) for name in values]
+    carried = subtotals.select("_range", F.struct(*earlier).alias("_carried"))
+    inside = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    totals = {name: F.sum(name).over(inside) + F.zeroifnull(f"_carried.{name}") for name in values}
+    joined = ranged.join(F.broadcast(carried), "_range")
+    return joined.withColumns(totals).drop("_range", "_carried")
+
+
 def value_ranks(
     rows: DataFrame, keys: Sequence[str], value: str, ranges: Sequence[Coarsen]
 ) -> DataFrame:

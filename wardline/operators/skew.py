@@ -5,26 +5,36 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The heaviest keys are salted. Any other holds under 1% of the rows and is joined as it is.
-_HOT_KEYS = 100
+# Hot keys are known by one of this many hash slots, which bounds their table however many they are.
+_SLOTS = 1 << 20
 
 # More salts than a cluster has cores would only copy a key's partners for nothing.
 _MOST_SALTS = 8192
 
+# A table of a few numbers a row is broadcast up to this count.
+BROADCAST_ROWS = 200_000
+
+TILE = ("tile_row", "tile_column")
+
 
 def salt(spread_by: Sequence[str], salts: Column | int = _MOST_SALTS) -> Column:
     """A number below ``salts``. It is a hash of the row, so a retried task draws the same one."""
     return F.pmod(F.xxhash64(*spread_by), F.lit(salts))
 
 
+def task_count(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions, or of cores if that is greater."""
+    spark = rows.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, spark.sparkContext.defaultParallelism)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal rows out over all cores before a step that multiplies them.
 
     Left to itself Spark sizes tasks by their input, and would give a small input to one task.
     """
-    spark = rows.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *rows.columns)
+    return rows.repartition(task_count(rows), *rows.columns)
 
 
 def salted_join(
@@ -34,21 +44,72 @@ def salted_join(
     spread_by: Sequence[str],
     how: str = "inner",
     rows_per_salt: int = 50_000,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """``rows.join(other, keys, how)`` for an inner or left join in which ``rows`` may be skewed.
 
-    A hot key's rows are spread over as many salts as they need, and only its partners in ``other``
-    are copied. ``rows`` is read once more to count its keys, so it should be cheap to read.
+    Every key with more than ``rows_per_salt`` rows is spread over as many salts as it needs, and
+    only its partners in ``other`` are copied. ``rows`` is read once more to count its keys, unless
+    ``sizes`` gives the keys with their ``size``.
     """
     if rows.select(*keys).dtypes != other.select(*keys).dtypes:
         raise TypeError("Hot keys are known by their hash, so both sides need the same key types")
     key = F.xxhash64(*keys)
-    counts = rows.groupBy(key.alias("key")).count().where(F.col("count") > rows_per_salt)
-    needed = F.struct("key", F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(_MOST_SALTS)))
-    hottest = counts.orderBy(F.desc("count"), "key").limit(_HOT_KEYS)
-    hot = hottest.agg(F.map_from_entries(F.collect_list(needed))).scalar()
-    salts = F.coalesce(F.try_element_at(hot, key), F.lit(1))
-    salted = rows.withColumn("_salt", salt(spread_by, salts))
-    copies = other.withColumn("_salt", F.sequence(F.lit(0), salts - 1))
-    copies = copies.withColumn("_salt", F.explode_outer("_salt"))
+    if sizes is None:
+        sizes = rows.groupBy(key.alias("key")).agg(F.count("*").alias("size"))
+    else:
+        sizes = sizes.select(key.alias("key"), "size")
+    needed = F.least(F.ceil(F.max("size") / rows_per_salt), F.lit(_MOST_SALTS))
+    hot = (
+        sizes.where(F.col("size") > rows_per_salt)
+        .groupBy(F.pmod("key", F.lit(_SLOTS)).alias("_slot"))
+        .agg(needed.alias("_salts"))
+    )
+
+    def with_salts(side: DataFrame) -> DataFrame:
+        slotted = side.withColumn("_slot", F.pmod(key, F.lit(_SLOTS)))
+        return slotted.join(F.broadcast(hot), "_slot", "left")
+
+    salts = F.coalesce("_salts", F.lit(1))
+    salted = with_salts(rows).withColumn("_salt", salt(spread_by, salts))
+    copies = with_salts(other).withColumn("_salt", F.explode_outer(F.sequence(F.lit(0), salts - 1)))
+    salted, copies = (side.drop("_slot", "_salts") for side in (salted, copies))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def lookup_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    table_rows: int | None = None,
+) -> DataFrame:
+    """Join rows that may be skewed to a narrow table: broadcast if it is short, else salted.
+
+    The table is counted, unless ``table_rows`` gives an upper bound.
+    """
+    if (table.count() if table_rows is None else table_rows) <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), list(keys), how)
+    return salted_join(rows, table, keys, rows.columns, how)
+
+
+def tiled(
+    left: DataFrame,
+    right: DataFrame,
+    sizes: tuple[Column, Column],
+    spread_by: Sequence[str],
+    side: int,
+) -> tuple[DataFrame, DataFrame]:
+    """Add the ``TILE`` columns, which cut each group's comparisons into squares of ``side`` rows.
+
+    ``sizes`` are the group's numbers of left and right rows. A left and a right row of one group
+    meet in exactly one tile, and a group that fits one tile is not copied.
+    """
+    blocks = [F.ceil(size / side) for size in sizes]
+
+    def deal(rows: DataFrame, own: int) -> DataFrame:
+        placed = rows.withColumn(TILE[own], salt(spread_by, blocks[own]))
+        facing = F.explode_outer(F.sequence(F.lit(0), blocks[1 - own] - 1))
+        return placed.withColumn(TILE[1 - own], facing)
+
+    return deal(left, 0), deal(right, 1)

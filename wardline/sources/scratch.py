@@ -5,6 +5,8 @@ columns they need, and has a known size from which Spark chooses its joins.
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +15,7 @@ from wardline.concurrency import together
 from wardline.sources.files import OwnFolder, unique_name
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -56,6 +59,23 @@ class Scratch:
         self._folder.discard()
 
 
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Scratch]:
+    """Scratch space for a job of many large steps, each of which frees its shuffle files.
+
+    Otherwise those files stay until garbage is next collected, and the job needs disk for the sum
+    of its shuffles instead of the largest.
+    """
+    before = spark.conf.get(_FREE_SHUFFLES_SETTING)
+    spark.conf.set(_FREE_SHUFFLES_SETTING, "true")
+    try:
+        with Scratch(spark) as scratch:
+            yield scratch
+    finally:
+        if before != "true":
+            spark.conf.set(_FREE_SHUFFLES_SETTING, before)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, for a lazy result that will read them after the job has returned."""
     return Scratch(rows.sparkSession).keep(rows)
