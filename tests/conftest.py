@@ -5,11 +5,12 @@ from concurrent.futures import ThreadPoolExecutor
 from itertools import count
 
 import pytest
-from pyspark.sql import Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from tests.support import write_folder
 from wardline.catalog import QUERIES
 from wardline.session import start_session
+from wardline.sources.scratch import Scratch
 from wardline.sources.store import Store
 
 
@@ -70,3 +71,16 @@ def configure(spark) -> Iterator[Callable[[str, str], None]]:
     yield change
     for name, value in before.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture
+def intermediate(monkeypatch) -> list[DataFrame]:
+    """Every frame that is written to scratch space during the test."""
+    frames, keep = [], Scratch.keep
+
+    def recording(scratch: Scratch, rows: DataFrame) -> DataFrame:
+        frames.append(rows)
+        return keep(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "keep", recording)
+    return frames

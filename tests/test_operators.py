@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, rows_of
 from wardline.operators import running
 from wardline.operators.graph import connected_components, find_roots
-from wardline.operators.keys import first_per_key, last_per_key
+from wardline.operators.keys import among, first_per_key, last_per_key, probably_among
 from wardline.operators.merge import upsert
 from wardline.operators.sampling import stratified_sample
 from wardline.operators.skew import salted_join
@@ -48,7 +48,7 @@ def test_positions_span_all_levels_of_ranges(spark):
     rows = [(key, it) for key, members in groups.items() for it in members]
     frame = spark.createDataFrame(draw.sample(rows, len(rows)), "k string, id bigint")
     assert_same_rows(
-        running.with_position(frame, "position", ["k"], "id"),
+        running.with_position_among(frame, frame, "position", ["k"], "id"),
         [(key, it, at) for key, members in groups.items() for at, it in enumerate(members, 1)],
     )
 
@@ -117,3 +117,26 @@ def test_a_sample_has_exact_sizes_and_ignores_partitioning(spark):
     assert 110 < sum(row[0] == "large" and row[1] < 15_000 for row in sample) < 190
     assert draw(frame.repartition(13).orderBy(F.desc("id")), 1) == sample
     assert draw(frame, 2) != sample
+
+
+def test_every_hot_key_is_salted_however_many_there_are(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows, other = spark.range(60_000).withColumn("k", F.col("id") % 300), spark.range(300).toDF("k")
+    joined = salted_join(rows, other, ["k"], ["id"], rows_per_salt=10)
+    tasks = Counter(key for key, _ in set(joined.select("k", F.spark_partition_id()).collect()))
+    assert len(tasks) == 300 and min(tasks.values()) > 1
+
+
+def test_running_totals_carry_across_sorted_ranges(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = spark.range(500).withColumn("name", F.col("id").cast("string"))
+    found = running.with_running_totals(rows, ["name"], Scratch(spark), total=F.col("id"))
+    totals = [total for _, total in rows_of(found, "name", "total")]
+    assert totals == list(accumulate(sorted(range(500), key=str)))
+
+
+def test_a_key_filter_passes_the_wanted_rows_and_few_others(spark):
+    rows, wanted = spark.range(200_000), spark.range(0, 200_000, 10)
+    assert 20_000 <= probably_among(rows, wanted, ["id"]).count() < 20_100
+    assert among(rows, wanted, ["id"]).count() == 20_000

@@ -31,3 +31,8 @@ def evaluated_once(value: Column) -> Column:
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, also where ``body`` uses it inside a loop."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def single_bit(place: Column) -> Column:
+    """The 64-bit integer in which only the bit at ``place``, from 0 to 63, is set."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), place.cast("int"))

@@ -6,35 +6,36 @@ the current pass. Joins onto a hub are salted until the graph is small enough to
 
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardline.operators.skew import lookup_join
+from wardline.operators.skew import lookup_join, task_count
 from wardline.sources.scratch import Scratch
 
 # The graph shrinks in every pass, and so does the number of tasks and files that it is worth.
-_EDGES_PER_TASK = 250_000
+_NODES_PER_TASK = 50_000
+
+# The further pointers that a node follows in one pass.
+_WALK = 3
 
 
 def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     """``node`` and ``component`` for every node that the columns ``a`` and ``b`` link to another.
 
-    A component is named after one of its nodes. This is randomised contraction (Bögeholz, Brand
-    and Todor, 2020): nodes merge if they see the same least hash among themselves and their
-    neighbours, until no link is left. In every third pass a node overlooks its own hash, which
-    merges all the leaves of a star at once.
+    A component is named after one of its nodes. This is randomised contraction, after Bögeholz,
+    Brand and Todor (2020): in each pass nodes merge by a fresh hash, until no link is left.
     """
     ends = [F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a, b in ("ab", "ba")]
     edges = scratch.keep(links.where(F.col("a") != F.col("b")).select(F.inline(F.array(*ends))))
-    merges = []
+    merges, tasks = [], task_count(links)
     for step in count():
-        if not (size := edges.count()):
+        favourite = F.min_by("b", F.xxhash64(F.lit(step), "b")).alias("at")
+        pointers = edges.groupBy(F.col("a").alias("node")).agg(favourite)
+        pointers = scratch.keep(pointers.coalesce(tasks))
+        if not (size := pointers.count()):
             break
-        tasks = 1 + size // _EDGES_PER_TASK
-        own, neighbour = _priority("a", step), _priority("b", step)
-        least = F.min(neighbour if step % 3 == 1 else F.least(own, neighbour))["node"]
-        merged = edges.groupBy(F.col("a").alias("node")).agg(least.alias("component"))
-        merged = scratch.keep(merged.coalesce(tasks))
+        tasks = 1 + size // _NODES_PER_TASK
+        merged = scratch.keep(_merge(pointers, size))
         merges.append((merged, size))
         contracted = relabel(relabel(edges, "a", merged, size), "b", merged, size)
         edges = scratch.keep(contracted.where(F.col("a") != F.col("b")).distinct().coalesce(tasks))
@@ -45,8 +46,16 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     return components
 
 
-def _priority(end: str, step: int) -> Column:
-    return F.struct(F.xxhash64(F.lit(step), end).alias("hash"), F.col(end).alias("node"))
+def _merge(pointers: DataFrame, size: int) -> DataFrame:
+    """Each node points to its neighbour of least hash, and nodes merge if that leads to one place.
+
+    Such a walk soon ends between two nodes that point at each other, so a walk is named after the
+    lesser of its last two stops. A star merges in one pass whatever its size.
+    """
+    walks = pointers
+    for _ in range(_WALK):
+        walks = relabel(walks.withColumn("before", F.col("at")), "at", pointers, size)
+    return walks.select("node", F.least("before", "at").alias("component"))
 
 
 def relabel(

@@ -1,7 +1,7 @@
-"""Choose one row per key.
+"""Choose rows by their keys.
 
-These are aggregations, not windows: each task reduces its rows to one per key before the shuffle,
-so a key that holds most of the table costs no more than any other.
+First and last rows are aggregations, not windows: each task reduces its rows to one per key before
+the shuffle, so a key that holds most of the table costs no more than any other.
 """
 
 from collections.abc import Callable, Sequence
@@ -9,6 +9,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardline.functions.logic import single_bit
+
+# The 64-bit words of a key filter. Only those with a bit set are broadcast.
+_FILTER_WORDS = 1 << 20
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     """The whole row, nulls included, that comes first by ``order`` within each key."""
@@ -38,3 +43,25 @@ def sharing_dates(stored: DataFrame, rows: DataFrame, date: str) -> DataFrame:
     """
     dates = rows.select(date).distinct().agg(F.collect_list(date)).scalar()
     return stored.where(F.array_contains(dates, F.col(date)))
+
+
+def probably_among(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose key is in ``wanted``, and few others, found without shuffling ``rows``.
+
+    Put before a join that keeps a small part of a wide table. This is a Bloom filter of a fixed
+    greatest size, which passes more of the others once the wanted keys are tens of millions.
+    """
+    if rows.select(*keys).dtypes != wanted.select(*keys).dtypes:
+        raise TypeError("Keys are known by their hash, so both sides need the same key types")
+    key = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(key, 12), F.lit(_FILTER_WORDS)).alias("_word")
+    mask = single_bit(key.bitwiseAND(63)).bitwiseOR(single_bit(F.shiftright(key, 6).bitwiseAND(63)))
+    words = wanted.groupBy(word).agg(F.bit_or(mask).alias("_bits"))
+    probed = rows.select("*", word).join(F.broadcast(words), "_word")
+    return probed.where(F.col("_bits").bitwiseAND(mask) == mask).drop("_word", "_bits")
+
+
+def among(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Exactly the rows whose key is in ``wanted``. Hardly any other row is shuffled."""
+    wanted = wanted.select(*keys).distinct()
+    return probably_among(rows, wanted, keys).join(wanted, list(keys), "semi")

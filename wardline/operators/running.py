@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from wardline.functions.logic import single_bit
 from wardline.sources.scratch import Scratch
 
 Coarsen = Callable[[Column], Column]
@@ -92,10 +93,24 @@ def _before(value: Column, window: WindowSpec, how: Accumulation) -> Column:
     return how.aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
 
-def with_position(rows: DataFrame, name: str, keys: Sequence[str], order: str) -> DataFrame:
-    """Number each group's rows from 1 by a distinct integer column, which may have gaps."""
-    counted = with_preceding(rows, name, F.lit(1), keys=keys, order=order, ranges=INTEGER_RANGES)
-    return counted.withColumn(name, F.col(name) + 1)
+def with_position_among(
+    some: DataFrame, rows: DataFrame, name: str, keys: Sequence[str], order: str
+) -> DataFrame:
+    """Give ``some`` of the ``rows`` their numbers, from 1, within their groups.
+
+    ``order`` is a distinct integer, which may have gaps. The other rows are neither shuffled nor
+    sorted: each task reduces its own to one bit apiece, in a word for every 64 values of the order.
+    ``some`` may lack keys that the other keys imply, and gains them.
+    """
+    word, place = F.shiftright(order, 6).alias("_word"), F.col(order).bitwiseAND(63)
+    words = rows.groupBy(*keys, word).agg(F.bit_or(single_bit(place)).alias("_bits"))
+    counted = with_preceding(
+        words, name, F.bit_count("_bits"), keys=keys, order="_word", ranges=INTEGER_RANGES
+    )
+    up_to_own = F.call_function("shiftleft", F.col("_bits"), (63 - place).cast("int"))
+    shared = [key for key in keys if key in some.columns]
+    placed = some.select("*", word).join(counted, [*shared, "_word"])
+    return placed.withColumn(name, F.col(name) + F.bit_count(up_to_own)).drop("_word", "_bits")
 
 
 def with_running_totals(

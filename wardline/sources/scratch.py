@@ -5,7 +5,7 @@ columns they need, and has a known size from which Spark chooses its joins.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import Self
 
@@ -79,3 +79,9 @@ def workspace(spark: SparkSession) -> Iterator[Scratch]:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, for a lazy result that will read them after the job has returned."""
     return Scratch(rows.sparkSession).keep(rows)
+
+
+def computed(spark: SparkSession, job: Callable[[Scratch], DataFrame]) -> DataFrame:
+    """The result of a job that needs scratch space. All but the result itself is freed."""
+    with Scratch(spark) as scratch:
+        return materialize(job(scratch))
