@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.operators.graph import connected_components, relabel
+from wardline.operators.keys import probably_among
 from wardline.operators.skew import TILE, lookup_join, salted_join, tiled
 from wardline.sources.scratch import Scratch
 
@@ -30,8 +31,8 @@ def shared_buckets(entries: DataFrame, scratch: Scratch, having: Column | None =
         (F.lit(True) if having is None else having).alias("wanted"),
     )
     shared = scratch.keep(census.where((F.col("size") > 1) & F.col("wanted")).drop("wanted"))
-    hashed = shared.hint("shuffle_hash")
-    return scratch.keep(salted_join(entries, hashed, ["bucket"], entries.columns, sizes=shared))
+    likely, hashed = probably_among(entries, shared, ["bucket"]), shared.hint("shuffle_hash")
+    return scratch.keep(salted_join(likely, hashed, ["bucket"], entries.columns, sizes=shared))
 
 
 def linked_groups(

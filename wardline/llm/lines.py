@@ -1,7 +1,7 @@
 """Remove lines that repeat, exactly or nearly, anywhere in a corpus. No Python runs in tasks.
 
 A line is normalised to its lower-case runs of letters, marks and digits. Two lines are linked if
-the SimHashes of their sets of words differ in few bits and their edit similarity is high. Cut into
+the SimHashes of their words differ in few bits and their edit similarity is high. Cut into
 blocks, such fingerprints must agree in all blocks but that few (Manku, Jain and Das Sarma, 2007),
 so equality joins on choices of blocks find every link.
 """
@@ -20,6 +20,10 @@ from wardline.llm.repeats import distinct_pieces, texts_holding, with_repeats
 from wardline.sources.scratch import workspace
 
 _WORD = r"[\p{L}\p{N}\p{M}]+"
+_SHORT_WORD_BYTES = 3
+
+# The most votes that a lane of eight bits can count without touching a sum's sign.
+_STRETCH_WORDS = 127
 
 
 def remove_repeated_lines(
@@ -60,29 +64,66 @@ def _words(line: Column) -> Column:
 def fingerprint_lines(docs: DataFrame) -> DataFrame:
     """The ``place`` of each line that has words, and its ``digest``: ``simhash`` and ``exact``.
 
-    A bit of the SimHash is set if it is set in the hashes of over half the distinct words. Bits j
-    and j + 32 are counted together, in the two halves of one sum.
+    A bit of the SimHash is set if it is set in the hashes of over half the line's features. Several
+    bits are counted in each sum, in lanes: eight to a sum within a stretch of words too short to
+    overflow them, and two to a sum where a long line's stretches are added up.
+    """
+    document = docs.select(document_key()).schema["document"].dataType.names
+    line = [*document, "line", "exact"]
+    narrow = [F.sum(_lanes(F.col("hash"), bit, 8)).alias(f"votes_{bit}") for bit in range(8)]
+    stretches = (
+        _features(docs)
+        .groupBy(*line, "stretch")
+        .agg(*narrow, F.count("*").alias("voters"), F.bool_or("long").alias("long"))
+    )
+    votes = [F.col(f"votes_{bit}") for bit in range(8)]
+    short = stretches.where(~F.col("long")).select(*line, _majority(votes, F.col("voters")))
+    wide = [F.sum(_lanes(votes[bit % 8], bit - bit % 8, 32, 0xFF)) for bit in range(32)]
+    long = stretches.where("long").groupBy(*line).agg(_majority(wide, F.sum("voters")))
+    place = F.struct(F.struct(*document).alias("document"), "line").alias("place")
+    return short.union(long).select(place, F.struct("simhash", "exact").alias("digest"))
+
+
+def _features(docs: DataFrame) -> DataFrame:
+    """A ``hash`` for each word that is not the same as the word before it.
+
+    A short word is hashed together with that word. On their own, short words are in nearly every
+    line, which would draw the fingerprints of unrelated lines together.
     """
     keyed = docs.select(document_key(), "text")
     lines = keyed.select("document.*", F.posexplode_outer(F.split(whole_text(), "\n")))
-    worded = lines.withColumn("words", evaluated_once(_words(F.col("col"))))
-    document = keyed.schema["document"].dataType.names
-    keys = [*document, "pos", "exact"]
-    hashes = (
-        worded.withColumn("exact", F.xxhash64("words"))
-        .select(*keys, F.explode_outer(F.array_distinct("words")).alias("word"))
-        .where(F.isnotnull("word"))
-        .select(*keys, F.xxhash64("word").alias("hash"))
+    worded = lines.withColumn("words", evaluated_once(_words(F.col("col")))).withColumns(
+        {
+            "exact": F.xxhash64("words"),
+            "long": F.size("words") > _STRETCH_WORDS,
+            # Without a number of their own, the lines of repeated rows would share their lanes.
+            "copy": F.monotonically_increasing_id(),
+        }
     )
-    halves = 1 << 32 | 1
-    votes = [F.sum(F.shiftrightunsigned("hash", bit).bitwiseAND(halves)) for bit in range(32)]
-    # Added to a count, the head start carries into bit 30 just if the count is a majority.
-    head_start = (2**30 - 1 - F.shiftright(F.count("*"), 1)) * halves
-    majorities = [F.shiftright(count + head_start, 30).bitwiseAND(halves) for count in votes]
-    simhash = reduce(lambda a, b: a.bitwiseOR(b), map(F.shiftleft, majorities, range(32)))
-    place = F.struct(F.struct(*document).alias("document"), F.col("pos").alias("line"))
-    fingerprints = hashes.groupBy(*keys).agg(simhash.alias("simhash"))
-    return fingerprints.select(place.alias("place"), F.struct("simhash", "exact").alias("digest"))
+    words = worded.withColumnRenamed("pos", "line").drop("col").select("*", F.posexplode("words"))
+    word, before = F.col("col"), F.get("words", F.col("pos") - 1)
+    context = F.when(F.octet_length(word) <= _SHORT_WORD_BYTES, before)
+    stretch = F.xxhash64("copy", F.call_function("div", F.col("pos"), F.lit(_STRETCH_WORDS)))
+    features = {"hash": F.xxhash64(context, word), "stretch": stretch}
+    return words.where(~word.eqNullSafe(before)).withColumns(features)
+
+
+def _lane_ones(width: int) -> int:
+    return sum(1 << start for start in range(0, 64, width))
+
+
+def _lanes(number: Column, shift: int, width: int, mask: int = 1) -> Column:
+    return F.shiftrightunsigned(number, shift).bitwiseAND(mask * _lane_ones(width))
+
+
+def _majority(votes: list[Column], voters: Column) -> Column:
+    """The ``simhash`` from sums whose lanes, as wide as the sums are many, count one bit each."""
+    width = len(votes)
+    # Added to a count, the head start carries into the lane's second bit just if it is a majority.
+    head_start = (2 ** (width - 2) - 1 - F.shiftright(voters, 1)) * _lane_ones(width)
+    bits = [_lanes(counts + head_start, width - 2, width) for counts in votes]
+    placed = map(F.shiftleft, bits, range(width))
+    return reduce(lambda a, b: a.bitwiseOR(b), placed).alias("simhash")
 
 
 def block_masks(max_distance: int, lines: int) -> list[int]:

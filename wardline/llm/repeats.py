@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from wardline.llm.buckets import with_leader
 from wardline.llm.documents import document_key, packed, whole_text
+from wardline.operators.keys import among
 from wardline.operators.skew import salted_join
 from wardline.sources.scratch import Scratch, materialize
 
@@ -30,7 +31,7 @@ def distinct_pieces(occurrences: DataFrame, scratch: Scratch, *carried: Column)
 def texts_holding(docs: DataFrame, pieces: DataFrame, members: DataFrame) -> DataFrame:
     """The ``text`` of documents, with the ``wanted`` nodes that first occur there and where."""
     wanted = (
-        pieces.join(members.select("node").distinct(), "node", "semi")
+        among(pieces, members, ["node"])
         .groupBy("first.document")
         .agg(F.collect_list(F.struct("node", F.col("first").alias("place"))).alias("wanted"))
     )
