@@ -34,7 +34,7 @@ from wardline.llm.batches import (
 from wardline.llm.buckets import linked_groups, shared_buckets
 from wardline.llm.documents import document_key, whole_text, with_fields
 from wardline.llm.repeats import distinct_pieces, texts_holding, with_repeats
-from wardline.sources.scratch import workspace
+from wardline.sources.scratch import Scratch, workspace
 
 
 @dataclass(frozen=True)
@@ -80,17 +80,7 @@ def remove_repeated_passages(docs: DataFrame, matching: Matching = Matching()) -
     A null text stays null. Rows with the same id and text are one document and get the same result.
     """
     with workspace(docs.sparkSession) as scratch:
-        found = scratch.keep(_pieces(docs, matching))
-        is_excerpt = F.size("bands") == 0
-        # Most excerpts occur once, and are dropped by a count before their places are compared.
-        excerpts = found.where(is_excerpt).select(
-            F.col("digest.a").alias("bucket"), F.col("digest.b").alias("node"), "place"
-        )
-        digest = F.struct(F.col("bucket").alias("a"), F.col("node").alias("b")).alias("digest")
-        excerpts = shared_buckets(excerpts, scratch).select("place", digest)
-        occurrences = found.where(~is_excerpt).unionByName(excerpts, allowMissingColumns=True)
-        pieces = distinct_pieces(occurrences, scratch, F.first("bands", True).alias("bands"))
-
+        occurrences, pieces = _occurrences_and_pieces(docs, matching, scratch)
         members = shared_buckets(pieces.select(F.explode("bands").alias("bucket"), "node"), scratch)
         shingled = texts_holding(docs, pieces, members).mapInArrow(
             partial(_shingle_sets, matching=matching), "node long, payload array<long>"
@@ -104,7 +94,25 @@ def remove_repeated_passages(docs: DataFrame, matching: Matching = Matching()) -
     return with_fields(spanned, cut(F.make_valid_utf8("row.text"), "spans"))
 
 
-def _pieces(docs: DataFrame, matching: Matching) -> DataFrame:
+def _occurrences_and_pieces(
+    docs: DataFrame, matching: Matching, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """All paragraphs and the excerpts that repeat, and the distinct ones with their ``bands``."""
+    with Scratch(docs.sparkSession) as briefly:
+        found = briefly.keep(_scan(docs, matching))
+        is_excerpt = F.size("bands") == 0
+        # Most excerpts occur once, and are dropped by a count before their places are compared.
+        excerpts = found.where(is_excerpt).select(
+            F.col("digest.a").alias("bucket"), F.col("digest.b").alias("node"), "place"
+        )
+        digest = F.struct(F.col("bucket").alias("a"), F.col("node").alias("b")).alias("digest")
+        excerpts = shared_buckets(excerpts, briefly).select("place", digest)
+        occurrences = found.where(~is_excerpt).unionByName(excerpts, allowMissingColumns=True)
+        pieces = distinct_pieces(occurrences, scratch, F.first("bands", True).alias("bands"))
+        return scratch.keep(occurrences.drop("bands")), pieces
+
+
+def _scan(docs: DataFrame, matching: Matching) -> DataFrame:
     """The ``place`` and ``digest`` of all paragraphs and excerpts; only the former have bands."""
     texts = docs.select(document_key(), whole_text().alias("text"))
     key_type = texts.schema["document"].dataType.simpleString()
