@@ -12,7 +12,7 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardline.functions.logic import all_of, evaluated_once
+from wardline.functions.logic import all_of, evaluated_once, single_bit
 from wardline.llm.documents import ascii_lower, packed, unpacked
 from wardline.operators.skew import salted_join
 from wardline.sources.scratch import Scratch
@@ -104,9 +104,8 @@ class Blocklist:
 def _bits() -> dict[str, Column]:
     """The bit of each word that stands for ``canonical``, each drawn by six bits of a hash."""
     draws = F.xxhash64(F.lit("bits"), "canonical")
-    one = F.lit(1).cast("long")
     return {
-        word: F.call_function("shiftleft", one, F.shiftright(draws, 6 * number).bitwiseAND(63))
+        word: single_bit(F.shiftright(draws, 6 * number).bitwiseAND(63))
         for number, word in enumerate(_WORDS)
     }
 
