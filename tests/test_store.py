@@ -13,7 +13,7 @@ from wardline.concurrency import together
 from wardline.plans.audits.queries import audit_store
 from wardline.plans.loads.queries import create_store
 from wardline.plans.loads.routine import reset_store
-from wardline.schema import LOCATIONS, STORED_TABLES, WEEK, WEEKLY_LOGS
+from wardline.schema import HOSPITAL, LOCATIONS, STORED_TABLES, WEEK, WEEKLY_LOGS
 from wardline.sources.scratch import Scratch, shared_folder
 from wardline.sources.store import StaleStoreError, Store, on_newest, open_tables
 from wardline.sources.tables import small_table
@@ -131,3 +131,27 @@ def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_revisions_replace_rows_by_key_and_are_merged_when_many(spark, store):
+    expected = {}
+    for turn in range(12):
+        rows = [hospital(key, address=str(turn)) for key in ("always", f"only {turn % 10}")]
+        expected |= {row["hospital_pk"]: row["address"] for row in rows}
+        with store.change() as change:
+            change.revise(HOSPITAL, small_table(spark, HOSPITAL, rows))
+    hospitals = Store(spark, store.root).hospitals
+    assert rows_of(hospitals, "hospital_pk", "address") == sorted(expected.items())
+    assert len(store.unused_folders()) == 8
+
+
+def test_a_job_that_always_loses_gives_up(spark, store, monkeypatch):
+    pauses = []
+    monkeypatch.setattr("wardline.sources.store.time", SimpleNamespace(sleep=pauses.append))
+
+    def lose(_: Store) -> None:
+        raise StaleStoreError
+
+    with pytest.raises(StaleStoreError):
+        on_newest(spark, store.root, lose)
+    assert len(pauses) == 10

@@ -10,19 +10,28 @@ each table::
 A change becomes visible when its manifest is written. A job that dies earlier leaves only folders
 that nobody reads, and a reader keeps the version it opened. Nothing is overwritten or deleted. Of
 two jobs that change the same version, the second to commit is refused and must start over.
+
+A keyed table may also list *revisions*: small folders whose rows replace those of the same key, so
+that changing a few rows does not rewrite the rest.
 """
 
 import json
+import random
+import time
 from collections.abc import Callable, Iterable
 from concurrent.futures import Future, wait
 from contextlib import suppress
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field, replace
+from datetime import date
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardline.concurrency import in_background
-from wardline.schema import STORED_TABLES, Table
+from wardline.operators.keys import last_per_key
+from wardline.operators.reshape import stack
+from wardline.schema import STORED_TABLES, WEEKLY_LOGS, Table
 from wardline.sources.files import Folder, unique_name
 from wardline.sources.scratch import new_folder
 from wardline.sources.tables import ParquetFolder, Tables, empty_table
@@ -33,6 +42,12 @@ _MANIFEST = "manifest.json"
 # The letter keeps Spark from reading an id that happens to be all digits as a number.
 _WRITE = "write=w"
 
+# At this many, a table's revisions are merged into one.
+_MOST_REVISIONS = 8
+
+# A job that loses a commit waits for up to this many seconds before each further try.
+_PAUSES = (0.5, 1, 2, 4, 8, 15, 30, 60, 60, 60)
+
 
 class StaleStoreError(RuntimeError):
     """Another job changed the store after this one had opened it."""
@@ -44,6 +59,9 @@ class _Contents:
 
     columns: dict[str, str]
     folders: list[str]
+    key: list[str] = field(default_factory=list)
+    revisions: list[str] = field(default_factory=list)
+    read_by: dict[str, int] = field(default_factory=dict)
 
 
 class Store(Tables):
@@ -92,6 +110,11 @@ class Store(Tables):
             return empty_table(self.spark, table)
         return self.table(table.name)
 
+    def weeks(self) -> list[date]:
+        held = self._contents.get(WEEKLY_LOGS.name)
+        names = {folder.rpartition("=")[2] for folder in held.folders} if held else ()
+        return sorted(map(date.fromisoformat, names))
+
     def change(self) -> "Change":
         """Begin a change, to be used in a ``with`` block."""
         return Change(self)
@@ -107,19 +130,31 @@ class Store(Tables):
 
         Readers of older versions, and a change that is still being written, may yet need them.
         """
-        used = {f"{name}/{part}" for name, held in self._contents.items() for part in held.folders}
+        used = {
+            f"{name}/{part}"
+            for name, held in self._contents.items()
+            for part in held.folders + held.revisions
+        }
         partitions = self.folder.matching(f"*/{_WRITE}*/*=*")
         partitioned = {name.rpartition("/")[0] for name in partitions}
         written = partitions | (self.folder.matching(f"*/{_WRITE}*") - partitioned)
         return sorted(self.folder / name for name in written - used)
 
     def _scan(self, name: str, contents: _Contents) -> DataFrame:
-        table = Table(name, contents.columns)
-        if not contents.folders:
+        table = Table(name, contents.columns, tuple(contents.key))
+        rows = self._read_folders(table, contents.folders)
+        if not contents.revisions:
+            return rows
+        revisions = [self._read_folders(table, [folder]) for folder in contents.revisions]
+        unrevised = rows.join(stack(revisions), contents.key, "anti")
+        return _latest(table, revisions).unionByName(unrevised)
+
+    def _read_folders(self, table: Table, folders: list[str]) -> DataFrame:
+        if not folders:
             return empty_table(self.spark, table)
-        paths = tuple(self.folder / f"{name}/{folder}" for folder in contents.folders)
+        paths = tuple(self.folder / f"{table.name}/{folder}" for folder in folders)
         if paths not in self._scans:
-            reader = self.spark.read.schema(table.ddl).option("basePath", self.folder / name)
+            reader = self.spark.read.schema(table.ddl).option("basePath", self.folder / table.name)
             self._scans[paths] = reader.parquet(*paths).select(*table.columns)
         return self._scans[paths]
 
@@ -139,6 +174,14 @@ class Store(Tables):
         self.version, self._contents, self.progress, self._scans = version, contents, progress, {}
 
 
+def _latest(table: Table, revisions: list[DataFrame]) -> DataFrame:
+    """Each key's row from the last of the revisions that has one."""
+    if len(revisions) == 1:
+        return revisions[0]
+    numbered = stack(rows.withColumn("_turn", F.lit(turn)) for turn, rows in enumerate(revisions))
+    return last_per_key(numbered, table.key, ["_turn"]).drop("_turn")
+
+
 class Change:
     """Writes to several tables, committed together when the ``with`` block ends without error.
 
@@ -153,21 +196,35 @@ class Change:
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table."""
-        self._write(table, rows, lambda old, new: old + new)
+        self._write(table, rows, lambda old, new: replace(old, folders=old.folders + new))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._write(table, rows, lambda old, new: new)
+        self._write(table, rows, lambda old, new: _Contents(old.columns, new))
 
     def replace_partitions(self, table: Table, rows: DataFrame) -> None:
         """Replace the partitions that occur in ``rows`` and leave the others unread."""
 
-        def combine(old: list[str], new: list[str]) -> list[str]:
+        def combine(old: _Contents, new: list[str]) -> _Contents:
             written = {folder.partition("/")[2] for folder in new}
-            return [folder for folder in old if folder.partition("/")[2] not in written] + new
+            others = [folder for folder in old.folders if folder.partition("/")[2] not in written]
+            return _Contents(old.columns, others + new)
 
         self._write(table, rows, combine)
 
+    def revise(self, table: Table, rows: DataFrame) -> None:
+        """Insert or replace rows by the table's key, one per key, and write no other row."""
+        held = self.store._contents.get(table.name)
+        merged = held.revisions if held and len(held.revisions) >= _MOST_REVISIONS else []
+        earlier = [self.store._read_folders(table, [folder]) for folder in merged]
+
+        def combine(old: _Contents, new: list[str]) -> _Contents:
+            if not old.folders:
+                return replace(old, folders=new)
+            return replace(old, key=list(table.key), revisions=old.revisions[len(merged) :] + new)
+
+        self._write(table, _latest(table, [*earlier, rows.select(*table.columns)]), combine)
+
     def record_progress(self, job: str, position: int) -> None:
         """Note how far a job has got, in the same commit as the rows that it wrote."""
         self._progress[job] = position
@@ -176,16 +233,27 @@ class Change:
         """Wait for this change's write to ``table`` and read the table as it will then be."""
         return self.store._scan(table.name, self._writes[table.name].result())
 
+    def catch_up(self, table: Table, reader: str) -> tuple[DataFrame, bool]:
+        """Wait for this change's append to ``table``, and give the rows new to the named reader.
+
+        The flag says that they are all its rows, because the reader is new or it was rewritten.
+        """
+        contents = self._writes[table.name].result()
+        seen = contents.read_by.get(reader, 0)
+        self._writes[table.name] = noted = Future()
+        read_by = contents.read_by | {reader: len(contents.folders)}
+        noted.set_result(replace(contents, read_by=read_by))
+        return self.store._read_folders(table, contents.folders[seen:]), seen == 0
+
     def _write(
-        self, table: Table, rows: DataFrame, combine: Callable[[list[str], list[str]], list[str]]
+        self, table: Table, rows: DataFrame, combine: Callable[[_Contents, list[str]], _Contents]
     ) -> None:
         earlier = self._writes.get(table.name)
 
         def write() -> _Contents:
             new = self._write_folders(table, rows.select(*table.columns))
             old = earlier.result() if earlier else self.store._contents.get(table.name)
-            folders = combine(old.folders if old else [], new)
-            return _Contents(dict(table.columns), folders)
+            return replace(combine(old or _Contents({}, []), new), columns=dict(table.columns))
 
         self._writes[table.name] = in_background(self.store.spark, write)
 
@@ -212,11 +280,13 @@ class Change:
 
 
 def on_newest(spark: SparkSession, root: str, job: Callable[[Store], object]) -> None:
-    """Run a job on the store's newest version, and again whenever another job commits first."""
-    while True:
+    """Run a job on the store's newest version, and a few times more if others commit first."""
+    for pause in _PAUSES:
         with suppress(StaleStoreError):
             job(Store(spark, root))
             return
+        time.sleep(random.uniform(0, pause))
+    job(Store(spark, root))
 
 
 def open_tables(spark: SparkSession, path: str) -> Tables:

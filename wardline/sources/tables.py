@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
+from datetime import date
 from typing import Any
 
 import pyarrow as pa
@@ -55,6 +56,10 @@ class Tables(ABC):
         """One quality rating per hospital and date."""
         return self.read(schema.HOSPITAL_QUALITY)
 
+    def weeks(self) -> list[date]:
+        """The weeks that have facts, oldest first. They are as few as the calendar has."""
+        return sorted(week for (week,) in self.facts.select(schema.WEEK).distinct().collect())
+
     def sql(self, text: str, parameters: dict[str, Any] | list[Any] | None = None) -> DataFrame:
         """Run SQL over the four tables, which become temporary views under their own names.
 
