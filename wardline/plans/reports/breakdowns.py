@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions.beds import ADULT, ICU
 from wardline.operators import running
+from wardline.operators.skew import salted_join
 from wardline.schema import COVID_INPATIENTS, WEEK
 from wardline.sources.scratch import materialize
 
@@ -97,7 +98,7 @@ def peer_ranks(facts: DataFrame, latest: DataFrame) -> DataFrame:
     ranked in ranges of half a percent and joined back.
     """
     value = "adult_occupancy"
-    peers = (
+    peers = materialize(
         facts.select("hospital_pk", WEEK, ADULT.occupancy().alias(value))
         .where(F.isnotnull(value))
         .join(latest, "hospital_pk")
@@ -107,7 +108,14 @@ def peer_ranks(facts: DataFrame, latest: DataFrame) -> DataFrame:
     middle = ranks.where(running.is_lower_median() | running.is_upper_median())
     medians = materialize(middle.groupBy("peer_group").agg(F.avg(value).alias("peer_median")))
     share = (F.col("rows_below") + F.col("rows_at")) / F.col("group_rows")
-    return peers.join(ranks.join(medians, "peer_group"), ["peer_group", value]).select(
+    ranked = salted_join(
+        peers,
+        ranks.join(medians, "peer_group"),
+        ["peer_group", value],
+        ["hospital_pk"],
+        sizes=ranks.withColumnRenamed("rows_at", "size"),
+    )
+    return ranked.select(
         "hospital_pk",
         "peer_group.*",
         value,

@@ -42,13 +42,11 @@ class WeekNotLoadedError(ValueError):
     """A report was requested for a week without facts."""
 
 
-def report_week(facts: DataFrame, week: date | None = None) -> date | None:
-    """The given week, which must be loaded, or the newest; ``None`` if there are no facts yet."""
-    if week is None:
-        return facts.agg(F.max(WEEK)).first()[0]
-    if facts.where(F.col(WEEK) == week).isEmpty():
+def report_week(weeks: list[date], week: date | None = None) -> date | None:
+    """The given week, which must be among the loaded ``weeks``, or the newest if there is any."""
+    if week and week not in weeks:
         raise WeekNotLoadedError(f"No facts are loaded for the week of {week}")
-    return week
+    return week or max(weeks, default=None)
 
 
 def publish_report(tables: Tables, output: str, week: date | None = None) -> Store:
@@ -59,16 +57,17 @@ def publish_report(tables: Tables, output: str, week: date | None = None) -> Sto
     """
     facts = tables.facts
     with Scratch(tables.spark) as scratch:
-        chosen, states, latest = together(
+        weeks, states, latest = together(
             tables.spark,
-            lambda: report_week(facts, week),
+            tables.weeks,
             lambda: scratch.keep(hospital_states(tables)),
             lambda: scratch.keep(latest_quality(tables.snapshots)),
         )
+        chosen = report_week(weeks, week)
         store = Store(tables.spark, f"{output}/{chosen or 'no-week'}")
         with store.change() as change:
             written = {}
-            for name, rows in _reports(facts, states, latest, chosen):
+            for name, rows in _reports(facts, states, latest, weeks, chosen):
                 written[name] = Table.like(name, rows)
                 change.replace(written[name], rows)
             for name, (source, reshape) in _CHARTS.items():
@@ -78,14 +77,14 @@ def publish_report(tables: Tables, output: str, week: date | None = None) -> Sto
 
 
 def _reports(
-    facts: DataFrame, states: DataFrame, latest: DataFrame, chosen: date | None
+    facts: DataFrame, states: DataFrame, latest: DataFrame, weeks: list[date], chosen: date | None
 ) -> Iterator[tuple[str, DataFrame]]:
     """Name and rows of each report that is computed from the stored tables."""
     week = F.lit(chosen).cast("date")
     yield "beds_by_emergency_services", weekly.emergency_by_state(facts, states, latest, week)
     yield "beds_fraction_by_quality", weekly.occupancy_by_rating(facts, latest, week)
     yield "beds_used_over_time", weekly.beds_used_until(facts, week)
-    yield "bed_summary_5_weeks", weekly.bed_summary(facts, states, week)
+    yield "bed_summary_5_weeks", weekly.bed_summary(facts, states, weeks, chosen)
     yield "covid_by_ownership", weekly.covid_by_ownership(facts, latest, week)
     yield "avg_quality_by_state", weekly.rating_by_state(states, latest)
     yield "weekly_records_summary", weekly.records_per_week(facts)

@@ -29,8 +29,7 @@ def weekly_records_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def bed_summary_5_weeks(spark: SparkSession, data_dir: str, week: date | None = None) -> DataFrame:
     """Set each state's beds in the selected week beside the four loaded weeks before it."""
     tables = open_tables(spark, data_dir)
-    facts = tables.facts
-    return weekly.bed_summary(facts, hospital_states(tables), selected_week(facts, week))
+    return weekly.bed_summary(tables.facts, hospital_states(tables), tables.weeks(), week)
 
 
 def beds_fraction_by_quality(
@@ -39,7 +38,7 @@ def beds_fraction_by_quality(
     """Give the mean share of beds in use in the selected week, by bed type and latest rating."""
     tables = open_tables(spark, data_dir)
     facts, latest = tables.facts, latest_quality(tables.snapshots, "quality_rating")
-    return weekly.occupancy_by_rating(facts, latest, selected_week(facts, week))
+    return weekly.occupancy_by_rating(facts, latest, selected_week(tables, week))
 
 
 def occupancy_long(spark: SparkSession, data_dir: str, week: date | None = None) -> DataFrame:
@@ -78,7 +77,7 @@ def beds_by_emergency_services(
     tables = open_tables(spark, data_dir)
     facts, latest = tables.facts, latest_quality(tables.snapshots, "emergency_services")
     states = hospital_states(tables)
-    return weekly.emergency_by_state(facts, states, latest, selected_week(facts, week))
+    return weekly.emergency_by_state(facts, states, latest, selected_week(tables, week))
 
 
 def emergency_national(spark: SparkSession, data_dir: str, week: date | None = None) -> DataFrame:
@@ -100,7 +99,7 @@ def state_week_drilldown(
     chosen = together(
         spark,
         lambda: state or listings.largest_state(tables),
-        lambda: week or publishing.report_week(tables.facts),
+        lambda: week or publishing.report_week(tables.weeks()),
     )
     return listings.state_week_facts(tables, *chosen)
 

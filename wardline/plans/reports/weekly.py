@@ -2,7 +2,7 @@
 
 ``facts`` are rows of ``weekly_logs``; ``states`` and ``latest`` are the lookups of
 :mod:`wardline.plans.views`. ``week`` is the selected week as an expression, which reaches the scan
-as a partition filter. A hospital counts under its latest rating even in an older week's report.
+as a pushed filter. A hospital counts under its latest rating even in an older week's report.
 """
 
 from datetime import date
@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from wardline.functions.beds import ADULT, PEDIATRIC, WARDS, total_occupancy, total_occupied
 from wardline.functions.parsing import rating_number
 from wardline.functions.text import yes_no
-from wardline.operators.keys import sharing_dates
 from wardline.operators.reshape import melt
 from wardline.schema import COVID_INPATIENTS, WEEK
+from wardline.sources.tables import Tables
 
 # The bed summary shows the selected week and the loaded weeks before it, this many in all.
 SUMMARY_WEEKS = 5
@@ -24,9 +24,9 @@ OCCUPANCY_SERIES = {name: name for name in (*[ward.name for ward in WARDS], "tot
 BEDS_USED_SERIES = {"all_beds": "all", "covid_beds": "covid"}
 
 
-def selected_week(facts: DataFrame, week: date | None = None) -> Column:
+def selected_week(tables: Tables, week: date | None = None) -> Column:
     """The given week, or by default the newest loaded one."""
-    return F.lit(week) if week else facts.agg(F.max(WEEK)).scalar()
+    return F.lit(week or max(tables.weeks(), default=None)).cast("date")
 
 
 def last_week(week: date | None = None) -> Column:
@@ -55,10 +55,12 @@ def state_bed_sums(facts: DataFrame, states: DataFrame) -> DataFrame:
     return by_state.agg(*[F.sum(measure).alias(name) for name, measure in sums.items()])
 
 
-def bed_summary(facts: DataFrame, states: DataFrame, week: Column) -> DataFrame:
-    """Each state's beds in the selected week and the loaded weeks just before it, newest first."""
-    span = loaded_weeks(facts.where(F.col(WEEK) <= week)).limit(SUMMARY_WEEKS)
-    sums = state_bed_sums(sharing_dates(facts, span, WEEK), states)
+def bed_summary(
+    facts: DataFrame, states: DataFrame, weeks: list[date], selected: date | None = None
+) -> DataFrame:
+    """Each state's beds in the last of the loaded ``weeks`` up to the selected, newest first."""
+    span = [week for week in weeks if week <= (selected or date.max)][-SUMMARY_WEEKS:]
+    sums = state_bed_sums(facts.where(F.col(WEEK).isin(span)), states)
     return sums.withColumnRenamed(WEEK, "week").orderBy("state", F.desc("week"))
 
 
