@@ -1,8 +1,11 @@
 """The few file operations that DataFrame readers and writers lack, on any Hadoop file system."""
 
+import re
 import uuid
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def unique_name() -> str:
@@ -10,19 +13,47 @@ def unique_name() -> str:
     return uuid.uuid4().hex
 
 
+def visible_files(scan: DataFrame) -> list[str]:
+    """The URIs of the files behind a scan, empty ones included, without an empty authority."""
+    return [uri.replace(":///", ":/", 1) for uri in scan.inputFiles()]
+
+
+def hidden_files(spark: SparkSession, paths: Iterable[str], suffix: str) -> Iterator[str]:
+    """The URIs of the files with that suffix that Spark passes over for their first underscore."""
+
+    def matches(pattern: str) -> Sequence:
+        path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+        return path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []
+
+    patterns = []
+    for path in paths:
+        if path.endswith(suffix) and path.rpartition("/")[2].startswith("_"):
+            patterns.append(path)
+        while not path.endswith(suffix) and matches(f"{path}/*"):
+            patterns.append(f"{path}/_*{suffix}")
+            path += "/[^_.]*"
+    for entry in chain.from_iterable(map(matches, patterns)):
+        yield entry.getPath().toUri().toString().replace(":///", ":/", 1)
+
+
+def literally(path: str) -> str:
+    """The glob pattern that matches just this path. Spark reads all paths as patterns."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 class Folder:
     """A folder on the cluster's shared storage. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._jvm = spark._jvm
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._at("").getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
     def _at(self, name: str):
-        return self._jvm.org.apache.hadoop.fs.Path(self / name)
+        return self._hadoop_path(self / name)
 
     def make(self) -> None:
         """Create the folder if it does not exist."""
