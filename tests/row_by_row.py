@@ -4,6 +4,7 @@ import csv
 import io
 import math
 import re
+from collections import defaultdict
 from datetime import date
 
 from wardline.functions.parsing import MISSING_TOKENS
@@ -129,6 +130,7 @@ class Database:
             for feed in FEEDS.values()
         }
         self.ledger: list[tuple] = []
+        self.failures: list[tuple] = []
 
     def tables(self) -> dict[str, list[dict]]:
         keyed = {"locations": self.locations, "hospital": self.hospitals}
@@ -143,12 +145,46 @@ class Database:
                 raws.sort(key=lambda it: it["record_id"])
                 typed = file["date_arg"]
                 day = date_of_path(file["file_path"]) if typed is None else to_date(typed)
-                rows = [capacity(it) if feed is CAPACITY else quality(it, day) for it in raws]
-                counters = self._load(feed, rows)
-                status = "loaded" if counters else "failed"
-                self.ledger.append((file["load_id"], status, len(rows), *(counters or [None] * 6)))
+                self._record(file["load_id"], feed, raws, day)
         return self
 
+    def load_inbox(self, files: list[dict]) -> "Database":
+        for file in sorted(files, key=lambda it: it["file_id"]):
+            feed, day = FEEDS[file["feed"]], date_of_path(file["file_path"])
+            if set(feed.headers.values()) <= set(next(iter(csv_records(file["body"])), [])):
+                self._record(file["file_id"], feed, read_csv(file["body"], feed), day)
+            else:
+                self.ledger.append((file["file_id"], "refused", *[None] * 7))
+        return self
+
+    def _record(self, load_id: int, feed: Feed, raws: list[dict], day: date | None) -> None:
+        rows = [capacity(it) if feed is CAPACITY else quality(it, day) for it in raws]
+        for cause, numbers in self._causes(feed, rows).items():
+            first = rows[numbers[0]]
+            named = (*_key(feed, first), first["zipcode"])
+            self.failures.append((load_id, cause, len(numbers), numbers[0] + 1, *named))
+        counters = self._load(feed, rows)
+        status = "loaded" if counters else "failed"
+        self.ledger.append((load_id, status, len(rows), *(counters or [None] * 6)))
+
+    def _causes(self, feed: Feed, rows: list[dict]) -> dict[str, list[int]]:
+        sound = [row for row in rows if row["defect"] != "malformed"]
+        zips = self.locations.keys() | {it["zipcode"] for it in sound if it["state"] and it["city"]}
+        causes, hospitals, keys = defaultdict(list), set(), set()
+        for number, row in enumerate(rows):
+            holds = {name: row["defect"] == name for name in ("malformed", "negative")}
+            if row["defect"] != "malformed":
+                is_first = row["hospital_pk"] not in hospitals
+                holds["no_location"] = is_first and row["zipcode"] not in zips
+                hospitals.add(row["hospital_pk"])
+            if row["defect"] in (None, "negative"):
+                holds["already_stored"] = _key(feed, row) in self.history[feed]
+                holds["repeat"] = _key(feed, row) in keys
+                keys.add(_key(feed, row))
+            for cause in filter(holds.get, holds):
+                causes[cause].append(number)
+        return causes
+
     def _load(self, feed: Feed, rows: list[dict]) -> tuple[int, ...] | None:
         added, skipped, firsts = {}, set(), {}
         for row in rows:

@@ -32,6 +32,7 @@ SUMMARY = ("load_id", "status", "rows_read", *DIMENSION_COUNTERS, "rows_added",
 
 def assert_store_equals(store: Store, expected: Database) -> None:
     assert_same_rows(store.read(LEDGER).select(*SUMMARY), expected.ledger)
+    assert_same_rows(store.read(admission.FAILURES), expected.failures)
     for table in STORED_TABLES:
         rows = [[row.get(name) for name in table.columns] for row in expected.tables()[table.name]]
         assert_same_rows(store.read(table), rows)
@@ -55,6 +56,19 @@ def test_report_after_loading_both_feeds(spark, folder):
     assert_same_rows(queries.load_and_report(spark, sample_folder("sf0.01")), expected)
 
 
+def test_the_failures_of_the_sample_are_explained(spark):
+    tables = read_folder(sample_folder("sf0.01"))
+    expected = Database(tables).load_waiting(tables, "capacity", "quality").failures
+    assert_same_rows(queries.explain_failed_loads(spark, sample_folder("sf0.01")), expected)
+
+
+def test_the_rehearsal_stops_even_with_a_single_file(spark, folder, monkeypatch):
+    stops = []
+    monkeypatch.setattr(LoadStopped, "__init__", lambda _, message: stops.append(message))
+    holdings = queries.resume_interrupted_load(spark, folder(**waiting([capacity_row("a")])))
+    assert len(stops) == 1 and rows_of(holdings, "hospital_pk", "weeks_stored") == [("a", 1)]
+
+
 def test_rehearsed_interruption_ends_like_an_unbroken_run(spark):
     tables = read_folder(sample_folder("sf0.001"))
     loaded = Database(tables).load_waiting(tables, "capacity", "quality")
@@ -85,16 +99,21 @@ def test_a_file_depends_only_on_earlier_files_that_loaded(spark, folder, store):
         [],
     )
     ledger = load_waiting(store, open_tables(spark, folder(**files)))
+
+    def cause(trouble: str, row: int, key: str, zipcode: str = "10001") -> str:
+        named = f"hospital {key}, date 2022-09-02, ZIP {zipcode}"
+        return f"{trouble} in 1 row(s), first in row {row} ({named})"
+
     assert [cause for _, cause in rows_of(ledger, "load_id", "cause")] == [
-        "negative measure in 1 row(s), first at record 999000003",
-        admission.UNKNOWN_ZIP,
-        admission.UNKNOWN_ZIP,
+        cause("a negative measure", 2, "b"),
+        cause("a ZIP without a location", 1, "c", "20002"),
+        cause("a ZIP without a location", 1, "e", "30003"),
         None,
         None,
-        admission.STORED_KEY,
-        admission.REPEATED_KEY,
+        cause("a hospital and date that are already stored", 1, "a"),
+        cause("a hospital and date that came earlier in the file", 2, "f"),
         None,
-        "unreadable measure in 1 row(s), first at record 991000000",
+        cause("unreadable measure", 1, "g"),
         None,
     ]
     assert_store_equals(store, Database({}).load_waiting(files, "capacity"))
@@ -128,12 +147,12 @@ def tangled_files(seed: int, count: int) -> dict[str, list[dict]]:
     }
 
 
-@pytest.mark.parametrize(("seed", "count"), [(1, admission.MAX_FILES + 20), (2, 40)])
+@pytest.mark.parametrize(("seed", "count"), [(1, 82), (2, 40)])
 def test_tangled_files_load_as_they_would_one_by_one(spark, folder, store, seed, count):
     tables = tangled_files(seed, count)
     source = open_tables(spark, folder(**tables))
     store.import_tables(source)
-    load_waiting(store, source)
+    load_waiting(store, source, files_per_commit=62)
     assert_store_equals(store, Database(tables).load_waiting(tables, "capacity", "quality"))
 
 

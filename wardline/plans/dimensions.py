@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wardline.functions.rules import has_complete_place
-from wardline.operators.keys import first_per_key, last_per_key
+from wardline.operators.keys import among, first_per_key, last_per_key, probably_among
 from wardline.operators.reshape import conform, stack
 from wardline.schema import (
     CODE_LENGTH,
@@ -91,9 +91,10 @@ def claimed_hospitals(winners: DataFrame) -> DataFrame:
     return winners.select("hospital_pk", "identity.*", "site.*").select(*HOSPITAL.columns)
 
 
-def merge_hospitals(hospitals: DataFrame, rows: DataFrame) -> DataFrame:
-    """The hospital table after checked rows of both feeds, each overwriting its own columns."""
-    return claimed_hospitals(winning_claims(claims(hospitals).union(claims(rows))))
+def changed_hospitals(hospitals: DataFrame, rows: DataFrame) -> DataFrame:
+    """The hospitals that checked rows add or change, each feed overwriting its own columns."""
+    touched = among(hospitals, rows, HOSPITAL.key)
+    return claimed_hospitals(winning_claims(claims(touched).union(claims(rows)))).subtract(touched)
 
 
 def _by_arrival() -> WindowSpec:
@@ -101,8 +102,8 @@ def _by_arrival() -> WindowSpec:
     return Window.partitionBy("hospital_pk").orderBy(F.asc_nulls_first("load_id"))
 
 
-def count_hospital_changes(hospitals: DataFrame, firsts: DataFrame) -> DataFrame:
-    """Per file, the hospitals that it adds and that it changes, had the files been loaded in turn.
+def hospital_changes(hospitals: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Each hospital as each file that ``added`` or changed it leaves it, if files load in turn.
 
     ``firsts`` is :func:`first_in_each_file` with the ``feed`` column.
     """
@@ -114,19 +115,14 @@ def count_hospital_changes(hospitals: DataFrame, firsts: DataFrame) -> DataFrame
     )
     identity_before = F.lag(identity).over(_by_arrival())
     site_before = F.coalesce(F.last(site, ignorenulls=True).over(earlier), unknown_site)
-    compared = stack([hospitals, firsts]).select(
-        "load_id",
+    compared = stack([probably_among(hospitals, firsts, HOSPITAL.key), firsts]).select(
+        *("load_id", "hospital_pk", *HOSPITAL_IDENTITY),
+        F.coalesce(site, site_before).alias("site"),
         identity_before.isNull().alias("added"),
         ((identity != identity_before) | (site != site_before)).alias("differs"),
     )
-    return (
-        compared.where(F.isnotnull("load_id"))
-        .groupBy("load_id")
-        .agg(
-            F.count_if("added").alias("hospitals_added"),
-            F.count_if(~F.col("added") & F.col("differs")).alias("hospitals_updated"),
-        )
-    )
+    changes = compared.where(F.isnotnull("load_id") & (F.col("added") | F.col("differs")))
+    return changes.select("load_id", "hospital_pk", *HOSPITAL_IDENTITY, "site.*", "added")
 
 
 def hospital_versions(hospitals: DataFrame, rows: DataFrame) -> DataFrame:

@@ -17,7 +17,6 @@ from wardline.schema import (
     CAPACITY,
     CODE_LENGTH,
     FEED_FILES,
-    FEED_ORDER,
     HOSPITAL,
     MEASURE_HEADERS,
     MEASURES,
@@ -48,7 +47,7 @@ def waiting_rows(tables: Tables, feed: Feed) -> DataFrame:
 
 
 def _carried(raw: DataFrame, feed: Feed) -> list[str]:
-    return [name for name in raw.columns if name not in (*FEED_ORDER, *feed.headers)]
+    return [name for name in raw.columns if name not in feed.raw.columns]
 
 
 def parse_capacity(raw: DataFrame, latitude_first: bool = False) -> DataFrame:

@@ -13,18 +13,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions.rules import has_complete_place
-from wardline.operators.keys import sharing_dates
-from wardline.operators.reshape import stack
+from wardline.operators.keys import probably_among, sharing_dates
+from wardline.operators.reshape import conform, stack
 from wardline.operators.skew import salt
-from wardline.plans.dimensions import merge_hospitals
+from wardline.plans.dimensions import changed_hospitals
 from wardline.plans.feeds.cleaning import check, is_valid, is_well_formed
+from wardline.plans.loads.admission import ALREADY_STORED, NO_LOCATION, REPEAT
 from wardline.schema import FEED_ORDER, HOSPITAL, LOCATIONS, Feed, Table
 from wardline.sources.scratch import Scratch
 from wardline.sources.store import Change, Store
 
-NO_LOCATION = "no_location"
-ALREADY_STORED = "already_stored"
-REPEAT = "repeat"
 INSERTED = "inserted"
 
 
@@ -73,17 +71,17 @@ def absorb(
 
     located = {feed: _locate(rows, unstored, trust) for feed, rows in checked.items()}
     describing = stack(located.values()).where(trusted & F.col("located"))
-    change.replace(HOSPITAL, merge_hospitals(store.hospitals, describing))
+    change.revise(HOSPITAL, changed_hospitals(store.hospitals, describing))
 
     contests = scratch.keep_all(*[_contested_keys(store, *pair) for pair in located.items()])
     for (feed, rows), contested in zip(located.items(), contests, strict=True):
-        decided = _decide(feed, rows, contested)
+        decided = scratch.keep(_decide(feed, rows, contested))
         inserted = decided.where(F.col("outcome") == INSERTED)
         change.append(feed.target, inserted)
         change.append(origins_table(feed), inserted)
         refused = decided.where(F.col("outcome") != INSERTED).select(*FEED_ORDER, "outcome")
-        as_sent = raw[feed].join(scratch.keep(refused), list(FEED_ORDER))
-        change.append(quarantine_table(feed), as_sent)
+        as_sent = probably_among(conform(raw[feed], feed.raw.columns), refused, FEED_ORDER)
+        change.append(quarantine_table(feed), as_sent.join(refused, list(FEED_ORDER)))
 
 
 def _locate(rows: DataFrame, unstored: DataFrame, trust: Trust) -> DataFrame:
@@ -115,7 +113,7 @@ def _contested_keys(store: Store, feed: Feed, rows: DataFrame) -> DataFrame:
 
 
 def _decide(feed: Feed, rows: DataFrame, contested: DataFrame) -> DataFrame:
-    """Add each row's ``outcome``. The salt spreads the copies of a much repeated key."""
+    """Each row's history columns and ``outcome``. The salt spreads a much repeated key."""
     outcome = (
         F.when(is_well_formed() & ~F.col("located"), NO_LOCATION)
         .when(~is_valid(), F.col("defect"))
@@ -124,7 +122,8 @@ def _decide(feed: Feed, rows: DataFrame, contested: DataFrame) -> DataFrame:
         .otherwise(INSERTED)
     )
     salted = rows.withColumn("salt", salt(FEED_ORDER))
-    return salted.join(contested, [*feed.target.key, "salt"], "left").withColumn("outcome", outcome)
+    joined = salted.join(contested, [*feed.target.key, "salt"], "left")
+    return joined.select(*FEED_ORDER, *feed.target.columns, outcome.alias("outcome"))
 
 
 def backfill(store: Store, raw: Mapping[Feed, DataFrame]) -> None:

@@ -4,6 +4,8 @@ Each works on a new copy of the stored tables and returns what it reads back fro
 data folder is never changed. The command line runs the same jobs on a lasting store.
 """
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from wardline.plans import dimensions
 from wardline.plans.feeds import cleaning
 from wardline.plans.feeds.queries import open_inbox
 from wardline.plans.loads import corrections, merges, quarantine, routine
+from wardline.plans.loads.admission import FAILURES
 from wardline.plans.loads.files import DIMENSION_COUNTERS, LoadStopped
 from wardline.plans.reports import publishing, weekly
 from wardline.plans.views import latest_quality
@@ -63,22 +66,26 @@ def load_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return publishing.report_cells(routine.load_and_report(store, source))
 
 
+def explain_failed_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the waiting files, and give every cause of each failure with its first offending row."""
+    source = open_tables(spark, data_dir)
+    store = working_copy(source, *STORED_TABLES)
+    routine.load_waiting(store, source)
+    return store.read(FAILURES)
+
+
 def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse recovery: stop the loads between hospitals and facts, then restart from disk.
 
-    The first two files are committed. The run is then stopped in the next batch that loads.
+    The run is stopped in the first batch in which a file loads.
     """
     source = open_tables(spark, data_dir)
     store = working_copy(source, *STORED_TABLES)
-    copied = store.version
-    try:
-        routine.load_waiting(
-            store, source, files_per_commit=2, should_stop=lambda: store.version > copied
-        )
-    except LoadStopped:
-        store = Store(spark, store.root)
-        routine.load_waiting(store, source)
-    return merges.hospital_holdings(store)
+    with suppress(LoadStopped):
+        routine.load_waiting(store, source, should_stop=lambda: True)
+    restarted = Store(spark, store.root)
+    routine.load_waiting(restarted, source)
+    return merges.hospital_holdings(restarted)
 
 
 def inbox_to_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

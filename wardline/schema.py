@@ -148,9 +148,9 @@ class Feed:
 
     @property
     def raw(self) -> Table:
-        """Its records split into text fields, but otherwise untouched."""
-        columns = {"record_id": "bigint", "load_id": "bigint"}
-        return Table(f"{self.name}_feed", columns | dict.fromkeys(self.headers, "string"))
+        """Its records split into text fields. Only a quarantine keeps the sender's ``remarks``."""
+        fields = dict.fromkeys([*self.headers, "remarks"], "string")
+        return Table(f"{self.name}_feed", {"record_id": "bigint", "load_id": "bigint", **fields})
 
     @property
     def date_column(self) -> str:
