@@ -151,13 +151,27 @@ def test_files_that_cannot_load_say_why(spark, store, tmp_path):
     undated = write_csv(tmp_path / "in/b.csv", QUALITY, [quality_row("a")])
     assert main(["load-quality", store.root, lacking, undated]) == 1
     store = Store(spark, store.root)
-    assert rows_of(store.read(LEDGER), "load_id", "cause") == [
-        (1, "missing columns: County Name"),
-        (2, "no readable date_updated in 1 row(s), first at record 1"),
+    first = "first in row 1 (hospital a, date None, ZIP 10001)"
+    assert rows_of(store.read(LEDGER), "load_id", "status", "cause") == [
+        (1, "refused", "missing columns: County Name"),
+        (2, "failed", f"no readable date_updated in 1 row(s), {first}"),
     ]
     assert store.hospitals.isEmpty()
 
 
+def test_inch_marks_lose_no_row_and_an_open_quote_refuses_the_file(spark, store, tmp_path):
+    header = [*CAPACITY.headers, "remarks"]
+    rows = [capacity_row(str(it), remarks='snow 12"' if it in (2, 9) else "") for it in range(10)]
+    text = "\n".join([",".join(header), *[",".join(it.get(n, "") for n in header) for it in rows]])
+    (tmp_path / "a.csv").write_text(text)
+    (tmp_path / "b.csv").write_text(text + '"cut off')
+    assert main(["load-capacity", store.root, str(tmp_path / "*.csv")]) == 1
+    assert rows_of(Store(spark, store.root).read(LEDGER), "status", "rows_added", "cause") == [
+        ("loaded", 10, None),
+        ("refused", None, "the file ends inside a quoted field"),
+    ]
+
+
 def test_watching_a_folder_loads_each_new_file_once(spark, store, tmp_path):
     command = ["watch", store.root, "capacity", str(tmp_path / "drop")]
     write_csv(tmp_path / "drop/first (1).csv", CAPACITY, [capacity_row("a", 0)])

@@ -1,17 +1,26 @@
 """Streaming results do not depend on grouping, order, repeats or restarts."""
 
 from functools import partial
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward import awkward_tables
+from tests.row_by_row import Database
 from tests.support import (
     assert_same_rows,
     capacity_row,
     forget_last_batch,
+    hospital,
+    location,
+    quality_row,
+    read_folder,
     rows_of,
     run_sql,
+    sample_folder,
+    snapshot,
     waiting,
     week,
 )
@@ -22,7 +31,7 @@ from wardline.plans.loads import quarantine
 from wardline.schema import CAPACITY, FEED_FILES, QUALITY
 from wardline.sources.store import Store, open_tables
 from wardline.statements import statement
-from wardline.streaming import ingest, matching, monitors
+from wardline.streaming import ingest, matching, monitors, queries
 from wardline.streaming.landing import Landing
 
 
@@ -109,7 +118,8 @@ def test_pairs_are_neither_lost_nor_doubled(store, data):
     drill = Drill(store, data, matching.matching_job, CAPACITY, QUALITY)
     drill.run("record_id % 4 = 1", "record_id % 2 = 0")
     forget_last_batch(store.root)
-    pairs = drill.run("record_id % 4 = 3").read(matching.RATED_REPORTS)
+    drill.deliver("record_id % 4 = 3")
+    pairs = drill.run("record_id % 4 > 1").read(matching.RATED_REPORTS)
     assert_same_rows(pairs, expected(data, "stream_capacity_with_rating"))
 
 
@@ -158,3 +168,63 @@ def test_a_stream_that_lost_its_progress_stops_instead_of_skipping_rows(spark, s
         change.record_progress(job.name, 5)
     with pytest.raises(RuntimeError, match="ahead of the saved progress"):
         job.commit_batch(spark.range(1), 0, store)
+
+
+def test_a_different_file_under_a_used_id_is_quarantined_once(store, folder):
+    first, other = (folder(**waiting([capacity_row(key)])) for key in "ab")
+    drills = [Drill(store, it, ingest.ingest_job, CAPACITY) for it in (first, other)]
+    drills[0].deliver("true")
+    store = drills[1].run("true", "true")
+    assert rows_of(store.facts, "hospital_pk") == [("a",)]
+    set_aside = store.read(quarantine.quarantine_table(CAPACITY))
+    assert rows_of(set_aside, "hospital_pk", "outcome") == [("b", ingest.LOAD_ID_TAKEN)]
+
+
+def test_the_quarantine_keeps_the_remarks(spark, store, folder):
+    source = open_tables(spark, folder(**waiting([capacity_row("a", aa=-1, remarks="sorry")])))
+    quarantine.backfill(store, {CAPACITY: source.read(CAPACITY.raw)})
+    assert rows_of(store.read(quarantine.quarantine_table(CAPACITY)), "remarks") == [("sorry",)]
+
+
+@pytest.mark.parametrize(
+    ("job", "feed"),
+    [
+        (ingest.ingest_job, CAPACITY),
+        (ingest.ingest_job, QUALITY),
+        (ingest.hospital_job, CAPACITY),
+        (monitors.alerts_job, CAPACITY),
+    ],
+)
+def test_a_delivery_for_one_hospital_writes_only_that_hospital(store, folder, job, feed):
+    def file(number: int, keys: str):
+        if feed is QUALITY:
+            return str(week(number)), [quality_row(key, address=f"{number} ST") for key in keys]
+        return [capacity_row(key, number, address=f"{number} ST", ia=1, io=1) for key in keys]
+
+    stored = {"locations": [location()], "hospital": [hospital(key) for key in "abcd"]}
+    stored["hospital_quality"] = [snapshot(key, week(0)) for key in "ad"]
+    drill = Drill(store, folder(**stored, **waiting(file(1, "abc"), file(2, "a"))), job, feed)
+    store.import_tables(drill.source)
+    drill.run("load_id = 1")
+    earlier = set(Path(store.root).glob("*/write=*/**/*.parquet"))
+    # Earlier snapshots are made unreadable, so the job fails if it reads them.
+    for part in Path(store.root).glob("hospital_quality/**/*.parquet"):
+        part.write_bytes(b"not to be read")
+
+    store = drill.run("load_id = 2")
+    written = map(pq.read_table, set(Path(store.root).glob("*/write=*/**/*.parquet")) - earlier)
+    assert {row.get("hospital_pk", "a") for rows in written for row in rows.to_pylist()} == {"a"}
+    if feed is QUALITY:
+        current = rows_of(store.read(ingest.CURRENT_QUALITY), "date_updated", "snapshots")
+        assert current == [(week(0), 1), (week(1), 1), (week(1), 1), (week(2), 3)]
+
+
+def test_a_watched_folder_loads_like_one_file_after_another(spark, tmp_path):
+    tables, root = read_folder(sample_folder("sf0.01")), str(tmp_path / "store")
+    expected = Database(tables).load_inbox(tables["inbox_files"])
+    assert {entry[1] for entry in expected.ledger} == {"loaded", "failed", "refused"}
+    ledger = queries.watch_csv_folder(spark, sample_folder("sf0.01"), output=root)
+    assert_same_rows(ledger, expected.ledger)
+    hospitals = Store(spark, root).hospitals
+    stored = [[row[name] for name in hospitals.columns] for row in expected.hospitals.values()]
+    assert_same_rows(hospitals, stored)

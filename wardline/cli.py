@@ -103,7 +103,7 @@ def correct(args: Arguments) -> None:
 
 def watch(args: Arguments) -> None:
     """Load the CSV files that are new in a folder, once or at an interval."""
-    store, feed = _store(args), FEEDS[args.feed]
+    store, feed = _store(args), FEEDS.get(args.feeds)
     watch_folder(store.spark, store.root, feed, args.folder, args.every).awaitTermination()
 
 
@@ -113,7 +113,7 @@ def deliver(args: Arguments) -> int:
     with Scratch(spark) as scratch:
         csv = CsvPaths(spark, args.paths, scratch)
         listed, raw = inbox.as_delivery(csv, feed, args.load_id, args.date)
-        received = raw.withColumn("received_at", F.localtimestamp())
+        received = raw[feed].withColumn("received_at", F.localtimestamp())
         Landing(spark, f"{args.landing}/{feed.name}", feed).deliver(received)
         return _present_loads(listed, args)
 
@@ -183,7 +183,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wardline", description=__doc__)
     parser.add_argument("--rows", type=int, default=40, help="how many rows of a table to print")
     commands = parser.add_subparsers(required=True, metavar="command")
-    choices = {"feed": FEEDS, "query": QUERIES, "job": STREAM_JOBS}
+    choices = {"feed": FEEDS, "feeds": [*FEEDS, "both"], "query": QUERIES, "job": STREAM_JOBS}
 
     def command(action: Callable[[Arguments], int | None], *names: str) -> argparse.ArgumentParser:
         title, text = action.__name__.replace("_", "-"), action.__doc__
@@ -208,7 +208,7 @@ def _parser() -> argparse.ArgumentParser:
     waiting.add_argument("--report", action="store_true", help="then publish the weekly report")
     command(backfill, "store", "feed", "data")
     command(correct, "store", "data")
-    command(watch, "store", "feed", "folder").add_argument("--every", **every)
+    command(watch, "store", "feeds", "folder").add_argument("--every", **every)
     delivery = command(deliver, "landing", "feed")
     delivery.add_argument("load_id", type=int)
     delivery.add_argument("paths", **paths)

@@ -2,23 +2,35 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardline.operators.keys import first_per_key
+from wardline.operators.keys import among
 from wardline.operators.reshape import stack
 from wardline.plans import dimensions
 from wardline.plans.feeds.cleaning import check, is_well_formed
-from wardline.plans.loads.quarantine import Trust, absorb
-from wardline.plans.views import latest_quality
-from wardline.schema import FEED_ORDER, HOSPITAL, HOSPITAL_QUALITY, QUALITY, Feed, Table
+from wardline.plans.loads.quarantine import Trust, absorb, quarantine_table
+from wardline.schema import (
+    FEED_ORDER,
+    HOSPITAL,
+    HOSPITAL_QUALITY,
+    QUALITY,
+    SNAPSHOT_DATE,
+    Feed,
+    Table,
+)
 from wardline.sources.scratch import Scratch
 from wardline.sources.store import Change
 from wardline.streaming.landing import Landing
 from wardline.streaming.runner import StreamJob
 
 # Each hospital's latest snapshot, and how many it has.
-CURRENT_QUALITY = Table("current_quality", {**HOSPITAL_QUALITY.columns, "snapshots": "bigint"})
+CURRENT_QUALITY = Table(
+    "current_quality", {**HOSPITAL_QUALITY.columns, "snapshots": "bigint"}, key=HOSPITAL.key
+)
+
+# The outcome of the rows of a file that came under the load id of a different file.
+LOAD_ID_TAKEN = "load_id_taken"
 
 _CLAIMS = ("identity", "site")
 
@@ -29,6 +41,7 @@ HOSPITAL_SOURCES = Table(
         "hospital_pk": "string",
         **{f"{claim}_rank": "struct<load_id: bigint, earliness: bigint>" for claim in _CLAIMS},
     },
+    key=HOSPITAL.key,
 )
 
 
@@ -36,25 +49,48 @@ def ingest_job(landing: Landing) -> StreamJob:
     """Load a feed's files as they arrive, whole and by ascending ``load_id``.
 
     Bad rows are quarantined and no file fails. ZIPs, hospitals and history share a commit, so no
-    row is ever seen without its parents. A file that is delivered again is ignored. The quality
-    job also keeps the ``current_quality`` table up to date.
+    row is ever seen without its parents. A file that is delivered again is ignored, and a different
+    file under a used id is quarantined. The quality job also keeps ``current_quality`` up to date.
     """
     feed = landing.feed
     return StreamJob(f"{feed.name}_ingest", landing.stream(), partial(_ingest, feed))
 
 
 def _ingest(feed: Feed, change: Change, scratch: Scratch, batch: DataFrame) -> None:
-    handled = Table(f"ingested_{feed.name}_files", {"load_id": "bigint", "delivery": "string"})
-    arrived = first_per_key(batch.select(*handled.columns).distinct(), ["load_id"], ["delivery"])
-    new_files = scratch.keep(arrived.join(change.store.read(handled), "load_id", "left_anti"))
-    change.append(handled, new_files)
-    rows = batch.join(new_files, list(handled.columns), "left_semi").drop("delivery", "received_at")
+    handled = Table(f"ingested_{feed.name}_files", {"load_id": "bigint", "content": "bigint"})
+    batch, file = batch.drop("received_at"), ["load_id", "delivery"]
+    files = scratch.keep(_unseen_files(batch, change.store.read(handled)))
+    change.append(handled, files)
+    if not (impostors := files.where("id_taken")).isEmpty():
+        rows = batch.join(impostors, file, "semi").withColumn("outcome", F.lit(LOAD_ID_TAKEN))
+        change.append(quarantine_table(feed), rows)
+    rows = batch.join(files.where(~F.col("id_taken")), file, "semi").drop("delivery")
     # A row may not rely on a later file, or its fate would depend on how files fall into batches.
     absorb(change, scratch, {feed: rows}, Trust(later_files=False))
     if feed is QUALITY:
-        snapshots = change.written(HOSPITAL_QUALITY)
-        counts = snapshots.groupBy("hospital_pk").agg(F.count("*").alias("snapshots"))
-        change.replace(CURRENT_QUALITY, latest_quality(snapshots).join(counts, "hospital_pk"))
+        _update_current_quality(change)
+
+
+def _unseen_files(batch: DataFrame, handled: DataFrame) -> DataFrame:
+    """The first ``delivery`` of each ``content`` that is new under its id, with ``id_taken``."""
+    content = F.bit_xor(F.xxhash64(*batch.drop("delivery").columns)).alias("content")
+    files = stack([handled, batch.groupBy("load_id", "delivery").agg(content)])
+    delivery = F.min(F.coalesce("delivery", F.lit(""))).alias("delivery")
+    turn = F.row_number().over(Window.partitionBy("load_id").orderBy("delivery"))
+    contents = files.groupBy("load_id", "content").agg(delivery).withColumn("id_taken", turn > 1)
+    return contents.where(F.col("delivery") != "")
+
+
+def _update_current_quality(change: Change) -> None:
+    """Fold in the snapshots that any job has stored since the last time. No older one is read."""
+    snapshots, from_start = change.catch_up(HOSPITAL_QUALITY, CURRENT_QUALITY.name)
+    rows = snapshots.withColumn("snapshots", F.lit(1))
+    if not from_start:
+        rows = stack([rows, among(change.store.read(CURRENT_QUALITY), snapshots, HOSPITAL.key)])
+    latest = F.max_by(F.struct(*HOSPITAL_QUALITY.columns), SNAPSHOT_DATE).alias("latest")
+    current = rows.groupBy("hospital_pk").agg(latest, F.sum("snapshots").alias("snapshots"))
+    write = change.replace if from_start else change.revise
+    write(CURRENT_QUALITY, current.select("latest.*", "snapshots"))
 
 
 def hospital_job(*landings: Landing) -> StreamJob:
@@ -70,13 +106,14 @@ def hospital_job(*landings: Landing) -> StreamJob:
 
 
 def _upsert_hospitals(change: Change, scratch: Scratch, batch: DataFrame) -> None:
-    store = change.store
-    standing = dimensions.claims(store.hospitals).join(
-        store.read(HOSPITAL_SOURCES), "hospital_pk", "left"
+    store, arrived = change.store, scratch.keep(dimensions.winning_claims(dimensions.claims(batch)))
+    touched, sources = (
+        among(store.read(table), arrived, HOSPITAL.key) for table in (HOSPITAL, HOSPITAL_SOURCES)
     )
+    standing = dimensions.claims(touched).join(sources, "hospital_pk", "left")
     ranked = [F.col(name).withField("rank", F.col(f"{name}_rank")).alias(name) for name in _CLAIMS]
-    claims = stack([standing.select("hospital_pk", *ranked), dimensions.claims(batch)])
+    claims = stack([standing.select("hospital_pk", *ranked), arrived])
     winners = scratch.keep(dimensions.winning_claims(claims))
     ranks = {f"{claim}_rank": F.col(claim)["rank"] for claim in _CLAIMS}
-    change.replace(HOSPITAL, dimensions.claimed_hospitals(winners))
-    change.replace(HOSPITAL_SOURCES, winners.withColumns(ranks))
+    change.revise(HOSPITAL, dimensions.claimed_hospitals(winners).subtract(touched))
+    change.revise(HOSPITAL_SOURCES, winners.withColumns(ranks))

@@ -1,5 +1,7 @@
 """The folder in which a feed's raw rows arrive for the streaming jobs."""
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,9 +25,9 @@ class Landing:
         """Add the rows of one or more whole files.
 
         Many tasks write them under a hidden name, which is then changed in one step. A stream thus
-        sees a file whole or not at all, however large it is.
+        sees a file whole or not at all, however large it is. Names sort in the order of delivery.
         """
-        name = f"delivery-{unique_name()}"
+        name = f"delivery-{time.time_ns()}-{unique_name()}"
         rows.withColumn("delivery", F.lit(name)).write.parquet(self.folder / f"_hidden/{name}")
         self.folder.rename(f"_hidden/{name}", name)
 

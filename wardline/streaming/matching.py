@@ -15,7 +15,7 @@ from wardline.operators.skew import salted_join
 from wardline.plans.feeds.cleaning import valid_rows
 from wardline.schema import CAPACITY, QUALITY, SNAPSHOT_DATE, WEEK, Table
 from wardline.sources.scratch import Scratch
-from wardline.sources.store import Change
+from wardline.sources.store import Change, Store
 from wardline.streaming.landing import Landing
 from wardline.streaming.runner import StreamJob
 
@@ -23,14 +23,17 @@ from wardline.streaming.runner import StreamJob
 SPAN_DAYS = 90
 
 _JOIN_KEY = {"hospital_pk": "string", "period": "date"}
+_SEEN = _JOIN_KEY | {"load_id": "bigint"}
 SEEN_REPORTS = Table(
     "reports_to_match",
-    _JOIN_KEY | {"capacity_record_id": "bigint", WEEK: "date", "adult_occupancy": "double"},
+    _SEEN | {"capacity_record_id": "bigint", WEEK: "date", "adult_occupancy": "double"},
+    key=(*_SEEN, "capacity_record_id"),
     partition="period",
 )
 SEEN_SNAPSHOTS = Table(
     "snapshots_to_match",
-    _JOIN_KEY | {"quality_record_id": "bigint", SNAPSHOT_DATE: "date", "quality_rating": "string"},
+    _SEEN | {"quality_record_id": "bigint", SNAPSHOT_DATE: "date", "quality_rating": "string"},
+    key=(*_SEEN, "quality_record_id"),
     partition="period",
 )
 RATED_REPORTS = Table(
@@ -74,16 +77,24 @@ def matching_job(capacity: Landing, quality: Landing) -> StreamJob:
 def _match(change: Change, scratch: Scratch, batch: DataFrame) -> None:
     """Pair new reports with all snapshots, and earlier reports with the new snapshots only."""
     store, arrived = change.store, scratch.keep(batch)
-    reports = arrived.where(F.isnotnull(WEEK)).select(*SEEN_REPORTS.columns)
-    snapshots = arrived.where(F.isnull(WEEK)).select(*SEEN_SNAPSHOTS.columns)
+    reports, snapshots = scratch.keep_all(
+        _unseen(store, SEEN_REPORTS, arrived.where(F.isnotnull(WEEK))),
+        _unseen(store, SEEN_SNAPSHOTS, arrived.where(F.isnull(WEEK))),
+    )
     change.append(SEEN_REPORTS, reports)
     change.append(SEEN_SNAPSHOTS, snapshots)
     earlier_reports = sharing_dates(store.read(SEEN_REPORTS), snapshots, "period")
     earlier_snapshots = sharing_dates(store.read(SEEN_SNAPSHOTS), reports, "period")
-    change.append(RATED_REPORTS, _pairs(reports, earlier_snapshots.union(snapshots)))
+    change.append(RATED_REPORTS, _pairs(reports, earlier_snapshots.unionByName(snapshots)))
     change.append(RATED_REPORTS, _pairs(earlier_reports, snapshots))
 
 
+def _unseen(store: Store, seen: Table, rows: DataFrame) -> DataFrame:
+    """Each record once, unless an earlier delivery brought it. Only its period is searched."""
+    earlier = sharing_dates(store.read(seen), rows, "period")
+    return rows.select(*seen.columns).distinct().join(earlier, list(seen.key), "anti")
+
+
 def _pairs(reports: DataFrame, snapshots: DataFrame) -> DataFrame:
-    joined = salted_join(reports, snapshots, list(_JOIN_KEY), ["capacity_record_id"])
+    joined = salted_join(reports, snapshots.drop("load_id"), [*_JOIN_KEY], ["capacity_record_id"])
     return joined.where(F.datediff(WEEK, SNAPSHOT_DATE).between(0, SPAN_DAYS))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions.beds import ICU, STRAIN_THRESHOLD
 from wardline.functions.rules import RULE_NAMES
-from wardline.operators.keys import first_per_key, last_per_key, sharing_dates
+from wardline.operators.keys import among, first_per_key, last_per_key, sharing_dates
 from wardline.operators.reshape import stack
 from wardline.plans.feeds.cleaning import check, is_well_formed, valid_rows
 from wardline.plans.views import hospital_states
@@ -49,7 +49,7 @@ REJECT_RATES = Table(
     | dict.fromkeys(("rows_seen", "malformed", "rejected"), "bigint")
     | {"bad_share": "double"},
 )
-ALERT_STATE = Table("icu_alert_state", _FACT_KEY | {"alerting": "boolean"})
+ALERT_STATE = Table("icu_alert_state", _FACT_KEY | {"alerting": "boolean"}, key=("hospital_pk",))
 ALERTS = Table(
     "icu_alerts", _FACT_KEY | {"event": "string", "icu_occupancy": "double", "record_id": "bigint"}
 )
@@ -82,7 +82,8 @@ def _update_totals(change: Change, scratch: Scratch, batch: DataFrame) -> None:
 def reject_rates_job(landing: Landing) -> StreamJob:
     """Keep the share of bad rows in 28-day windows of arrival time, one starting every Monday.
 
-    Spark's state store holds one row per window, so it gains 52 rows a year.
+    Spark's state store holds one row per window, so it gains 52 rows a year. Rows are counted as
+    they arrive, so a file that is delivered twice counts twice.
     """
     # Windows are counted from 1 January 1970, a Thursday, so Mondays are four days on.
     window = F.window("received_at", "28 days", "7 days", startTime="4 days")
@@ -116,10 +117,12 @@ def alerts_job(landing: Landing) -> StreamJob:
 
 
 def _update_alerts(change: Change, scratch: Scratch, batch: DataFrame) -> None:
-    steps = scratch.keep(alert_steps(change.store.read(ALERT_STATE), batch))
+    readings = scratch.keep(batch)
+    state = among(change.store.read(ALERT_STATE), readings, ALERT_STATE.key)
+    steps = scratch.keep(alert_steps(state, readings))
     event = F.when(F.col("alerting"), "raised").otherwise("cleared")
     change.append(ALERTS, steps.where("switched").withColumn("event", event))
-    change.replace(ALERT_STATE, steps.where("is_last"))
+    change.revise(ALERT_STATE, steps.where(F.col("is_last") & F.isnotnull("icu_occupancy")))
 
 
 def alert_steps(state: DataFrame, readings: DataFrame) -> DataFrame:

@@ -7,26 +7,30 @@ second, with nothing but what it has written.
 from collections.abc import Callable, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.concurrency import together
 from wardline.operators.reshape import stack
 from wardline.plans.feeds.cleaning import waiting_rows
+from wardline.plans.loads.files import LEDGER
 from wardline.plans.loads.quarantine import origins_table
 from wardline.schema import (
     CAPACITY,
     FEED_FILES,
     HOSPITAL,
+    INBOX_FILES,
     LOCATIONS,
     MEASURES,
     QUALITY,
     WEEKLY_LOGS,
     Feed,
 )
+from wardline.sources.files import Folder
+from wardline.sources.scratch import new_folder
 from wardline.sources.store import Store, open_tables, output_store, working_copy
 from wardline.sources.tables import Tables
-from wardline.streaming import ingest, matching, monitors
+from wardline.streaming import ingest, matching, monitors, watcher
 from wardline.streaming.landing import Landing
 from wardline.streaming.runner import StreamJob
 
@@ -35,15 +39,42 @@ def replay(store: Store, backlog: Mapping[Feed, DataFrame], job: Callable[..., S
     """Run ``job`` on one landing folder per feed of the backlog; return the store afterwards."""
     spark = store.spark
     landings = [Landing(spark, store.folder / f"landing/{feed.name}", feed) for feed in backlog]
-    loads = stack(rows.select("load_id") for rows in backlog.values())
-    middle = loads.agg(F.min("load_id") / 2 + F.max("load_id") / 2).first()[0]
-    for half in (F.col("load_id") <= F.lit(middle), F.col("load_id") > F.lit(middle)):
+    for half in _halves(stack(rows.select("load_id") for rows in backlog.values()), "load_id"):
         deliveries = [partial(to.deliver, backlog[to.feed].where(half)) for to in landings]
         together(spark, *deliveries)
         job(*landings).start(store.root).awaitTermination()
     return Store(spark, store.root)
 
 
+def _halves(rows: DataFrame, number: str) -> tuple[Column, Column]:
+    middle = rows.agg(F.min(number) / 2 + F.max(number) / 2).first()[0]
+    return F.col(number) <= F.lit(middle), F.col(number) > F.lit(middle)
+
+
+def watch_csv_folder(
+    spark: SparkSession, data_dir: str, folder: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Drop the inbox's files into a watched folder and load each once; return their ledger rows.
+
+    The store at ``output`` is reset to a copy of the stored tables. To watch a folder that others
+    fill, for a lasting store, use :func:`wardline.streaming.watcher.watch_folder`.
+    """
+    source = open_tables(spark, data_dir)
+    store = Store.create(spark, output or new_folder(spark, "store"))
+    store.import_tables(source)
+    bodies, watched = source.read(INBOX_FILES), Folder(spark, folder or store.folder / "watched")
+    for half in _halves(bodies, "file_id"):
+        watcher.drop_files(bodies.where(half), watched)
+        watcher.watch_folder(spark, store.root, None, watched.path).awaitTermination()
+    return (
+        Store(spark, store.root)
+        .read(LEDGER)
+        .withColumn("load_id", watcher.dropped_id(F.col("file_path")))
+        .withColumnRenamed("load_id", "file_id")
+        .drop("feed", "file_path", "cause")
+    )
+
+
 def _backlog(source: Tables, *feeds: Feed) -> dict[Feed, DataFrame]:
     return {feed: waiting_rows(source, feed) for feed in feeds}
 
