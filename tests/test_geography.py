@@ -3,9 +3,12 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, fact, hospital, run_sql, write_folder
 from wardline.catalog import QUERIES
+from wardline.operators.spatial import Targets
+from wardline.sources.scratch import Scratch
 from wardline.statements import statement
 
 SEARCHES = ["nearest_free_icu", "icu_beds_within_reach", "hospital_service_areas"]
@@ -51,3 +54,24 @@ def test_search_at_the_edge_of_the_radius_with_too_few_targets(spark, folder, na
     facts = [fact(str(at), 0, aa=at + 1, ia=10, io=10 if at < 3 else 0) for at in range(5)]
     data = folder(hospital=hospitals, weekly_logs=facts)
     assert_same_rows(QUERIES[name](spark, data), run_sql(data, statement(name))[1])
+
+
+@pytest.mark.parametrize("name", SEARCHES)
+def test_search_among_jittered_copies_of_one_position(spark, folder, name):
+    draw, hospitals, facts = random.Random(6), [], []
+    for _ in range(900):
+        key, spread = f"h{draw.random():.9f}", draw.choice([3e-5, 3e-5, 1e-10])
+        east, north = (draw.uniform(0, spread) for _ in "xy")
+        hospitals.append(hospital(key, longitude=east - 75, latitude=north + 40))
+        facts.append(fact(key, 0, aa=draw.randrange(1, 400), ia=10, io=draw.choice([1, 10])))
+    data = folder(hospital=hospitals, weekly_logs=facts)
+    assert_same_rows(QUERIES[name](spark, data), run_sql(data, statement(name))[1])
+
+
+def test_candidates_stay_few_for_each_of_very_many_origins_at_one_site(spark):
+    def jittered(seed: int):
+        east, north = F.rand(seed) * 3e-5 - 75, F.rand(seed + 100) * 3e-5 + 40
+        return spark.range(20_000).withColumns({"longitude": east, "latitude": north})
+
+    targets, key = Targets(jittered(0), {"id": F.min}, Scratch(spark)), F.col("id")
+    assert 3 <= targets.nearest(jittered(1000).drop("id"), 3, key, key).count() / 20_000 < 100

@@ -32,6 +32,12 @@ def cartesian(longitude: Column, latitude: Column) -> dict[str, Column]:
     }
 
 
-def chord_m(arc_m: float) -> float:
-    """The straight line through the Earth between two points that are ``arc_m`` apart."""
-    return 2 * EARTH_RADIUS_M * math.sin(min(arc_m / EARTH_RADIUS_M, math.pi) / 2)
+def chord_m(arc: float) -> float:
+    """The straight line through the Earth between two points that are ``arc`` metres apart."""
+    return 2 * EARTH_RADIUS_M * math.sin(min(arc / EARTH_RADIUS_M, math.pi) / 2)
+
+
+def arc_m(chord: Column) -> Column:
+    """The great-circle distance, in whole metres, between points that a straight line joins."""
+    half_sine = F.least(F.greatest(chord / (2 * EARTH_RADIUS_M), F.lit(0.0)), F.lit(1.0))
+    return F.floor(2 * EARTH_RADIUS_M * F.asin(half_sine) + 0.5)

@@ -12,20 +12,19 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardline.functions.geo import cartesian, chord_m, distance_m
+from wardline.functions.geo import arc_m, cartesian, chord_m, distance_m
 from wardline.operators.skew import spread
 from wardline.sources.scratch import Scratch
 
 _AXES = ("x", "y", "z")
 
-# The finest cells are 8 m wide, so that three 21-bit coordinates cover the Earth in one integer.
-# Each coarser level clears two more bits per axis and is four times as wide.
-_FINEST_M = 8
-_BITS = 21
-_MASKS = [
-    sum(((1 << _BITS) - (1 << cleared)) << (axis * _BITS) for axis in range(len(_AXES)))
-    for cleared in range(_BITS - 1, -1, -2)
-]
+# The cells of level 0 are wider than the Earth's radius, and each level's are a quarter as wide as
+# those before, down to 8 mm. Any further level cuts its cells into sixteen by a hash.
+_WIDEST_M = 2.0**23
+_LAST_SPATIAL_LEVEL = 15
+
+# Levels are built in these groups, until no cell is crowded. The first reaches down to 8 m.
+_LEVEL_GROUPS = (range(11), range(11, 16), range(16, 20), range(20, 31))
 
 # A search starts at the finest level with this many cells, and ends with this many points in one.
 _FAN_OUT = 32
@@ -34,13 +33,20 @@ _FAN_OUT = 32
 # is broadcast. Larger levels are joined by a shuffle, which their many cells spread well.
 _BROADCAST_CELLS = 100_000
 
-# Distances tie when they agree in whole metres, so cells are dropped only by a clear margin.
+# Distances are rounded to whole metres, so a cell is inside or outside a circle only by a margin.
 _MARGIN_M = 2.0
 
+# Well above the rounding error of a distance in double precision.
+_ERROR_M = 1e-6
+
 
-def _finest_cell() -> Column:
-    steps = [F.floor(F.col(axis) / _FINEST_M) + (1 << (_BITS - 1)) for axis in _AXES]
-    return sum(F.shiftleft(step, place * _BITS) for place, step in enumerate(steps))
+def _cell(level: Column) -> Column:
+    """The id, never negative, of the cell of that level which holds the row's position."""
+    width = _WIDEST_M / F.pow(4, F.least(level, F.lit(_LAST_SPATIAL_LEVEL)))
+    parts = F.pow(16, F.greatest(level - _LAST_SPATIAL_LEVEL, F.lit(0))).cast("bigint")
+    part = F.pmod(F.xxhash64("longitude", "latitude"), parts)
+    steps = [F.floor(F.col(axis) / width) for axis in _AXES]
+    return F.shiftrightunsigned(F.xxhash64(*steps, part), 1)
 
 
 def _length(parts: Sequence[Column]) -> Column:
@@ -84,27 +90,35 @@ class Targets:
         scratch: Scratch,
     ):
         self._summaries = list(summaries)
-        points = scratch.keep(_placed(positions).withColumn("cell", _finest_cell()))
+        points = scratch.keep(_placed(positions))
         carried = [aggregate(name).alias(name) for name, aggregate in summaries.items()]
-        cells = scratch.keep(
-            points.select("*", F.posexplode(F.lit(_MASKS)).alias("level", "mask"))
-            .groupBy("level", F.col("cell").bitwiseAND(F.col("mask")).alias("cell"))
-            .agg(F.count("*").alias("points"), *_sphere(), *carried)
-            .sortWithinPartitions("level")
-        )
-        shape = cells.groupBy("level").agg(F.count("*"), F.max("points")).collect()
+        own, above = _cell(F.col("level")).alias("cell"), _cell(F.col("level") - 1).alias("parent")
+        levels, shape = {}, []
+        for group in _LEVEL_GROUPS:
+            cells = scratch.keep(
+                points.withColumn("level", F.explode(F.lit(list(group))))
+                .groupBy("level", own, above)
+                .agg(F.count("*").alias("points"), *_sphere(), *carried)
+                .sortWithinPartitions("level")
+            )
+            levels |= {level: cells.where(F.col("level") == level) for level in group}
+            shape += cells.groupBy("level").agg(F.count("*"), F.max("points")).collect()
+            sparse = [level for level, _, fullest in shape if fullest <= _FAN_OUT]
+            if sparse or not shape:
+                break
         first = max((level for level, size, _ in shape if size <= _FAN_OUT), default=0)
-        sparse = (level for level, _, fullest in shape if fullest <= _FAN_OUT)
-        last = max(first, min(sparse, default=len(_MASKS) - 1))
+        last = max(first, min(sparse, default=max(levels) if shape else 0))
 
-        self._top = cells.where(F.col("level") == first).agg(F.collect_list("cell")).scalar()
+        self._top = levels[first].agg(F.collect_list("cell")).scalar()
+        levels[first] = levels[first].withColumn("parent", F.col("cell"))
         few = {level for level, size, _ in shape if size <= _BROADCAST_CELLS}
-        self._levels = []
-        for level in range(first, last + 1):
-            below = _under(cells.where(F.col("level") == level), max(level - 1, first))
-            self._levels.append(F.broadcast(below) if level in few else below)
+        self._levels = [
+            F.broadcast(levels[level]) if level in few else levels[level]
+            for level in range(first, last + 1)
+        ]
         named = {"longitude": "target_longitude", "latitude": "target_latitude"}
-        self._points = _under(points, last).drop("cell", *_AXES).withColumnsRenamed(named)
+        leaves = points.withColumn("parent", _cell(F.lit(last)))
+        self._points = leaves.drop(*_AXES).withColumnsRenamed(named)
 
     def _start(self, origins: DataFrame) -> DataFrame:
         listed = _placed(spread(origins)).withColumn("parent", self._top)
@@ -114,23 +128,26 @@ class Targets:
         self,
         origins: DataFrame,
         wanted: int,
-        offered: Column,
+        least_key: Column,
+        some_key: Column,
         within_m: int | None = None,
     ) -> DataFrame:
         """Origins paired with positions and their ``distance_m``, for the caller to rank.
 
-        The pairs include each origin's ``wanted`` nearest targets and all that tie with them.
-        ``offered`` is how many targets a cell or position holds for an origin, at the least; it
-        may be 0 only if there is none.
+        The pairs include each origin's ``wanted`` first targets by distance and then by key. For a
+        cell or position, ``some_key`` is the key of one target that it holds for the origin, or
+        null if it holds none, and no such target has a key below ``least_key``. Keys take part in
+        the pruning because in a crowd of positions most distances round to the same metre.
         """
-        origin = Window.partitionBy(*origins.columns)
-        near, far = F.col("near"), F.col("far")
-        relevant = offered > 0
+        nearest_m, farthest_m = arc_m(F.col("near") - _ERROR_M), arc_m(F.col("far") + _ERROR_M)
+        at_best = F.struct(nearest_m.alias("metres"), least_key.alias("key"))
+        for_sure = F.struct(farthest_m.alias("metres"), some_key.alias("key"))
+        relevant = some_key.isNotNull()
         if within_m is not None:
-            relevant &= near <= chord_m(within_m) + _MARGIN_M
-        # Once the cells up to some distance hold enough targets, no farther cell is needed.
-        enough = F.when(F.sum(offered).over(origin.orderBy(far)) >= wanted, far)
-        bound = F.coalesce(F.min("enough").over(origin), F.lit(float("inf")))
+            relevant &= F.col("near") <= chord_m(within_m) + _MARGIN_M
+        # No cell is needed whose best is worse than what enough other cells offer for sure.
+        surest_first = Window.partitionBy(*origins.columns).orderBy("for_sure")
+        bound = F.nth_value("for_sure", wanted).over(surest_first)
 
         frontier = self._start(origins)
         for cells in self._levels:
@@ -138,13 +155,13 @@ class Targets:
                 frontier.join(cells, "parent")
                 .withColumns(_reach())
                 .where(relevant)
-                .withColumn("enough", enough)
+                .withColumns({"at_best": at_best, "for_sure": for_sure})
                 .withColumn("bound", bound)
-                .where(near <= F.col("bound") + _MARGIN_M)
+                .where(F.isnull("bound") | (F.col("at_best") <= F.col("bound")))
                 .select(*origins.columns, *_AXES, F.col("cell").alias("parent"))
             )
-        pairs = frontier.join(self._points, "parent").where(offered > 0).drop("parent", *_AXES)
-        pairs = pairs.withColumn("distance_m", _distance())
+        pairs = frontier.join(self._points, "parent").where(some_key.isNotNull())
+        pairs = pairs.drop("parent", *_AXES).withColumn("distance_m", _distance())
         return pairs if within_m is None else pairs.where(F.col("distance_m") <= within_m)
 
     def sums_within(self, origins: DataFrame, radius_m: int) -> DataFrame:
@@ -173,8 +190,3 @@ class Targets:
         reached = frontier.join(self._points, "parent", "left")
         totals = reached.groupBy(*origins.columns).agg(*add(_distance() <= radius_m))
         return totals.withColumnsRenamed(so_far)
-
-
-def _under(rows: DataFrame, level: int) -> DataFrame:
-    """Add the ``parent``: the cell of that level in which each row lies."""
-    return rows.withColumn("parent", F.col("cell").bitwiseAND(_MASKS[level]))

@@ -47,12 +47,12 @@ def nearest_free_icus(
         .withColumn("turn", F.row_number().over(by_key))
         .where(F.col("turn") <= wanted)
         .groupBy(POSITION)
-        .agg(F.collect_list(offer).alias("offers"), F.count("*").alias("icus"))
+        .agg(F.collect_list(offer).alias("offers"), F.min("hospital_pk").alias("lowest"))
     )
-    targets = Targets(offers, {"icus": F.sum}, scratch)
+    targets, lowest = Targets(offers, {"lowest": F.min}, scratch), F.col("lowest")
     closest = Window.partitionBy(POSITION).orderBy("distance_m", "target_pk")
     choices = (
-        targets.nearest(strained.select(POSITION).distinct(), wanted, offered=F.col("icus"))
+        targets.nearest(strained.select(POSITION).distinct(), wanted, lowest, lowest)
         .select(*POSITION, "distance_m", F.inline("offers"))
         .withColumn("place", F.row_number().over(closest))
         .where(F.col("place") <= wanted)
@@ -121,11 +121,15 @@ def _nearest_larger(sized: DataFrame, scratch: Scratch, radius_m: int) -> DataFr
     """The ``parent_pk`` for each position and size that has one."""
     origin, there = [*POSITION, "beds"], ["target_longitude", "target_latitude"]
     sizes = sized.groupBy(origin).agg(F.min("hospital_pk").alias("lowest_pk"))
-    sites = sized.groupBy(POSITION).agg(F.max("beds").alias("largest"))
-    has_larger = (F.col("largest") > F.col("beds")).cast("int")
-    targets = Targets(sites, {"largest": F.max}, scratch)
+    sites = sized.groupBy(POSITION).agg(
+        F.min(F.struct("hospital_pk", "beds")).alias("lowest"),
+        F.max(F.struct("beds", "hospital_pk")).alias("largest"),
+    )
+    lowest, largest = F.col("lowest"), F.col("largest")
+    larger = [F.when(it.beds > F.col("beds"), it.hospital_pk) for it in (lowest, largest)]
+    targets = Targets(sites, {"lowest": F.min, "largest": F.max}, scratch)
     nearest = scratch.keep(
-        targets.nearest(sizes.select(origin), 1, has_larger, radius_m)
+        targets.nearest(sizes.select(origin), 1, lowest.hospital_pk, F.coalesce(*larger), radius_m)
         .withColumn("rank", F.rank().over(Window.partitionBy(origin).orderBy("distance_m")))
         .where(F.col("rank") == 1)
         .select(*origin, *there)

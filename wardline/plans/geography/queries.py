@@ -1,6 +1,8 @@
 """Entry points for the distance questions. Each takes a ``week``, by default the newest."""
 
+from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,32 +10,35 @@ from pyspark.sql import functions as F
 from wardline.plans.geography import access
 from wardline.plans.reports.weekly import selected_week
 from wardline.schema import WEEK
-from wardline.sources.scratch import Scratch
+from wardline.sources.scratch import Scratch, computed
 from wardline.sources.store import open_tables
 
 
-def _inputs(
-    spark: SparkSession, data_dir: str, week: date | None
-) -> tuple[DataFrame, DataFrame, Scratch]:
+def _search(
+    search: Callable[[DataFrame, DataFrame, Scratch], DataFrame],
+    spark: SparkSession,
+    data_dir: str,
+    week: date | None,
+) -> DataFrame:
     tables = open_tables(spark, data_dir)
-    facts = tables.facts
-    return tables.hospitals, facts.where(F.col(WEEK) == selected_week(facts, week)), Scratch(spark)
+    facts = tables.facts.where(F.col(WEEK) == selected_week(tables, week))
+    return computed(spark, partial(search, tables.hospitals, facts))
 
 
 def nearest_free_icu(spark: SparkSession, data_dir: str, week: date | None = None) -> DataFrame:
     """For each hospital with a nearly full ICU, find the three nearest hospitals with room."""
-    return access.nearest_free_icus(*_inputs(spark, data_dir, week))
+    return _search(access.nearest_free_icus, spark, data_dir, week)
 
 
 def icu_beds_within_reach(
     spark: SparkSession, data_dir: str, week: date | None = None
 ) -> DataFrame:
     """Count the ICU beds within 25 km of each ZIP's centre, to find poorly served places."""
-    return access.icu_beds_in_reach(*_inputs(spark, data_dir, week))
+    return _search(access.icu_beds_in_reach, spark, data_dir, week)
 
 
 def hospital_service_areas(
     spark: SparkSession, data_dir: str, week: date | None = None
 ) -> DataFrame:
     """Follow each hospital to its nearest larger neighbour within 50 km, up to a regional hub."""
-    return access.service_areas(*_inputs(spark, data_dir, week))
+    return _search(access.service_areas, spark, data_dir, week)
