@@ -106,8 +106,11 @@ def test_planted_renumberings_are_found(spark, folder):
     for row in sorted(tables["weekly_logs"], key=lambda it: it["collection_week"]):
         history[row["hospital_pk"]].append(row)
     steady = [it for it in tables["hospital"] if len(history[it["hospital_pk"]]) > 36]
-    planted = {}
-    for old in draw.sample(steady, 120):
+    planted, chosen = {}, draw.sample(steady, 160)
+    closed = {it["hospital_pk"] for it in chosen[120:]}
+    gone = {id(row) for key in sorted(closed) for row in history[key][draw.randrange(5, 30) :]}
+    tables["weekly_logs"] = [row for row in tables["weekly_logs"] if id(row) not in gone]
+    for old in chosen[:120]:
         key, name = old["hospital_pk"], old["hospital_name"]
         planted[key] = f"new-{key}"
         changes = [
@@ -124,6 +127,7 @@ def test_planted_renumberings_are_found(spark, folder):
     assert len(links) == len(dict(links)) == len({new for _, new in links})
     verdicts = [planted[old] == new for old, new in links if old in planted]
     assert all(verdicts) and len(verdicts) >= 0.95 * len(planted)
+    assert len(closed & dict(links).keys()) <= 0.05 * len(closed)
 
 
 def test_evidence_and_timing_decide_among_newcomers(spark, folder):
@@ -147,3 +151,27 @@ def test_evidence_and_timing_decide_among_newcomers(spark, folder):
         ("old", "heir", ["name", "address", "position", "size"], 1),
         ("vague", "tenant one", ["address", "position", "size"], 2),
     ]
+
+
+def test_equally_fitting_successors_are_shared_out(spark, folder):
+    twins = {"hospital_name": "Mercy", "address": "1 ST"}
+    weeks = {f"old {it}": range(5) for it in range(3)} | {"new 0": range(5, 20)}
+    weeks |= {"new 1": range(5, 20), "new 2": range(7, 20)}
+    data = folder(
+        hospital=[hospital(key, **twins) for key in weeks],
+        weekly_logs=[fact(key, it) for key in weeks for it in weeks[key]],
+    )
+    links = rows_of(link_renumbered_hospitals(spark, data), "old_pk", "new_pk")
+    assert links == [(f"old {it}", f"new {it}") for it in range(3)]
+
+
+def test_positions_and_sizes_agree_by_distance_and_ratio(spark, folder):
+    metre = 1 / 111_195
+    cases = {"near": (0.0005 - metre / 2, metre, 1.01), "far": (1.0, 101 * metre, 1.51)}
+    hospitals, facts = [], []
+    for name, (north, further, growth) in cases.items():
+        for age, (at, beds) in enumerate([(north, 45), (north + further, 45 * growth)]):
+            hospitals += [hospital(f"{name}{age}", hospital_name=name, longitude=0.0, latitude=at)]
+            facts += [fact(f"{name}{age}", 5 * age + it, aa=beds) for it in range(5)]
+    links = link_renumbered_hospitals(spark, folder(hospital=hospitals, weekly_logs=facts))
+    assert rows_of(links, "agrees_on") == [(["name"],), (["name", "position", "size"],)]

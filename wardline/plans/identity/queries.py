@@ -1,23 +1,27 @@
 """Entry points for finding one institution behind several hospital keys."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardline.plans.identity import duplicates, renumbering
-from wardline.sources.scratch import Scratch
+from wardline.sources.scratch import computed
 from wardline.sources.store import open_tables
 
 
 def similar_hospital_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest duplicates: a name at most two edits away, under another key in the same ZIP."""
-    return duplicates.similar_names(open_tables(spark, data_dir).hospitals, Scratch(spark))
+    hospitals = open_tables(spark, data_dir).hospitals
+    return computed(spark, partial(duplicates.similar_names, hospitals))
 
 
 def hospital_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the keys that chains of shared names or addresses tie to one institution."""
-    return duplicates.identity_groups(open_tables(spark, data_dir).hospitals, Scratch(spark))
+    hospitals = open_tables(spark, data_dir).hospitals
+    return computed(spark, partial(duplicates.identity_groups, hospitals))
 
 
 def link_renumbered_hospitals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link each hospital that stopped reporting to the new key that most likely continues it."""
     tables = open_tables(spark, data_dir)
-    return renumbering.link_successors(tables.hospitals, tables.facts, Scratch(spark))
+    return computed(spark, partial(renumbering.link_successors, tables.hospitals, tables.facts))

@@ -1,20 +1,24 @@
 """Link a hospital that stopped reporting to the new key under which it continues.
 
 A pair's score depends only on which traits agree and on the gap in time. Newcomers are therefore
-grouped by every combination of traits and by first week, and each group is represented by its
-lowest key. A leaver that probes these groups finds its best-scoring successor exactly, without
-being paired with each of the thousands that may share a head office's address.
+grouped by every combination of traits and by first week. A leaver that probes these groups finds
+the one that scores best, without being paired with each of the thousands that may share a head
+office's address. Inside a group, leavers and newcomers are then paired off by rank, and whoever is
+left over tries again among those who remain.
 """
 
+import math
 from itertools import chain, combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardline.functions.geo import on_the_globe
+from wardline.functions.geo import cartesian, on_the_globe
 from wardline.functions.logic import all_of
 from wardline.functions.text import normalize
 from wardline.operators.keys import first_per_key
+from wardline.operators.reshape import stack
+from wardline.operators.running import with_running_totals
 from wardline.operators.similarity import close_pairs
 from wardline.operators.skew import salted_join
 from wardline.operators.weeks import DAYS_PER_WEEK
@@ -26,6 +30,10 @@ TRAIT_POINTS = {"name": 35, "address": 25, "position": 20, "size": 5}
 TIMING_POINTS = 15
 MISSPELLING_COST = 7
 
+# Positions agree within 100 m, and sizes within a factor of 1.5. Each is measured on these axes.
+TOLERANCES = {"position": 100.0, "size": math.log(1.5)}
+_AXES = {"position": ("x", "y", "z"), "size": ("log_beds",)}
+
 # A successor's first report comes from two weeks before to thirteen after the leaver's last.
 GAP_DAYS = (-14, 91)
 
@@ -56,10 +64,9 @@ def _lifespans(hospitals: DataFrame, facts: DataFrame) -> DataFrame:
     spans = facts.groupBy("hospital_pk").agg(
         F.min(WEEK).alias("first_week"),
         F.max(WEEK).alias("last_week"),
-        F.rint(F.avg(F.log2(ADULT_AVAILABLE))).alias("size"),
+        F.avg(F.log(ADULT_AVAILABLE)).alias("log_beds"),
     )
-    # Thousandths of a degree are about 100 m.
-    position = F.struct(F.round("longitude", 3).alias("x"), F.round("latitude", 3).alias("y"))
+    position = cartesian(F.col("longitude"), F.col("latitude"))
     return (
         spans.withColumn("left", F.col("last_week") < facts.agg(F.max(WEEK)).scalar())
         .withColumn("arrived", F.col("first_week") > facts.agg(F.min(WEEK)).scalar())
@@ -70,27 +77,35 @@ def _lifespans(hospitals: DataFrame, facts: DataFrame) -> DataFrame:
             *("left", "arrived", "zipcode"),
             _comparable("hospital_name").alias("name"),
             _comparable("address").alias("address"),
-            F.when(on_the_globe(), position).alias("position"),
+            *[F.when(on_the_globe(), metres).alias(axis) for axis, metres in position.items()],
         )
     )
 
 
-def _by_combination(rows: DataFrame) -> DataFrame:
+def _uses(trait: str) -> Column:
+    return F.array_contains("traits", trait)
+
+
+def _by_combination(rows: DataFrame, probing: bool) -> DataFrame:
     """Repeat each row for every telling combination of its known ``traits``, with their ``key``.
 
-    Size alone tells nothing, and names and addresses tell only within a ZIP.
+    Size alone tells nothing, and names and addresses tell only within a ZIP. Measured traits enter
+    the key by cells twice their tolerance wide, and a probe tries the two nearest on each axis.
     """
     subsets = chain.from_iterable(combinations(TRAIT_POINTS, size) for size in (1, 2, 3, 4))
     telling = [list(traits) for traits in subsets if traits != ("size",)]
-    uses = {name: F.array_contains("traits", name) for name in TRAIT_POINTS}
-    compared = uses | {"zipcode": uses["name"] | uses["address"]}
-    key = F.xxhash64("traits", *[F.when(used, F.col(name)) for name, used in compared.items()])
-    points = sum(used.cast("int") * TRAIT_POINTS[name] for name, used in uses.items())
-    return (
-        rows.withColumn("traits", F.explode(F.lit(telling)))
-        .where(all_of(~used | F.isnotnull(name) for name, used in uses.items()))
-        .withColumns({"key": key, "points": points})
-    )
+    known = all_of(~_uses(it) | F.isnotnull(_AXES.get(it, [it])[0]) for it in TRAIT_POINTS)
+    rows = rows.withColumn("traits", F.explode(F.lit(telling))).where(known)
+    parts = [F.when(_uses(text), F.struct("zipcode", text)) for text in ("name", "address")]
+    for trait, axes in _AXES.items():
+        for axis in axes:
+            steps = F.col(axis) / (2 * TOLERANCES[trait])
+            cells = [F.floor(steps + shift) for shift in ((-0.5, 0.5) if probing else (0,))]
+            cell = F.explode_outer(F.when(_uses(trait), F.array(*cells)))
+            rows = rows.withColumn(f"cell_{axis}", cell)
+            parts.append(F.struct(F.lit(axis), f"cell_{axis}"))
+    points = sum(_uses(trait).cast("int") * worth for trait, worth in TRAIT_POINTS.items())
+    return rows.withColumns({"key": F.xxhash64("traits", *parts), "points": points})
 
 
 def _with_spellings(leavers: DataFrame, spans: DataFrame, scratch: Scratch) -> DataFrame:
@@ -112,33 +127,74 @@ def link_successors(
     newcomers that fit as well as the chosen one. Above 1, the link needs a person's eye.
     """
     spans = scratch.keep(_lifespans(hospitals, facts))
-    groups = (
-        _by_combination(spans.where("arrived"))
-        .groupBy("key", F.col("first_week").alias("new_first_week"))
-        .agg(F.min("hospital_pk").alias("new_pk"), F.count("*").alias("members"))
+    newcomers = _by_combination(spans.where("arrived"), probing=False)
+    newcomers = newcomers.withColumn("group", F.xxhash64("key", "first_week"))
+    probes = _by_combination(_with_spellings(spans.where("`left`"), spans, scratch), probing=True)
+    probes = scratch.keep(probes.where(~F.col("misspelled") | _uses("name")))
+    options = scratch.keep(_scored(probes, newcomers).where(F.col("score") >= least_score))
+    free = newcomers.select("group", F.col("hospital_pk").alias("new_pk"))
+
+    links = []
+    while not links or not options.isEmpty():
+        free = scratch.keep(free.join(options.select("group").distinct(), "group", "semi"))
+        links.append(scratch.keep(_pair_off(options, free, scratch)))
+        free = free.join(links[-1], "new_pk", "anti")
+        unlinked = options.join(links[-1], "old_pk", "anti")
+        options = scratch.keep(unlinked.join(free.select("group").distinct(), "group", "semi"))
+    return stack(links).select(
+        "old_pk", "new_pk", "old_last_week", "new_first_week", "score", "agrees_on", "equally_good"
     )
-    probes = _by_combination(_with_spellings(spans.where("`left`"), spans, scratch))
-    probes = scratch.keep(probes.where(~F.col("misspelled") | F.array_contains("traits", "name")))
 
+
+def _scored(probes: DataFrame, newcomers: DataFrame) -> DataFrame:
+    """Each leaver with the ``score`` of every ``group`` of newcomers that it may continue in.
+
+    A measured trait is compared with the least box around a group's members, mostly a single one.
+    """
+    axes = list(chain.from_iterable(_AXES.values()))
+    boxes = [F.array(F.min(axis), F.max(axis)).alias(f"box_{axis}") for axis in axes]
+    groups = newcomers.groupBy("key", "group", F.col("first_week").alias("new_first_week"))
+    groups = groups.agg(F.count("*").alias("members"), *boxes)
+
+    def outside(axis: str) -> Column:
+        box = F.col(f"box_{axis}")
+        return F.greatest(box[0] - F.col(axis), F.col(axis) - box[1], F.lit(0))
+
+    close = all_of(
+        ~_uses(trait) | (sum(outside(axis) ** 2 for axis in _AXES[trait]) <= tolerance**2)
+        for trait, tolerance in TOLERANCES.items()
+    )
     gap = F.datediff("new_first_week", "last_week")
     timing = TIMING_POINTS * (1 - F.abs(gap - DAYS_PER_WEEK) / GAP_DAYS[1])
     score = F.col("points") - F.col("misspelled").cast("int") * MISSPELLING_COST + timing
-    leaver = Window.partitionBy("old_pk")
-    best = (
+    best_first = Window.partitionBy("old_pk").orderBy(F.desc("score"))
+    return (
         salted_join(probes, groups, ["key"], ["hospital_pk"])
-        .where(gap.between(*GAP_DAYS) & (F.col("new_first_week") > F.col("first_week")))
+        .where(close & gap.between(*GAP_DAYS) & (F.col("new_first_week") > F.col("first_week")))
         .select(
+            *("group", "members", "new_first_week"),
             F.col("hospital_pk").alias("old_pk"),
-            "new_pk",
             F.col("last_week").alias("old_last_week"),
-            "new_first_week",
             F.round(score, 2).alias("score"),
             F.col("traits").alias("agrees_on"),
-            "members",
         )
-        .where(F.col("score") >= least_score)
-        .withColumn("equally_good", F.sum("members").over(leaver.orderBy(F.desc("score"))))
-        .drop("members")
+        .withColumn("equally_good", F.sum("members").over(best_first))
     )
-    wishes = first_per_key(best, ["old_pk"], [-F.col("score"), "new_pk"])
-    return first_per_key(wishes, ["new_pk"], [-F.col("score"), "old_pk"])
+
+
+def _pair_off(options: DataFrame, free: DataFrame, scratch: Scratch) -> DataFrame:
+    """Give the n-th best of the leavers who like a group most its n-th free newcomer, by key.
+
+    A newcomer who is thus offered to several leavers goes to the one with the best score.
+    """
+    better = [-F.col("score"), "old_pk"]
+    wishes = first_per_key(options, ["old_pk"], [-F.col("score"), "group"])
+    queue = F.struct("group", F.isnull("new_pk").alias("old"))
+    both = stack([wishes, free]).withColumn("queue", queue)
+    turns = with_running_totals(both, ["queue", *better, "new_pk"], scratch, turn=F.lit(1))
+    heads = turns.groupBy("queue").agg(F.min("turn").alias("head"), F.count("*").alias("size"))
+    ranked = salted_join(turns, heads, ["queue"], ["turn"], sizes=heads)
+    ranked = scratch.keep(ranked.withColumn("rank", F.col("turn") - F.col("head")))
+    seats = ranked.where(~F.col("queue.old")).select("group", "rank", "new_pk")
+    paired = ranked.where("queue.old").drop("new_pk").join(seats, ["group", "rank"])
+    return first_per_key(paired, ["new_pk"], better)
