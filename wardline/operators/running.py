@@ -109,7 +109,9 @@ def with_position_among(
     )
     up_to_own = F.call_function("shiftleft", F.col("_bits"), (63 - place).cast("int"))
     shared = [key for key in keys if key in some.columns]
-    placed = some.select("*", word).join(counted, [*shared, "_word"])
+    # As one struct, null keys match in the join.
+    counted = counted.withColumn("_word", F.struct(*shared, "_word")).drop(*shared)
+    placed = some.withColumn("_word", F.struct(*shared, word)).join(counted, "_word")
     return placed.withColumn(name, F.col(name) + F.bit_count(up_to_own)).drop("_word", "_bits")
 
 
