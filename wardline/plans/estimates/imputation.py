@@ -31,7 +31,7 @@ def impute(facts: DataFrame, latest: DataFrame) -> DataFrame:
     """
     hospital = Window.partitionBy("hospital_pk")
     rows = (
-        facts.withColumns({f"usual_{name}": F.avg(name).over(hospital) for name in MEASURES})
+        facts.withColumns({f"usual_{name}": F.median(name).over(hospital) for name in MEASURES})
         .join(latest, "hospital_pk", "left")
         .withColumn("peers", F.struct("type_of_hospital", WEEK))
     )
@@ -84,8 +84,11 @@ def _estimate(name: str) -> Column:
     season, usual = F.col(f"season_{name}"), F.col(f"usual_{name}")
     level = F.last(F.try_divide(name, season), ignorenulls=True)
     hospital = Window.partitionBy("hospital_pk")
-    before, after = level.over(hospital.orderBy(WEEK)), level.over(hospital.orderBy(F.desc(WEEK)))
+    before, after = (
+        F.coalesce(level.over(hospital.orderBy(weeks)), usual) for weeks in (WEEK, F.desc(WEEK))
+    )
     # The median of both neighbours and the usual level, so that one slipped figure cannot spread.
+    # The usual level, itself a median, stands in for the neighbour that an end of a series lacks.
     own = F.greatest(F.least(before, after), F.least(F.greatest(before, after), usual)) * season
     scaled = F.col(f"ratio_{name}") * F.col(f"usual_{_ANCHORS[name]}")
     return F.coalesce(name, F.rint(F.coalesce(own, scaled, f"mean_{name}") * 10) / 10)
