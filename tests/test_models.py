@@ -115,3 +115,16 @@ def test_peer_groups_are_tight_and_numbered_by_size(spark, sample, tmp_path):
     means = rows.groupby("peer_group")[list(peers.TRAITS)].mean()
     assert np.allclose(profiles[list(peers.TRAITS)], means)
     assert profiles.hospitals.sum() == len(rows)
+
+
+def test_every_owner_is_encoded_however_many_there_are(spark, tmp_path):
+    figures = [f"0D AS {name}" for name in ("adult", "pediatric", "icu", "log_beds", "covid_share")]
+    features = spark.range(5000).selectExpr(
+        "string(id) AS hospital_pk",
+        "int(1 + id % 5) AS actual_rating",
+        "array(string(id)) AS tags",
+        *figures,
+    )
+    store = Store(spark, str(tmp_path))
+    assert rating.predict_ratings(features, store).count() == 5000
+    assert len(load_model(store, rating.MODEL).stages[0].vocabulary) == 5000

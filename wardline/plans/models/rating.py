@@ -34,6 +34,9 @@ _SCALES = {
 _PRIOR_HOSPITALS = 4
 _MIDDLE_RATING = 3.0
 
+# The greatest vocabulary that MLlib accepts, so that no state, type or owner is left out.
+_ALL_TAGS = 2**31 - 1
+
 
 def hospital_features(facts: DataFrame, states: DataFrame, latest: DataFrame) -> DataFrame:
     """The model's inputs and the ``actual_rating`` of each hospital with facts and a snapshot."""
@@ -93,15 +96,16 @@ def predict_ratings(features: DataFrame, store: Store) -> DataFrame:
 
 def _encoder() -> Pipeline:
     """Turns features into a vector. It sees no rating, so all folds can share it."""
-    tags = CountVectorizer(inputCol="tags", outputCol="tagged", vocabSize=1024, binary=True)
+    tags = CountVectorizer(inputCol="tags", outputCol="tagged", vocabSize=_ALL_TAGS, binary=True)
     assembler = VectorAssembler(inputCols=["tagged", *_SCALES], outputCol="features")
     return Pipeline(stages=[tags, assembler])
 
 
 def _fit(training: DataFrame, examples: int) -> LinearRegressionModel:
+    """A ridge regression. MLlib solves it directly while features are few, and else by L-BFGS."""
     return LinearRegression(
         labelCol="actual_rating",
         regParam=_PRIOR_HOSPITALS / examples,
         standardization=False,
-        solver="normal",
+        solver="auto",
     ).fit(training)
