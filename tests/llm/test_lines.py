@@ -9,7 +9,7 @@ import xxhash
 
 from tests.llm import support
 from tests.llm.support import documents, prose, reworded
-from wardline.llm.lines import block_masks, remove_repeated_lines
+from wardline.llm.lines import Nearness, remove_repeated_lines
 
 
 def normalised(line: str) -> str:
@@ -40,7 +40,8 @@ def deduplicated(texts: list[str]) -> list[str]:
     links = [
         (a, b)
         for a, b in combinations(forms, 2)
-        if (prints[a] ^ prints[b]).bit_count() <= 3
+        if (prints[a] ^ prints[b]).bit_count() <= 8
+        and any((prints[a] ^ prints[b]) & mask == 0 for mask in Nearness().masks())
         and 5 * edit_distance(a, b) <= max(len(a), len(b))
     ]
     assert len(links) > 50
@@ -56,9 +57,9 @@ def deduplicated(texts: list[str]) -> list[str]:
     return results
 
 
-@pytest.mark.parametrize("lines", [0, 10**6, 10**9, 10**13])
-def test_near_fingerprints_agree_under_some_mask(rng, lines):
-    masks = block_masks(3, lines)
+@pytest.mark.parametrize("blocks", [4, 5, 6, 10])
+def test_near_fingerprints_agree_under_some_mask(rng, blocks):
+    masks = Nearness(blocks).masks()
     for _ in range(2000):
         difference = sum(1 << bit for bit in rng.sample(range(64), 3))
         assert any(difference & mask == 0 for mask in masks)

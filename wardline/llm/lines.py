@@ -1,12 +1,12 @@
 """Remove lines that repeat, exactly or nearly, anywhere in a corpus. No Python runs in tasks.
 
-A line is normalised to its lower-case runs of letters, marks and digits. Two lines are linked if
-the SimHashes of their words differ in few bits and their edit similarity is high. Cut into
-blocks, such fingerprints must agree in all blocks but that few (Manku, Jain and Das Sarma, 2007),
-so equality joins on choices of blocks find every link.
+A line is normalised to its lower-case runs of letters, marks and digits, and fingerprinted by the
+SimHash of those words. Cut into blocks, fingerprints that differ in few bits must agree in all
+blocks but that few (Manku, Jain and Das Sarma, 2007), so equality joins on choices of blocks bring
+them together. Lines that meet are linked if their edit similarity is high.
 """
 
-import math
+from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import combinations, pairwise
 
@@ -25,15 +25,47 @@ _SHORT_WORD_BYTES = 3
 # The most votes that a lane of eight bits can count without touching a sum's sign.
 _STRETCH_WORDS = 127
 
+# In a bucket up to this size, fingerprints are compared before any text is fetched.
+_CROWD = 10_000
+
+
+@dataclass(frozen=True)
+class Nearness:
+    """When two lines are linked.
+
+    Their fingerprints must agree in all but ``sure_distance`` of ``blocks`` blocks, which those
+    within that many bits always do, and differ in at most ``max_distance`` bits. Then one minus the
+    edit distance over the greater length, in normalised characters, must reach ``min_similarity``.
+
+    Five blocks give keys of 25 bits. For billions of lines, more blocks save chance meetings.
+    """
+
+    blocks: int = 5
+    sure_distance: int = 3
+    max_distance: int = 8
+    min_similarity: float = 0.8
+
+    def __post_init__(self) -> None:
+        if not 0 <= self.sure_distance < self.blocks <= 64:
+            raise ValueError("There must be more blocks than bits of sure distance, and 64 at most")
+
+    def masks(self) -> list[int]:
+        """One mask for each choice of the blocks that must agree."""
+        cuts = [64 * block // self.blocks for block in range(self.blocks + 1)]
+        blocks = [(1 << stop) - (1 << start) for start, stop in pairwise(cuts)]
+        return [sum(chosen) for chosen in combinations(blocks, self.blocks - self.sure_distance)]
+
+    def allows(self, difference: Column) -> Column:
+        """Whether fingerprints with this exclusive or are near enough."""
+        return F.bit_count(difference) <= self.max_distance
+
 
 def remove_repeated_lines(
-    docs: DataFrame, max_distance: int = 3, min_similarity: float = 0.8, count_as: str | None = None
+    docs: DataFrame, nearness: Nearness = Nearness(), count_as: str | None = None
 ) -> DataFrame:
     """``docs`` with only the first line of each connected group left in ``text``.
 
-    Lines end at line feeds. First means by ``doc_id``, nulls last, and then by position. Lines are
-    linked if their fingerprints differ in at most ``max_distance`` bits and one minus the edit
-    distance over the greater length, in normalised characters, is at least ``min_similarity``.
+    Lines end at line feeds. First means by ``doc_id``, nulls last, and then by position.
 
     Every row is returned, and ``count_as`` names a column for the number of lines that it lost.
     Lines without words, such as blank lines and rules, always stay. A null text stays null, and a
@@ -43,15 +75,14 @@ def remove_repeated_lines(
     with workspace(docs.sparkSession) as scratch:
         occurrences = scratch.keep(fingerprint_lines(docs))
         lines = distinct_pieces(occurrences, scratch)
-        entries = _block_entries(lines, block_masks(max_distance, lines.count()))
         # Most buckets of two are chance meetings, and their members' distance is an aggregate.
-        promising = (F.count("*") > 2) | (F.bit_count(F.bit_xor("simhash")) <= max_distance)
-        members = shared_buckets(entries, scratch, promising)
+        promising = (F.count("*") > 2) | nearness.allows(F.bit_xor("simhash"))
+        met = shared_buckets(_block_entries(lines, nearness.masks()), scratch, promising)
+        members = shared_buckets(scratch.keep(_with_near_partner(met, nearness)), scratch)
         payloads = scratch.keep(_payloads(docs, lines, members))
-        check = partial(_is_link, max_distance=max_distance, min_similarity=min_similarity)
-        groups = linked_groups(members, payloads, check, scratch)
-        marked = with_repeats(docs, occurrences, lines, groups, scratch)
-    text, removed = F.col("row.text"), F.col("repeats.place.line")
+        groups = linked_groups(members, payloads, partial(_is_link, nearness), scratch)
+        marked = with_repeats(docs, occurrences, lines, groups, F.col("place.line"), scratch)
+    text, removed = F.col("row.text"), F.col("repeats")
     rest = F.when(F.isnull(removed), text).otherwise(_without_lines(text, removed))
     counted = {count_as: F.zeroifnull(F.array_size(removed))} if count_as else {}
     return unpacked(marked, text=rest, **counted)
@@ -126,19 +157,6 @@ def _majority(votes: list[Column], voters: Column) -> Column:
     return reduce(lambda a, b: a.bitwiseOR(b), placed).alias("simhash")
 
 
-def block_masks(max_distance: int, lines: int) -> list[int]:
-    """Masks such that fingerprints within ``max_distance`` bits are equal under at least one.
-
-    More blocks give more masks of more bits. The fewest are taken that leave an unrelated line
-    alone in seven of eight buckets. The links found are the same for any number.
-    """
-    bits = min(math.log2(8 * max(lines, 1)), 45)
-    blocks = max(max_distance + 1, math.ceil(64 * max_distance / (64 - bits)))
-    cuts = [64 * block // blocks for block in range(blocks + 1)]
-    masks = [(1 << stop) - (1 << start) for start, stop in pairwise(cuts)]
-    return [sum(chosen) for chosen in combinations(masks, blocks - max_distance)]
-
-
 def _block_entries(lines: DataFrame, masks: list[int]) -> DataFrame:
     signed = F.array(*[F.lit(mask - (mask >> 63 << 64)).cast("long") for mask in masks])
     masked = lines.select("node", "digest.simhash", F.explode(signed).alias("mask"))
@@ -146,17 +164,30 @@ def _block_entries(lines: DataFrame, masks: list[int]) -> DataFrame:
     return masked.select(bucket.alias("bucket"), "node", "simhash")
 
 
+def _with_near_partner(members: DataFrame, nearness: Nearness) -> DataFrame:
+    """The members that have a near fingerprint in their bucket, and all those of crowds."""
+    is_crowd = F.col("size") > _CROWD
+    own, other = (members.where(~is_crowd).alias(name) for name in ("own", "other"))
+    is_partner = (
+        (F.col("own.bucket") == F.col("other.bucket"))
+        & (F.col("own.node") != F.col("other.node"))
+        & nearness.allows(F.col("own.simhash").bitwiseXOR(F.col("other.simhash")))
+    )
+    partnered = own.join(other, is_partner, "semi")
+    return partnered.union(members.where(is_crowd)).select("bucket", "node")
+
+
 def _payloads(docs: DataFrame, lines: DataFrame, members: DataFrame) -> DataFrame:
     def pick(all_lines: Column) -> Column:
         return F.transform(
             "wanted",
-            lambda it: F.struct(it.node.alias("node"), all_lines[it.place.line].alias("line")),
+            lambda it: F.struct(it.node, it.digest.simhash, all_lines[it.place.line]),
         )
 
     picked = texts_holding(docs, lines, members).select(F.inline(let(F.split("text", "\n"), pick)))
     worded = (
-        picked.distinct()
-        .join(lines.select("node", "digest.simhash"), "node")
+        picked.toDF("node", "simhash", "line")
+        .distinct()
         .withColumn("words", evaluated_once(_words(F.col("line"))))
         .withColumn("text", F.array_join("words", " "))
     )
@@ -179,20 +210,21 @@ def _word_symbols(words: Column) -> Column:
     return F.decode(F.unhex(F.array_join(F.transform(words, code_point), "")), "UTF-32")
 
 
-def _is_link(a: Column, b: Column, max_distance: int, min_similarity: float) -> Column:
+def _is_link(nearness: Nearness, a: Column, b: Column) -> Column:
     """The exact check, cheapest test first.
 
     Edit distance takes quadratic time, so it is first taken over words. If even that many edits of
     the longest word are allowed, the characters need not be compared.
     """
-    allowed = F.floor(F.greatest(a.length, b.length) * (1 - min_similarity) + 1e-9).cast("int")
+    share = 1 - nearness.min_similarity
+    allowed = F.floor(F.greatest(a.length, b.length) * share + 1e-9).cast("int")
     allowed_words = F.floor(allowed / (F.greatest(a.longest_word, b.longest_word) + 1)).cast("int")
 
     def within(field: str, edits: Column) -> Column:
         return F.call_function("levenshtein", a[field], b[field], edits) >= 0
 
     return (
-        (F.bit_count(a.simhash.bitwiseXOR(b.simhash)) <= max_distance)
+        nearness.allows(a.simhash.bitwiseXOR(b.simhash))
         & (F.abs(a.length - b.length) <= allowed)
         & (within("symbols", allowed_words) | within("text", allowed))
     )

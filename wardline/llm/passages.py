@@ -87,8 +87,8 @@ def remove_repeated_passages(docs: DataFrame, matching: Matching = Matching()) -
         )
         check = partial(_is_similar, min_similarity=matching.min_similarity)
         groups = linked_groups(members, scratch.keep(shingled.distinct()), check, scratch)
-        marked = with_repeats(docs, occurrences, pieces, groups, scratch)
-    spanned = marked.withColumn("spans", _spans(F.col("repeats")))
+        marked = with_repeats(docs, occurrences, pieces, groups, _span(), scratch)
+    spanned = marked.withColumn("spans", F.coalesce(F.sort_array("repeats"), F.array()))
     spans_type = spanned.schema["spans"].dataType.simpleString()
     cut = F.arrow_udf(_cut_texts, f"text string, removed_chars long, removed {spans_type}")
     return with_fields(spanned, cut(F.make_valid_utf8("row.text"), "spans"))
@@ -213,18 +213,13 @@ def _is_similar(a: Column, b: Column, min_similarity: float) -> Column:
     return (F.least(F.size(a), F.size(b)) >= needed) & (F.size(F.array_intersect(a, b)) >= needed)
 
 
-def _spans(repeats: Column) -> Column:
-    """The repeats in order, as ``start``, ``end``, ``kept_doc_id`` and ``kept_start``."""
-
-    def span(repeat: Column) -> Column:
-        return F.struct(
-            repeat.place.start.alias("start"),
-            repeat.place.end.alias("end"),
-            repeat.leader.document.doc_id.alias("kept_doc_id"),
-            repeat.leader.start.alias("kept_start"),
-        )
-
-    return F.coalesce(F.sort_array(F.transform(repeats, span)), F.array())
+def _span() -> Column:
+    return F.struct(
+        "place.start",
+        "place.end",
+        F.col("leader.document.doc_id").alias("kept_doc_id"),
+        F.col("leader.start").alias("kept_start"),
+    )
 
 
 def _cut_texts(texts: pa.Array, spans: pa.Array) -> pa.Array:

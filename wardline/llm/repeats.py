@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wardline.llm.buckets import with_leader
 from wardline.llm.documents import document_key, packed, whole_text
-from wardline.operators.keys import among
+from wardline.operators.keys import among, probably_among
 from wardline.operators.skew import salted_join
 from wardline.sources.scratch import Scratch, materialize
 
@@ -21,45 +21,55 @@ def distinct_pieces(occurrences: DataFrame, scratch: Scratch, *carried: Column)
     Pieces with more copies get lower numbers. They are likely the originals from which near copies
     were made, and the least node of a bucket is always one of its pivots.
     """
-    pieces = occurrences.groupBy("digest").agg(
+    # Spark sorts much faster by a plain number than by a struct.
+    leading = F.xxhash64("digest").alias("leading")
+    pieces = occurrences.groupBy(leading, "digest").agg(
         F.min("place").alias("first"), F.count("*").alias("copies"), *carried
     )
     precedence = F.shiftleft(F.floor(F.log2("copies")), 56)
-    return scratch.keep(pieces.withColumn("node", F.monotonically_increasing_id() - precedence))
+    node = F.monotonically_increasing_id() - precedence
+    return scratch.keep(pieces.drop("leading").withColumn("node", node))
 
 
 def texts_holding(docs: DataFrame, pieces: DataFrame, members: DataFrame) -> DataFrame:
     """The ``text`` of documents, with the ``wanted`` nodes that first occur there and where."""
+    place = F.col("first").alias("place")
     wanted = (
         among(pieces, members, ["node"])
         .groupBy("first.document")
-        .agg(F.collect_list(F.struct("node", F.col("first").alias("place"))).alias("wanted"))
+        .agg(F.collect_list(F.struct("node", "digest", place)).alias("wanted"))
     )
     texts = docs.select(document_key(), whole_text().alias("text"))
     return texts.join(wanted.hint("shuffle_hash"), "document").select("text", "wanted")
 
 
 def with_repeats(
-    docs: DataFrame, occurrences: DataFrame, pieces: DataFrame, groups: DataFrame, scratch: Scratch
+    docs: DataFrame,
+    occurrences: DataFrame,
+    pieces: DataFrame,
+    groups: DataFrame,
+    described: Column,
+    scratch: Scratch,
 ) -> DataFrame:
-    """The packed documents with their ``repeats``, or null: each one's ``place`` and ``leader``.
+    """The packed documents with the set of their ``repeats``, or null.
 
-    The leader is the first place in the piece's group, and every other place is a repeat. The
-    result stays readable after ``scratch`` is freed.
+    The ``leader`` is the first ``place`` in a piece's group. Every other place is a repeat, and is
+    ``described`` by an expression of those two. The result stays readable after ``scratch``.
     """
-    led = with_leader(pieces, groups, scratch)
-    repeated = led.where((F.col("copies") > 1) | (F.col("first") != F.col("leader")))
+    linked = among(pieces.where(F.col("copies") == 1), groups, ["node"])
+    several = pieces.where(F.col("copies") > 1).unionByName(linked)
+    several = scratch.keep(several.select("node", "digest", "first", F.col("copies").alias("size")))
     repeats = salted_join(
-        occurrences.select("digest", "place"),
-        repeated.select("digest", "leader").hint("shuffle_hash"),
+        probably_among(occurrences.select("digest", "place"), several, ["digest"]),
+        with_leader(several, groups, scratch).select("digest", "leader").hint("shuffle_hash"),
         ["digest"],
         ["place"],
-        sizes=pieces.withColumnRenamed("copies", "size"),
+        sizes=several,
     )
     listed = (
         repeats.where(F.col("place") != F.col("leader"))
         .groupBy("place.document")
-        .agg(F.collect_set(F.struct("place", "leader")).alias("repeats"))
+        .agg(F.collect_set(described).alias("repeats"))
     )
     keyed = packed(docs, document_key())
     return keyed.join(materialize(listed).hint("shuffle_hash"), "document", "left")
