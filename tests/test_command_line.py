@@ -161,7 +161,7 @@ def test_files_that_cannot_load_say_why(spark, store, tmp_path):
 
 def test_inch_marks_lose_no_row_and_an_open_quote_refuses_the_file(spark, store, tmp_path):
     header = [*CAPACITY.headers, "remarks"]
-    rows = [capacity_row(str(it), remarks='snow 12"' if it in (2, 9) else "") for it in range(10)]
+    rows = [capacity_row(str(it), remarks='snow 12"' if it in (1, 8) else "") for it in range(10)]
     text = "\n".join([",".join(header), *[",".join(it.get(n, "") for n in header) for it in rows]])
     (tmp_path / "a.csv").write_text(text)
     (tmp_path / "b.csv").write_text(text + '"cut off')
