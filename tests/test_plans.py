@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether a query holds up on a cluster."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import DataFrame
@@ -14,9 +15,9 @@ from wardline.sources.store import open_tables, working_copy
 # The JVM does not compile a method with more bytecode than this.
 JIT_LIMIT = 8000
 
-# The queries whose work is all in the plan that they return.
-LAZY_PACKAGES = ("audits", "reports", "trends", "geography", "identity", "estimates")
-LAZY = [name for name, it in QUERIES.items() if it.__module__.split(".")[-2] in LAZY_PACKAGES]
+# The columns of all that asks to be broadcast, and what bounds it: the calendar, counted levels of
+# a spatial search, counted graphs, fixed numbers of hash slots or of partitions.
+BOUNDED = r"\b(\w*week\w*|radius|_into|next_root|_slot|_word|_range)#"
 
 
 @pytest.fixture
@@ -39,14 +40,28 @@ def stored(spark, sample) -> str:
     return working_copy(open_tables(spark, sample), *STORED_TABLES).root
 
 
-@pytest.mark.parametrize("name", LAZY)
-def test_no_python_no_cross_join_and_no_forced_broadcast(spark, sample, explain, configure, name):
+def test_no_python_no_cross_join_and_no_unbounded_broadcast(spark, sample, configure, intermediate):
+    """In the result of every query, and in every table that it writes to scratch space."""
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    plan = explain(QUERIES[name](spark, sample))
-    assert not re.search("Python|Pandas|CartesianProduct|NestedLoopJoin", plan)
-    # Only the calendar and the counted upper levels of a spatial search ask to be broadcast.
-    for columns in re.findall(r"BroadcastExchange\nInput \[\d+\]: (.*)", plan):
-        assert re.search("week|radius", columns) and "hospital_pk" not in columns
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        results = list(pool.map(lambda query: query(spark, sample), QUERIES.values()))
+    for frame in results + intermediate:
+        plan = spark._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+        assert not re.search("Python|Pandas|CartesianProduct|NestedLoopJoin", plan.split("\n\n")[0])
+        for columns in re.findall(r"BroadcastExchange\nInput \[\d+\]: (.*)", plan):
+            assert re.search(BOUNDED, columns) and "hospital_pk" not in columns
+
+
+def test_the_five_weeks_are_pushed_into_a_plain_scan(spark, sample, explain):
+    plan = explain(QUERIES["bed_summary_5_weeks"](spark, sample))
+    (weeks,) = re.findall(r"PushedFilters: .*In\(collection_week, \[(.*?)\]", plan)
+    assert len(weeks.split(",")) == 5 and plan.count("weekly_logs") == 1
+
+
+def test_a_store_knows_its_weeks_without_reading_facts(spark, sample, stored, monkeypatch):
+    store = open_tables(spark, stored)
+    monkeypatch.setattr(store, "read", None)
+    assert store.weeks() == open_tables(spark, sample).weeks()
 
 
 @pytest.mark.parametrize(
