@@ -16,8 +16,8 @@ from wardline.sources.store import open_tables, working_copy
 JIT_LIMIT = 8000
 
 # The columns of all that asks to be broadcast, and what bounds it: the calendar, counted levels of
-# a spatial search, counted graphs, fixed numbers of hash slots or of partitions.
-BOUNDED = r"\b(\w*week\w*|radius|_into|next_root|_slot|_word|_range)#"
+# a spatial search, counted graphs, hash slots, partitions, and the files of a batch.
+BOUNDED = r"\b(\w*week\w*|radius|_into|next_root|_slot|_word|_range|offending_rows)#"
 
 
 @pytest.fixture

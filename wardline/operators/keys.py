@@ -41,7 +41,7 @@ def sharing_dates(stored: DataFrame, rows: DataFrame, date: str) -> DataFrame:
 
     The list of dates is as small as the calendar, however many rows carry them.
     """
-    dates = rows.select(date).distinct().agg(F.collect_list(date)).scalar()
+    dates = rows.agg(F.collect_set(date)).scalar()
     return stored.where(F.array_contains(dates, F.col(date)))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wardline.functions.rules import has_complete_place
-from wardline.operators.keys import among, first_per_key, last_per_key, probably_among
+from wardline.operators.keys import first_per_key, last_per_key, probably_among
 from wardline.operators.reshape import conform, stack
 from wardline.schema import (
     CODE_LENGTH,
@@ -91,10 +91,10 @@ def claimed_hospitals(winners: DataFrame) -> DataFrame:
     return winners.select("hospital_pk", "identity.*", "site.*").select(*HOSPITAL.columns)
 
 
-def changed_hospitals(hospitals: DataFrame, rows: DataFrame) -> DataFrame:
-    """The hospitals that checked rows add or change, each feed overwriting its own columns."""
-    touched = among(hospitals, rows, HOSPITAL.key)
-    return claimed_hospitals(winning_claims(claims(touched).union(claims(rows)))).subtract(touched)
+def changed_hospitals(hospitals: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The hospitals that the :func:`winning_claims` of a delivery add or change."""
+    touched = probably_among(hospitals, arrived, HOSPITAL.key)
+    return claimed_hospitals(winning_claims(claims(touched).union(arrived))).subtract(touched)
 
 
 def _by_arrival() -> WindowSpec:

@@ -16,7 +16,7 @@ from wardline.functions.rules import has_complete_place
 from wardline.operators.keys import probably_among, sharing_dates
 from wardline.operators.reshape import conform, stack
 from wardline.operators.skew import salt
-from wardline.plans.dimensions import changed_hospitals
+from wardline.plans.dimensions import changed_hospitals, claims, winning_claims
 from wardline.plans.feeds.cleaning import check, is_valid, is_well_formed
 from wardline.plans.loads.admission import ALREADY_STORED, NO_LOCATION, REPEAT
 from wardline.schema import FEED_ORDER, HOSPITAL, LOCATIONS, Feed, Table
@@ -71,9 +71,10 @@ def absorb(
 
     located = {feed: _locate(rows, unstored, trust) for feed, rows in checked.items()}
     describing = stack(located.values()).where(trusted & F.col("located"))
-    change.revise(HOSPITAL, changed_hospitals(store.hospitals, describing))
+    contests = [_contested_keys(store, feed, rows) for feed, rows in located.items()]
+    arrived, *contests = scratch.keep_all(winning_claims(claims(describing)), *contests)
+    change.revise(HOSPITAL, changed_hospitals(store.hospitals, arrived))
 
-    contests = scratch.keep_all(*[_contested_keys(store, *pair) for pair in located.items()])
     for (feed, rows), contested in zip(located.items(), contests, strict=True):
         decided = scratch.keep(_decide(feed, rows, contested))
         inserted = decided.where(F.col("outcome") == INSERTED)
