@@ -28,6 +28,9 @@ _STRETCH_WORDS = 127
 # In a bucket up to this size, fingerprints are compared before any text is fetched.
 _CROWD = 10_000
 
+# The most characters, a following space included, behind one symbol of the quick comparison.
+_CHUNK = 8
+
 
 @dataclass(frozen=True)
 class Nearness:
@@ -185,40 +188,30 @@ def _payloads(docs: DataFrame, lines: DataFrame, members: DataFrame) -> DataFram
         )
 
     picked = texts_holding(docs, lines, members).select(F.inline(let(F.split("text", "\n"), pick)))
-    worded = (
-        picked.toDF("node", "simhash", "line")
-        .distinct()
-        .withColumn("words", evaluated_once(_words(F.col("line"))))
-        .withColumn("text", F.array_join("words", " "))
-    )
-    payload = F.struct(
-        "simhash",
-        "text",
-        F.length("text").alias("length"),
-        _word_symbols(F.col("words")).alias("symbols"),
-        F.array_max(F.transform("words", lambda word: F.length(word))).alias("longest_word"),
-    )
-    return worded.select("node", payload.alias("payload"))
+    normalised = evaluated_once(F.array_join(_words(F.col("line")), " "))
+    texts = picked.toDF("node", "simhash", "line").distinct().withColumn("text", normalised)
+    length, symbols = F.length("text").alias("length"), _symbols(F.col("text")).alias("symbols")
+    return texts.select("node", F.struct("simhash", "text", length, symbols).alias("payload"))
 
 
-def _word_symbols(words: Column) -> Column:
-    """A string with one character for each word, hashed into the million code points from 2^16."""
+def _symbols(text: Column) -> Column:
+    """One character for each chunk of a word, hashed into the million code points from 2^16."""
 
-    def code_point(word: Column) -> Column:
-        return F.lpad(F.hex(F.pmod(F.xxhash64(word), F.lit(2**20)) + 2**16), 8, "0")
+    def code_point(chunk: Column) -> Column:
+        return F.lpad(F.hex(F.pmod(F.xxhash64(chunk), F.lit(2**20)) + 2**16), 8, "0")
 
-    return F.decode(F.unhex(F.array_join(F.transform(words, code_point), "")), "UTF-32")
+    chunks = F.regexp_extract_all(text, F.lit(f"[^ ]{{1,{_CHUNK - 1}}} ?"), 0)
+    return F.decode(F.unhex(F.array_join(F.transform(chunks, code_point), "")), "UTF-32")
 
 
 def _is_link(nearness: Nearness, a: Column, b: Column) -> Column:
     """The exact check, cheapest test first.
 
-    Edit distance takes quadratic time, so it is first taken over words. If even that many edits of
-    the longest word are allowed, the characters need not be compared.
+    Edit distance takes quadratic time, so it is first taken over chunks of words. If that many
+    edits of whole chunks are allowed, the characters need not be compared.
     """
     share = 1 - nearness.min_similarity
     allowed = F.floor(F.greatest(a.length, b.length) * share + 1e-9).cast("int")
-    allowed_words = F.floor(allowed / (F.greatest(a.longest_word, b.longest_word) + 1)).cast("int")
 
     def within(field: str, edits: Column) -> Column:
         return F.call_function("levenshtein", a[field], b[field], edits) >= 0
@@ -226,7 +219,7 @@ def _is_link(nearness: Nearness, a: Column, b: Column) -> Column:
     return (
         nearness.allows(a.simhash.bitwiseXOR(b.simhash))
         & (F.abs(a.length - b.length) <= allowed)
-        & (within("symbols", allowed_words) | within("text", allowed))
+        & (within("symbols", (allowed / _CHUNK).cast("int")) | within("text", allowed))
     )
 
 
