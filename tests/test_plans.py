@@ -45,11 +45,13 @@ def test_no_python_no_cross_join_and_no_unbounded_broadcast(spark, sample, confi
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     with ThreadPoolExecutor(max_workers=6) as pool:
         results = list(pool.map(lambda query: query(spark, sample), QUERIES.values()))
+    forbidden, broadcast = [], []
     for frame in results + intermediate:
         plan = spark._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
-        assert not re.search("Python|Pandas|CartesianProduct|NestedLoopJoin", plan.split("\n\n")[0])
-        for columns in re.findall(r"BroadcastExchange\nInput \[\d+\]: (.*)", plan):
-            assert re.search(BOUNDED, columns) and "hospital_pk" not in columns
+        forbidden += re.findall("Python|Pandas|Cartesian|NestedLoop", plan.partition("\n\n")[0])
+        broadcast += re.findall(r"BroadcastExchange\nInput \[\d+\]: (.*)", plan)
+    unbounded = [it for it in broadcast if "hospital_pk" in it or not re.search(BOUNDED, it)]
+    assert not forbidden + unbounded, forbidden + unbounded
 
 
 def test_the_five_weeks_are_pushed_into_a_plain_scan(spark, sample, explain):
