@@ -17,7 +17,7 @@ from wardline.functions.logic import evaluated_once, let
 from wardline.llm.buckets import linked_groups, shared_buckets
 from wardline.llm.documents import document_key, unpacked, whole_text
 from wardline.llm.repeats import distinct_pieces, texts_holding, with_repeats
-from wardline.sources.scratch import workspace
+from wardline.sources.scratch import Scratch, workspace
 
 _WORD = r"[\p{L}\p{N}\p{M}]+"
 _SHORT_WORD_BYTES = 3
@@ -82,7 +82,7 @@ def remove_repeated_lines(
         promising = (F.count("*") > 2) | nearness.allows(F.bit_xor("simhash"))
         met = shared_buckets(_block_entries(lines, nearness.masks()), scratch, promising)
         members = shared_buckets(scratch.keep(_with_near_partner(met, nearness)), scratch)
-        payloads = scratch.keep(_payloads(docs, lines, members))
+        payloads = scratch.keep(_payloads(docs, lines, members, scratch))
         groups = linked_groups(members, payloads, partial(_is_link, nearness), scratch)
         marked = with_repeats(docs, occurrences, lines, groups, F.col("place.line"), scratch)
     text, removed = F.col("row.text"), F.col("repeats")
@@ -180,14 +180,15 @@ def _with_near_partner(members: DataFrame, nearness: Nearness) -> DataFrame:
     return partnered.union(members.where(is_crowd)).select("bucket", "node")
 
 
-def _payloads(docs: DataFrame, lines: DataFrame, members: DataFrame) -> DataFrame:
+def _payloads(docs: DataFrame, lines: DataFrame, members: DataFrame, scratch: Scratch) -> DataFrame:
     def pick(all_lines: Column) -> Column:
         return F.transform(
             "wanted",
             lambda it: F.struct(it.node, it.digest.simhash, all_lines[it.place.line]),
         )
 
-    picked = texts_holding(docs, lines, members).select(F.inline(let(F.split("text", "\n"), pick)))
+    holding = texts_holding(docs, lines, members, scratch)
+    picked = holding.select(F.inline(let(F.split("text", "\n"), pick)))
     normalised = evaluated_once(F.array_join(_words(F.col("line")), " "))
     texts = picked.toDF("node", "simhash", "line").distinct().withColumn("text", normalised)
     length, symbols = F.length("text").alias("length"), _symbols(F.col("text")).alias("symbols")

@@ -82,7 +82,7 @@ def remove_repeated_passages(docs: DataFrame, matching: Matching = Matching()) -
     with workspace(docs.sparkSession) as scratch:
         occurrences, pieces = _occurrences_and_pieces(docs, matching, scratch)
         members = shared_buckets(pieces.select(F.explode("bands").alias("bucket"), "node"), scratch)
-        shingled = texts_holding(docs, pieces, members).mapInArrow(
+        shingled = texts_holding(docs, pieces, members, scratch).mapInArrow(
             partial(_shingle_sets, matching=matching), "node long, payload array<long>"
         )
         check = partial(_is_similar, min_similarity=matching.min_similarity)

@@ -31,16 +31,19 @@ def distinct_pieces(occurrences: DataFrame, scratch: Scratch, *carried: Column)
     return scratch.keep(pieces.drop("leading").withColumn("node", node))
 
 
-def texts_holding(docs: DataFrame, pieces: DataFrame, members: DataFrame) -> DataFrame:
+def texts_holding(
+    docs: DataFrame, pieces: DataFrame, members: DataFrame, scratch: Scratch
+) -> DataFrame:
     """The ``text`` of documents, with the ``wanted`` nodes that first occur there and where."""
     place = F.col("first").alias("place")
-    wanted = (
+    wanted = scratch.keep(
         among(pieces, members, ["node"])
         .groupBy("first.document")
         .agg(F.collect_list(F.struct("node", "digest", place)).alias("wanted"))
     )
     texts = docs.select(document_key(), whole_text().alias("text"))
-    return texts.join(wanted.hint("shuffle_hash"), "document").select("text", "wanted")
+    likely = probably_among(texts, wanted, ["document"])
+    return likely.join(wanted.hint("shuffle_hash"), "document").select("text", "wanted")
 
 
 def with_repeats(
