@@ -100,5 +100,22 @@ def test_odd_rows(spark):
     assert sorted(found, key=str) == sorted([(it[0], *it[2:]) for it in cases], key=str)
 
 
+def test_very_long_near_copies_are_linked(spark, rng):
+    line = prose(rng, 150_000)
+    docs = documents(spark, [(1, line), (2, reworded(rng, line, edits=20))])
+    assert sorted(remove_repeated_lines(docs).collect()) == [(1, line), (2, "")]
+
+
+def test_words_that_are_added_or_lost_count_like_other_edits(spark, rng):
+    texts = []
+    for _ in range(60):
+        words = support.words(rng, rng.randint(40, 60))
+        place = rng.randrange(len(words))
+        shorter, longer = words[:place] + words[place + 1 :], [*words, *support.words(rng, 1)]
+        texts += map(" ".join, (words, shorter, longer))
+    result = remove_repeated_lines(documents(spark, enumerate(texts)))
+    assert [row.text for row in sorted(result.collect())] == deduplicated(texts)
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_lines(documents(spark, [])).collect() == []

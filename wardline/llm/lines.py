@@ -6,6 +6,7 @@ blocks but that few (Manku, Jain and Das Sarma, 2007), so equality joins on choi
 them together. Lines that meet are linked if their edit similarity is high.
 """
 
+import operator
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import combinations, pairwise
@@ -208,8 +209,9 @@ def _symbols(text: Column) -> Column:
 def _is_link(nearness: Nearness, a: Column, b: Column) -> Column:
     """The exact check, cheapest test first.
 
-    Edit distance takes quadratic time, so it is first taken over chunks of words. If that many
-    edits of whole chunks are allowed, the characters need not be compared.
+    Edit distance takes quadratic time, so two upper bounds come first: the edits that turn each
+    word into the one at its place, and the edits of whole chunks of words. If either is allowed,
+    the lines need not be compared character by character.
     """
     share = 1 - nearness.min_similarity
     allowed = F.floor(F.greatest(a.length, b.length) * share + 1e-9).cast("int")
@@ -217,13 +219,25 @@ def _is_link(nearness: Nearness, a: Column, b: Column) -> Column:
     def within(field: str, edits: Column) -> Column:
         return F.call_function("levenshtein", a[field], b[field], edits) >= 0
 
+    word_by_word = _edits_in_place(a.text, b.text) <= allowed
+    chunk_by_chunk = within("symbols", (allowed / _CHUNK).cast("int"))
     return (
         nearness.allows(a.simhash.bitwiseXOR(b.simhash))
         & (F.abs(a.length - b.length) <= allowed)
-        & (within("symbols", (allowed / _CHUNK).cast("int")) | within("text", allowed))
+        & (word_by_word | chunk_by_chunk | within("text", allowed))
     )
 
 
+def _edits_in_place(a: Column, b: Column) -> Column:
+    """At least the edit distance, in one pass over the words. Tight if they were only replaced."""
+
+    def edits(own: Column, other: Column) -> Column:
+        surplus = F.length(F.coalesce(own, other)) + 1
+        return F.when(own == other, 0).otherwise(F.coalesce(F.levenshtein(own, other), surplus))
+
+    return F.aggregate(F.zip_with(F.split(a, " "), F.split(b, " "), edits), F.lit(0), operator.add)
+
+
 def _without_lines(text: Column, removed: Column) -> Column:
     def others(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
