@@ -1,49 +1,42 @@
 """Fuzzy line deduplication against all pairs."""
 
-from itertools import combinations, pairwise
+from collections import defaultdict
+from itertools import combinations, product
 
-import numpy as np
-import pytest
 import regex
-import xxhash
 
 from tests.llm import support
 from tests.llm.support import documents, prose, reworded
-from wardline.llm.lines import Nearness, remove_repeated_lines
+from wardline.llm.lines import remove_repeated_lines
 
 
 def normalised(line: str) -> str:
     return " ".join(regex.findall(r"[\p{L}\p{N}\p{M}]+", line.lower()))
 
 
-def simhash(line: str) -> int:
-    hashes = []
-    for before, word in pairwise([None, *line.encode().split()]):
-        seed = xxhash.xxh64_intdigest(before, 42) if before and len(word) <= 3 else 42
-        if word != before:
-            hashes.append(xxhash.xxh64_intdigest(word, seed))
-    return support.majority_bits(hashes)
+def edit_distance(a: str, b: str) -> int:
+    """The Levenshtein distance, with a column of the table in the bits of two numbers (Myers)."""
+    places = defaultdict(int)
+    for place, character in enumerate(a):
+        places[character] |= 1 << place
+    ones = (1 << len(a)) - 1
+    up, down = ones, 0
+    for character in b:
+        equal = places[character]
+        level = (((equal & up) + up) ^ up) | equal | down
+        more, less = (down | ~(level | up)) << 1 | 1, (up & level) << 1
+        up, down = (less | ~(level | more)) & ones, more & level & ones
+    return len(b) + up.bit_count() - down.bit_count()
 
 
-def edit_distance(a: str, b: str) -> int:
-    steps, characters = np.arange(len(b) + 1), np.array(list(b))
-    row = steps
-    for number, character in enumerate(a, start=1):
-        row = np.append(number, np.minimum(row[1:] + 1, row[:-1] + (characters != character)))
-        row = np.minimum.accumulate(row - steps) + steps
-    return row[-1]
+def is_near(a: str, b: str) -> bool:
+    allowed = max(len(a), len(b)) // 5
+    return abs(len(a) - len(b)) <= allowed and edit_distance(a, b) <= allowed
 
 
 def deduplicated(texts: list[str]) -> list[str]:
     forms = {normalised(line) for text in texts for line in text.split("\n")} - {""}
-    prints = {form: simhash(form) for form in forms}
-    links = [
-        (a, b)
-        for a, b in combinations(forms, 2)
-        if (prints[a] ^ prints[b]).bit_count() <= 8
-        and any((prints[a] ^ prints[b]) & mask == 0 for mask in Nearness().masks())
-        and 5 * edit_distance(a, b) <= max(len(a), len(b))
-    ]
+    links = [(a, b) for a, b in combinations(forms, 2) if is_near(a, b)]
     assert len(links) > 50
     group, seen, results = support.least_reachable(forms, links), set(), []
     for text in texts:
@@ -57,12 +50,30 @@ def deduplicated(texts: list[str]) -> list[str]:
     return results
 
 
-@pytest.mark.parametrize("blocks", [4, 5, 6, 10])
-def test_near_fingerprints_agree_under_some_mask(rng, blocks):
-    masks = Nearness(blocks).masks()
-    for _ in range(2000):
-        difference = sum(1 << bit for bit in rng.sample(range(64), 3))
-        assert any(difference & mask == 0 for mask in masks)
+def mistyped(rng, line: str, typos: int) -> str:
+    characters = list(line)
+    for place in rng.sample(range(len(line)), typos):
+        characters[place] = rng.choice(["", "7", f"{line[place]}7"])
+    return "".join(characters)
+
+
+def test_recall_against_edit_similarity_alone(spark, rng):
+    edits = [
+        lambda line: mistyped(rng, line, 1),
+        lambda line: mistyped(rng, line, len(line) // 20 + 1),
+        lambda line: reworded(rng, line, len(line.split()) // 8 + 1),
+    ]
+    texts, copies = [], defaultdict(list)
+    for words, edit in product([(2, 4), (5, 12), (13, 31), (32, 80)], edits):
+        while len(copies[words, edit]) < 50:
+            line = prose(rng, rng.randint(*words), rng.choice(["aa", "bb", "cc"]))
+            copy = edit(line)
+            if is_near(normalised(line), normalised(copy)):
+                texts += [line, copy]
+                copies[words, edit].append(len(texts) - 1)
+    left = dict(remove_repeated_lines(documents(spark, enumerate(texts))).collect())
+    recalls = [sum(not left[number] for number in own) / len(own) for own in copies.values()]
+    assert min(recalls) >= 0.9
 
 
 def test_the_result_equals_that_of_all_pairs(spark, rng, intermediate):

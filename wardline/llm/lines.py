@@ -1,15 +1,17 @@
 """Remove lines that repeat, exactly or nearly, anywhere in a corpus. No Python runs in tasks.
 
-A line is normalised to its lower-case runs of letters, marks and digits, and fingerprinted by the
-SimHash of those words. Cut into blocks, fingerprints that differ in few bits must agree in all
-blocks but that few (Manku, Jain and Das Sarma, 2007), so equality joins on choices of blocks bring
-them together. Lines that meet are linked if their edit similarity is high.
+A line is normalised to its lower-case runs of letters, marks and digits, and signed by the MinHash
+of its character n-grams, of which a typo changes only a few. Lines with many n-grams in common
+likely agree in a whole band of the signature, so equality joins on bands bring them together.
+Whether lines that meet are linked depends on their edit similarity alone.
 """
 
+import math
 import operator
+import random
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import combinations, pairwise
+from itertools import cycle
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,51 +19,62 @@ from pyspark.sql import functions as F
 from wardline.functions.logic import evaluated_once, let
 from wardline.llm.buckets import linked_groups, shared_buckets
 from wardline.llm.documents import document_key, unpacked, whole_text
-from wardline.llm.repeats import distinct_pieces, texts_holding, with_repeats
+from wardline.llm.repeats import distinct_pieces, with_repeats
+from wardline.operators.keys import among
 from wardline.sources.scratch import Scratch, workspace
 
 _WORD = r"[\p{L}\p{N}\p{M}]+"
-_SHORT_WORD_BYTES = 3
 
-# The most votes that a lane of eight bits can count without touching a sum's sign.
-_STRETCH_WORDS = 127
+# N-grams have two characters, and one more beyond each of these lengths. Short lines need short
+# n-grams to survive an edit, while unrelated long lines would have most of those in common.
+_GRAM_STEPS = (10, 32, 80, 256, 1024, 4096, 16384, 65536)
 
-# In a bucket up to this size, fingerprints are compared before any text is fetched.
+# In UTF-32 any character can be reached without reading those before it.
+_CHARACTER_BYTES = 4
+
+# Spark compiles an aggregation only if it has at most 100 columns.
+_BANDS, _BAND_HASHES = 32, 3
+
+# The hashes of a signature are derived from this many, and those of one band from different ones.
+_BASE_HASHES = 12
+
+# The bands of many lines are searched in several passes, to keep less on disk at a time.
+_LINES_PER_PASS, _MOST_PASSES = 300_000, 8
+
+# A sketch has four bits of each hash. Lines that share a fifth of their n-grams agree in about a
+# quarter of these digits; those that share fewer seldom have a band in common.
+_SKETCH_WORDS = _BANDS * _BAND_HASHES // 16
+_MOST_UNEQUAL_DIGITS = _BANDS * _BAND_HASHES * 3 // 4
+
+# In a bucket up to this size, sketches are compared before any text is fetched.
 _CROWD = 10_000
 
 # The most characters, a following space included, behind one symbol of the quick comparison.
 _CHUNK = 8
 
+# Up to this length the edit distance costs less than its bounds.
+_SHORT_LINE = 64
+
 
 @dataclass(frozen=True)
 class Nearness:
     """When two lines are linked.
 
-    Their fingerprints must agree in all but ``sure_distance`` of ``blocks`` blocks, which those
-    within that many bits always do, and differ in at most ``max_distance`` bits. Then one minus the
-    edit distance over the greater length, in normalised characters, must reach ``min_similarity``.
-
-    Five blocks give keys of 25 bits. For billions of lines, more blocks save chance meetings.
+    One minus the edit distance over the greater length, in normalised characters, must reach
+    ``min_similarity``. The search finds such a pair with a chance of 98% if half its n-grams are
+    common to both lines, and of 70% if a third are. So it is all but sure for typos, changed
+    numbers and replaced words, and can miss a line that has an edit in most of its words.
     """
 
-    blocks: int = 5
-    sure_distance: int = 3
-    max_distance: int = 8
     min_similarity: float = 0.8
 
     def __post_init__(self) -> None:
-        if not 0 <= self.sure_distance < self.blocks <= 64:
-            raise ValueError("There must be more blocks than bits of sure distance, and 64 at most")
-
-    def masks(self) -> list[int]:
-        """One mask for each choice of the blocks that must agree."""
-        cuts = [64 * block // self.blocks for block in range(self.blocks + 1)]
-        blocks = [(1 << stop) - (1 << start) for start, stop in pairwise(cuts)]
-        return [sum(chosen) for chosen in combinations(blocks, self.blocks - self.sure_distance)]
+        if not 0 < self.min_similarity <= 1:
+            raise ValueError("min_similarity must be above 0 and at most 1")
 
-    def allows(self, difference: Column) -> Column:
-        """Whether fingerprints with this exclusive or are near enough."""
-        return F.bit_count(difference) <= self.max_distance
+    def allowed_edits(self, a: Column, b: Column) -> Column:
+        """The greatest edit distance at which lines of these lengths are linked."""
+        return F.floor(F.greatest(a, b) * (1 - self.min_similarity) + 1e-9).cast("int")
 
 
 def remove_repeated_lines(
@@ -77,13 +90,10 @@ def remove_repeated_lines(
     the same result.
     """
     with workspace(docs.sparkSession) as scratch:
-        occurrences = scratch.keep(fingerprint_lines(docs))
-        lines = distinct_pieces(occurrences, scratch)
-        # Most buckets of two are chance meetings, and their members' distance is an aggregate.
-        promising = (F.count("*") > 2) | nearness.allows(F.bit_xor("simhash"))
-        met = shared_buckets(_block_entries(lines, nearness.masks()), scratch, promising)
-        members = shared_buckets(scratch.keep(_with_near_partner(met, nearness)), scratch)
-        payloads = scratch.keep(_payloads(docs, lines, members, scratch))
+        occurrences = _normalised_lines(docs)
+        lines = distinct_pieces(occurrences, scratch, F.first("text").alias("text"))
+        members = _candidates(lines, nearness, scratch)
+        payloads = scratch.keep(_payloads(among(lines, members, ["node"])))
         groups = linked_groups(members, payloads, partial(_is_link, nearness), scratch)
         marked = with_repeats(docs, occurrences, lines, groups, F.col("place.line"), scratch)
     text, removed = F.col("row.text"), F.col("repeats")
@@ -96,104 +106,107 @@ def _words(line: Column) -> Column:
     return F.regexp_extract_all(F.lower(line), F.lit(_WORD), 0)
 
 
-def fingerprint_lines(docs: DataFrame) -> DataFrame:
-    """The ``place`` of each line that has words, and its ``digest``: ``simhash`` and ``exact``.
-
-    A bit of the SimHash is set if it is set in the hashes of over half the line's features. Several
-    bits are counted in each sum, in lanes: eight to a sum within a stretch of words too short to
-    overflow them, and two to a sum where a long line's stretches are added up.
-    """
-    document = docs.select(document_key()).schema["document"].dataType.names
-    line = [*document, "line", "exact"]
-    narrow = [F.sum(_lanes(F.col("hash"), bit, 8)).alias(f"votes_{bit}") for bit in range(8)]
-    stretches = (
-        _features(docs)
-        .groupBy(*line, "stretch")
-        .agg(*narrow, F.count("*").alias("voters"), F.bool_or("long").alias("long"))
-    )
-    votes = [F.col(f"votes_{bit}") for bit in range(8)]
-    short = stretches.where(~F.col("long")).select(*line, _majority(votes, F.col("voters")))
-    wide = [F.sum(_lanes(votes[bit % 8], bit - bit % 8, 32, 0xFF)) for bit in range(32)]
-    long = stretches.where("long").groupBy(*line).agg(_majority(wide, F.sum("voters")))
-    place = F.struct(F.struct(*document).alias("document"), "line").alias("place")
-    return short.union(long).select(place, F.struct("simhash", "exact").alias("digest"))
-
-
-def _features(docs: DataFrame) -> DataFrame:
-    """A ``hash`` for each word that is not the same as the word before it.
+def _normalised_lines(docs: DataFrame) -> DataFrame:
+    """The ``place``, normalised ``text`` and ``digest`` of each line that has words."""
+    keyed = docs.select(evaluated_once(document_key()).alias("document"), "text")
+    lines = keyed.select("document", F.posexplode_outer(F.split(whole_text(), "\n")))
+    place = F.struct("document", F.col("pos").alias("line")).alias("place")
+    text = evaluated_once(F.array_join(_words(F.col("col")), " ")).alias("text")
+    digest = F.struct(F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b"))
+    return lines.select(place, text).where(F.col("text") != "").withColumn("digest", digest)
 
-    A short word is hashed together with that word. On their own, short words are in nearly every
-    line, which would draw the fingerprints of unrelated lines together.
-    """
-    keyed = docs.select(document_key(), "text")
-    lines = keyed.select("document.*", F.posexplode_outer(F.split(whole_text(), "\n")))
-    worded = lines.withColumn("words", evaluated_once(_words(F.col("col")))).withColumns(
-        {
-            "exact": F.xxhash64("words"),
-            "long": F.size("words") > _STRETCH_WORDS,
-            # Without a number of their own, the lines of repeated rows would share their lanes.
-            "copy": F.monotonically_increasing_id(),
-        }
-    )
-    words = worded.withColumnRenamed("pos", "line").drop("col").select("*", F.posexplode("words"))
-    word, before = F.col("col"), F.get("words", F.col("pos") - 1)
-    context = F.when(F.octet_length(word) <= _SHORT_WORD_BYTES, before)
-    stretch = F.xxhash64("copy", F.call_function("div", F.col("pos"), F.lit(_STRETCH_WORDS)))
-    features = {"hash": F.xxhash64(context, word), "stretch": stretch}
-    return words.where(~word.eqNullSafe(before)).withColumns(features)
 
+def _candidates(lines: DataFrame, nearness: Nearness, scratch: Scratch) -> DataFrame:
+    """The buckets in which a line has a likely partner, as from :func:`shared_buckets`."""
+    passes = min(1 + lines.count() // _LINES_PER_PASS, _MOST_PASSES)
+    bands, partnered = math.ceil(_BANDS / passes), []
+    with Scratch(lines.sparkSession) as searching:
+        signatures = searching.keep(_signatures(lines, nearness))
+        for first in range(0, _BANDS, bands):
+            with Scratch(lines.sparkSession) as briefly:
+                met = shared_buckets(_band_entries(signatures, first, bands), briefly)
+                partnered.append(scratch.keep(_with_near_partner(met, nearness)))
+    return shared_buckets(reduce(DataFrame.union, partnered), scratch)
 
-def _lane_ones(width: int) -> int:
-    return sum(1 << start for start in range(0, 64, width))
 
+def _gram_size(length: Column) -> Column:
+    return 2 + sum((length > step).cast("int") for step in _GRAM_STEPS)
 
-def _lanes(number: Column, shift: int, width: int, mask: int = 1) -> Column:
-    return F.shiftrightunsigned(number, shift).bitwiseAND(mask * _lane_ones(width))
 
+def _grams(lines: DataFrame, nearness: Nearness) -> DataFrame:
+    """A ``hash`` for each run of ``gram`` characters in a line that is padded with spaces.
 
-def _majority(votes: list[Column], voters: Column) -> Column:
-    """The ``simhash`` from sums whose lanes, as wide as the sums are many, count one bit each."""
-    width = len(votes)
-    # Added to a count, the head start carries into the lane's second bit just if it is a majority.
-    head_start = (2 ** (width - 2) - 1 - F.shiftright(voters, 1)) * _lane_ones(width)
-    bits = [_lanes(counts + head_start, width - 2, width) for counts in votes]
-    placed = map(F.shiftleft, bits, range(width))
-    return reduce(lambda a, b: a.bitwiseOR(b), placed).alias("simhash")
+    A line is also read with the n-gram size of the longest line that it could be linked to.
+    """
+    length, gram = F.length("text"), F.col("gram")
+    longest = F.floor(length / nearness.min_similarity + 1e-9)
+    sizes = F.explode(F.sequence(_gram_size(length), _gram_size(longest))).alias("gram")
+    padding = F.repeat(F.lit(" "), gram - 1)
+    wide = evaluated_once(F.encode(F.concat(padding, "text", padding), "UTF-32"))
+    padded = lines.select("node", length.alias("length"), "text", sizes).withColumn("wide", wide)
+    width = gram * _CHARACTER_BYTES
+    offsets = F.sequence(F.lit(1), F.length("wide") - width + 1, F.lit(_CHARACTER_BYTES))
+    measured = padded.withColumn("length", evaluated_once(F.col("length")))
+    each = measured.withColumn("offset", F.explode(offsets))
+    hashed = F.hash(F.substring("wide", F.col("offset"), width)).cast("long")
+    return each.select("node", "length", "gram", hashed.alias("hash"))
+
+
+def _signatures(lines: DataFrame, nearness: Nearness) -> DataFrame:
+    """The ``bands`` and the ``sketch`` of each line, for each of its n-gram sizes."""
+    # Dealt by node beforehand, the minima need no shuffle, and those of a task fit its memory.
+    tasks = max(lines.sparkSession.sparkContext.defaultParallelism, lines.count() // 25_000)
+    grams = _grams(lines.select("node", "text").repartition(tasks, "node"), nearness)
+    draws = random.Random(0)
+    names = [f"least_{number}" for number in range(_BANDS * _BAND_HASHES)]
+    # An exclusive or reorders hashes more cheaply than a product, which is checked for overflow.
+    bases = {f"base_{base}": F.xxhash64("hash", F.lit(base)) for base in range(_BASE_HASHES)}
+    minima = [
+        F.min(F.col(base).bitwiseXOR(draws.randrange(-(2**63), 2**63))).alias(name)
+        for name, base in zip(names, cycle(bases))
+    ]
+    bands = F.array(*[F.hash(*names[band::_BANDS]) for band in range(_BANDS)])
+
+    def digits(word: int) -> Column:
+        lowest = [F.col(name).bitwiseAND(15) for name in names[word::_SKETCH_WORDS]]
+        return reduce(lambda a, b: a.bitwiseOR(b), map(F.shiftleft, lowest, range(0, 64, 4)))
+
+    sketch = [digits(word).alias(f"sketch_{word}") for word in range(_SKETCH_WORDS)]
+    signed = grams.withColumns(bases).groupBy("node", "length", "gram").agg(*minima)
+    return signed.select("node", "length", bands.alias("bands"), *sketch)
+
+
+def _band_entries(signatures: DataFrame, first: int, count: int) -> DataFrame:
+    banded = signatures.select("*", F.posexplode(F.slice("bands", first + 1, count)))
+    bucket = F.xxhash64(F.col("pos") + first, "col")
+    return banded.withColumn("bucket", bucket).drop("bands", "pos", "col")
 
 
-def _block_entries(lines: DataFrame, masks: list[int]) -> DataFrame:
-    signed = F.array(*[F.lit(mask - (mask >> 63 << 64)).cast("long") for mask in masks])
-    masked = lines.select("node", "digest.simhash", F.explode(signed).alias("mask"))
-    bucket = F.xxhash64("mask", F.col("simhash").bitwiseAND(F.col("mask")))
-    return masked.select(bucket.alias("bucket"), "node", "simhash")
+def _with_near_partner(members: DataFrame, nearness: Nearness) -> DataFrame:
+    """The members whose bucket holds a line of like length and sketch, and all those of crowds."""
 
+    def unequal_digits(word: int) -> Column:
+        bits = F.col(f"own.sketch_{word}").bitwiseXOR(F.col(f"other.sketch_{word}"))
+        for shift in (1, 2):
+            bits = bits.bitwiseOR(F.shiftrightunsigned(bits, shift))
+        return F.bit_count(bits.bitwiseAND(0x1111111111111111))
 
-def _with_near_partner(members: DataFrame, nearness: Nearness) -> DataFrame:
-    """The members that have a near fingerprint in their bucket, and all those of crowds."""
     is_crowd = F.col("size") > _CROWD
     own, other = (members.where(~is_crowd).alias(name) for name in ("own", "other"))
+    lengths = F.col("own.length"), F.col("other.length")
     is_partner = (
         (F.col("own.bucket") == F.col("other.bucket"))
         & (F.col("own.node") != F.col("other.node"))
-        & nearness.allows(F.col("own.simhash").bitwiseXOR(F.col("other.simhash")))
+        & (F.abs(operator.sub(*lengths)) <= nearness.allowed_edits(*lengths))
+        & (sum(map(unequal_digits, range(_SKETCH_WORDS))) <= _MOST_UNEQUAL_DIGITS)
     )
     partnered = own.join(other, is_partner, "semi")
     return partnered.union(members.where(is_crowd)).select("bucket", "node")
 
 
-def _payloads(docs: DataFrame, lines: DataFrame, members: DataFrame, scratch: Scratch) -> DataFrame:
-    def pick(all_lines: Column) -> Column:
-        return F.transform(
-            "wanted",
-            lambda it: F.struct(it.node, it.digest.simhash, all_lines[it.place.line]),
-        )
-
-    holding = texts_holding(docs, lines, members, scratch)
-    picked = holding.select(F.inline(let(F.split("text", "\n"), pick)))
-    normalised = evaluated_once(F.array_join(_words(F.col("line")), " "))
-    texts = picked.toDF("node", "simhash", "line").distinct().withColumn("text", normalised)
+def _payloads(lines: DataFrame) -> DataFrame:
     length, symbols = F.length("text").alias("length"), _symbols(F.col("text")).alias("symbols")
-    return texts.select("node", F.struct("simhash", "text", length, symbols).alias("payload"))
+    return lines.select("node", F.struct("text", length, symbols).alias("payload"))
 
 
 def _symbols(text: Column) -> Column:
@@ -213,19 +226,15 @@ def _is_link(nearness: Nearness, a: Column, b: Column) -> Column:
     word into the one at its place, and the edits of whole chunks of words. If either is allowed,
     the lines need not be compared character by character.
     """
-    share = 1 - nearness.min_similarity
-    allowed = F.floor(F.greatest(a.length, b.length) * share + 1e-9).cast("int")
+    allowed = nearness.allowed_edits(a.length, b.length)
 
     def within(field: str, edits: Column) -> Column:
         return F.call_function("levenshtein", a[field], b[field], edits) >= 0
 
     word_by_word = _edits_in_place(a.text, b.text) <= allowed
     chunk_by_chunk = within("symbols", (allowed / _CHUNK).cast("int"))
-    return (
-        nearness.allows(a.simhash.bitwiseXOR(b.simhash))
-        & (F.abs(a.length - b.length) <= allowed)
-        & (word_by_word | chunk_by_chunk | within("text", allowed))
-    )
+    bounded = (a.length > _SHORT_LINE) & (word_by_word | chunk_by_chunk)
+    return (F.abs(a.length - b.length) <= allowed) & (bounded | within("text", allowed))
 
 
 def _edits_in_place(a: Column, b: Column) -> Column:
