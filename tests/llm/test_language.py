@@ -1,6 +1,7 @@
 """Kneser-Ney models against the textbook recursion, and identification on unseen texts."""
 
 import re
+import string
 from collections import Counter
 
 import numpy as np
@@ -33,25 +34,28 @@ def probability(ngram: str, counts: Counter) -> float:
     return (max(counts[ngram] - discount, 0) + discount * len(after) * lower) / sum(after)
 
 
-def model_of(spark, texts: list[str], max_ngrams: int) -> kneser_ney.CharacterModel:
+def model_of(spark, texts: list[str]) -> kneser_ney.CharacterModel:
     rows = frame(spark, [(0, text) for text in texts], "model int, text string")
     with Scratch(spark) as scratch:
-        return kneser_ney.estimate(kneser_ney.count_ngrams(rows), 1, max_ngrams, scratch)[0]
+        return kneser_ney.estimate(kneser_ney.count_ngrams(rows), 1, scratch)[0]
 
 
 def test_cross_entropy_equals_the_textbook_recursion(spark, rng):
     training = [prose(rng, 40, "bb") for _ in range(6)] + ["", "12, Éau!"]
     counts = Counter(ngram for text in training for ngram in ngrams(text))
     texts = [prose(rng, 12, "bb"), "Unseen, 漢字 7 times", "é"]
-    found, _ = kneser_ney.cross_entropies(pa.array(texts), [model_of(spark, training, 10**6)])
+    found, _ = kneser_ney.cross_entropies(pa.array(texts), [model_of(spark, training)])
     expected = [-np.mean([np.log2(probability(it, counts)) for it in ngrams(t)]) for t in texts]
     assert found[:, 0] == pytest.approx(expected)
 
 
-def test_a_pruned_model_is_still_a_distribution(spark, rng):
-    text = prose(rng, 3000)
-    model = model_of(spark, [text], 200)
-    assert 0 < len(model.shares.hashes) <= 200
+def test_a_model_among_many_keeps_all_its_ngrams_and_is_a_distribution(spark, rng):
+    # Random letters, made up for the test, give one language many rare n-grams.
+    text = "".join(rng.choices(string.ascii_lowercase, k=20_000))
+    training = [(text, "a"), *[("word", f"b{number}") for number in range(199)]]
+    model = learn_languages(frame(spark, training, LABELLED)).models[0]
+    seen = {ngram[start:] for ngram in ngrams(text) for start in range(kneser_ney.ORDER)}
+    assert len(model.shares.hashes) == len(seen)
     for ngram in kneser_ney.ngram_hashes(pa.array([text[:20]]))[0]:
         continuations = ngram >> 16 << 16 | np.arange(1, 65536, dtype=np.uint64)
         assert np.exp2(-model.bits(continuations)).sum() == pytest.approx(1)

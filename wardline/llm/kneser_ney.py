@@ -110,23 +110,20 @@ def count_ngrams(texts: DataFrame) -> DataFrame:
     return texts.select("model", "text").mapInArrow(count, "model int, hash long, count long")
 
 
-def estimate(
-    counts: DataFrame, models: int, max_ngrams: int, scratch: Scratch
-) -> list[CharacterModel]:
+def estimate(counts: DataFrame, models: int, scratch: Scratch) -> list[CharacterModel]:
     """The models numbered below ``models``, from partial counts of their longest n-grams.
 
-    Each holds at most ``max_ngrams`` n-grams. Beyond that its rarest are left out, and their
-    probability goes to their context's back-off, so that it still adds up to one.
+    Each holds every n-gram that it has seen, however rare.
     """
     longest = counts.groupBy("model", "hash").agg(F.sum("count").alias("count"))
     ngrams = scratch.keep(_with_continuation_counts(scratch.keep(longest)))
-    settings = _discounts_and_cutoffs(ngrams, max_ngrams)
+    settings = _discounts(ngrams)
     # A context has at most one row per symbol, and the settings have one per model and length.
     context = Window.partitionBy("model", F.shiftrightunsigned("hash", _SYMBOL_BITS))
     share = (F.col("count") - F.col("discount")) / F.sum("count").over(context)
     shares = ngrams.join(F.broadcast(settings), ["model", "length"]).withColumn("share", share)
-    kept = shares.where(F.col("count") > F.col("cutoff")).select("model", "hash", "share")
-    model, hashes, share = (column.to_numpy() for column in kept.toArrow().columns)
+    table = shares.select("model", "hash", "share")
+    model, hashes, share = (column.to_numpy() for column in table.toArrow().columns)
     return [_assemble(hashes[model == number], share[model == number]) for number in range(models)]
 
 
@@ -139,23 +136,15 @@ def _with_continuation_counts(longest: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, levels)
 
 
-def _discounts_and_cutoffs(ngrams: DataFrame, max_ngrams: int) -> DataFrame:
+def _discounts(ngrams: DataFrame) -> DataFrame:
     """By model and length, from how many n-grams have each count.
 
     Distinct counts are few: on the order of the square root of the symbols counted.
     """
     spectrum = ngrams.groupBy("model", "length", "count").agg(F.count("*").alias("ngrams"))
-    as_frequent = F.sum("ngrams").over(Window.partitionBy("model").orderBy(F.desc("count")))
-    too_rare = F.when(as_frequent > max_ngrams, F.col("count")).otherwise(0)
-    cutoff = F.max("too_rare").over(Window.partitionBy("model"))
     once, twice = (F.sum(F.when(F.col("count") == n, F.col("ngrams")).otherwise(0)) for n in (1, 2))
     discount = (once + 1) / (once + 2 * twice + 2)
-    return (
-        spectrum.withColumn("too_rare", too_rare)
-        .withColumn("cutoff", cutoff)
-        .groupBy("model", "length", "cutoff")
-        .agg(discount.alias("discount"))
-    )
+    return spectrum.groupBy("model", "length").agg(discount.alias("discount"))
 
 
 def _assemble(signed_hashes: np.ndarray, shares: np.ndarray) -> CharacterModel:

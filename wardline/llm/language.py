@@ -92,15 +92,14 @@ class LanguageIdentifier:
         return pa.record_batch(verdicts).to_struct_array()
 
 
-def learn_languages(
-    docs: DataFrame, false_rejection: float = 0.02, max_ngrams: int = 2_000_000
-) -> LanguageIdentifier:
+def learn_languages(docs: DataFrame, false_rejection: float = 0.02) -> LanguageIdentifier:
     """Learn from the ``text`` and ``lang`` of all rows in which both say something.
 
     Rows with a null or ``und`` label or without a letter are ignored; repeated rows count again.
     Limits lie so many standard deviations above the mean that, by Cantelli's inequality, at most
     ``false_rejection`` of a language's own texts exceed them. A language with no text to calibrate
-    on rejects nothing. The models travel with each task, and hold ``max_ngrams`` at most in all.
+    on rejects nothing. The models keep all their n-grams, at 16 to 32 bytes each, and travel with
+    each task, so they must fit the memory of every process.
     """
     labelled = docs.select(F.col("lang").cast("string"), whole_text().alias("text"))
     labelled = labelled.where(F.col("lang") != UNDETERMINED)
@@ -118,7 +117,7 @@ def learn_languages(
     learners = F.explode(F.sequence("model", F.col("model").bitwiseOR(1))).alias("model")
     counts = count_ngrams(sides).select(learners, "hash", "count")
     with workspace(docs.sparkSession) as scratch:
-        both = estimate(counts, 2 * len(names), max_ngrams // max(len(names), 1), scratch)
+        both = estimate(counts, 2 * len(names), scratch)
     trials, models = both[::2], both[1::2]
 
     typical, spread = _calibrate(numbered.where(calibrating), trials)
