@@ -6,6 +6,7 @@ import pytest
 
 from tests.llm.support import documents, least_reachable, prose, reworded, with_clashing_columns
 from wardline.llm.passages import Matching, remove_repeated_passages
+from wardline.llm.queries import passage_dedup
 
 
 def shingles(text: str) -> set[tuple[str, ...]]:
@@ -46,7 +47,7 @@ def test_pasted_passages_go_and_odd_rows_survive(spark, rng):
     rows = [*enumerate([*pasted, *clean, long, None, "", " \n"]), (0, pasted[0]), (None, long)]
     docs = with_clashing_columns(documents(spark, rows))
     result = remove_repeated_passages(docs)
-    assert result.columns == [*docs.columns, "removed_chars", "removed"]
+    assert result.columns == [*docs.columns, "removed_chars", "removed", "short_chars"]
 
     found = result.collect()
     assert len(found) == len(rows)
@@ -61,9 +62,37 @@ def test_pasted_passages_go_and_odd_rows_survive(spark, rng):
             assert kept_doc_id < row.doc_id
             assert pasted[kept_doc_id][kept_start:].lower().split()[:32] == cut.split()[:32]
             assert (row.text, row.removed_chars) == (text[:start] + text[end:], end - start)
+        elif text in clean[1:]:
+            start = text.index(short)
+            assert row.removed == [(start, start + len(short), 20, clean[0].index(short))]
+            assert row.text == text.replace(short, "")
+            assert row.removed_chars == row.short_chars == len(short)
         else:
             assert (row.text, row.removed_chars, row.removed) == (text, 0, [])
 
 
+def test_short_repeats_go_but_boilerplate_alone_flags_nothing(spark, rng, tmp_path):
+    footer, short, long, own = (prose(rng, count) for count in (5, 30, 40, 60))
+    verse = "\n".join(prose(rng, 3, "bb") for _ in range(12))
+    first = f"{long}\n{short}\n{footer}"
+    cases = [
+        (first, first, False, 0),
+        (f"{own}\n{footer}", f"{own}\n", False, len(footer)),
+        (f"{short} more\nnews", "\nnews", False, len(f"{short} more")),
+        (f"{footer}\nnews\n{long}", "\nnews\n", True, len(footer)),
+        (short, "", True, 0),
+        (verse, verse, False, 0),
+        (verse, "", True, 0),
+        ("two words", "two words", False, 0),
+        ("words two", "words two", False, 0),
+        ("Two  words", "", True, 0),
+    ]
+    docs = documents(spark, enumerate(case[0] for case in cases))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = sorted(passage_dedup(spark, str(tmp_path)).collect())
+    assert [row.text for row in found] == [case[1] for case in cases]
+    assert [(row.has_repeats, row.short_chars) for row in found] == [case[2:] for case in cases]
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []

@@ -6,7 +6,7 @@ a band are compared by exact Jaccard similarity, and of each connected group the
 A passage pasted into the middle of a paragraph hardly changes that paragraph's signature. So texts
 are also cut into overlapping *excerpts*, at points that depend only on the words nearby (Schleimer,
 Wilkerson and Aiken, 2003). Excerpts go through the same grouping as paragraphs, but match only
-when their shingles are equal.
+when their shingles are equal. So does each text as a whole, however short it is.
 """
 
 import math
@@ -30,6 +30,7 @@ from wardline.llm.batches import (
     scramble,
     slices,
     split_words,
+    sums,
 )
 from wardline.llm.buckets import linked_groups, shared_buckets
 from wardline.llm.documents import document_key, whole_text, with_fields
@@ -43,8 +44,10 @@ class Matching:
 
     Paragraphs end at line feeds. Two are linked at a Jaccard similarity of ``min_similarity`` over
     shingles of ``shingle_words``, and such a pair shares a band with probability ``recall`` or
-    more. Nothing shorter than ``min_words`` is ever cut. A verbatim repeat of ``sure_words`` is
-    always found, though up to ``sure_words - min_words`` words at either end of it may stay.
+    more. One too short for a shingle is cut only with the passage or whole text that holds it.
+
+    Excerpts have ``min_words``. A verbatim repeat of ``sure_words`` is always found, though up to
+    ``sure_words - min_words`` words at either end of it may stay.
     """
 
     shingle_words: int = 5
@@ -73,9 +76,12 @@ def remove_repeated_passages(docs: DataFrame, matching: Matching = Matching()) -
     """``docs`` with every repeat of an earlier paragraph or passage cut from ``text``.
 
     Earlier means by ``doc_id``, nulls last, and then by position. Every row is returned, with
-    ``removed_chars`` and ``removed`` added or replaced. The latter lists the cut spans: ``start``
-    and ``end`` in code points of the original text, and the ``kept_doc_id`` and ``kept_start`` of
-    the occurrence that stays, which name the group of the span's first piece.
+    ``removed_chars``, ``removed`` and ``short_chars`` added or replaced. ``removed`` lists the cut
+    spans: ``start`` and ``end`` in code points of the original text, and the ``kept_doc_id`` and
+    ``kept_start`` of the occurrence that stays, which name the group of the span's first piece.
+
+    ``short_chars`` is the part of ``removed_chars`` that went only as paragraphs under
+    ``min_words``, such as boilerplate lines. It is 0 for a text that loses all its words.
 
     A null text stays null. Rows with the same id and text are one document and get the same result.
     """
@@ -90,7 +96,11 @@ def remove_repeated_passages(docs: DataFrame, matching: Matching = Matching()) -
         marked = with_repeats(docs, occurrences, pieces, groups, _span(), scratch)
     spanned = marked.withColumn("spans", F.coalesce(F.sort_array("repeats"), F.array()))
     spans_type = spanned.schema["spans"].dataType.simpleString()
-    cut = F.arrow_udf(_cut_texts, f"text string, removed_chars long, removed {spans_type}")
+
+    @F.arrow_udf(f"text string, removed_chars long, removed {spans_type}, short_chars long")
+    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        return _cut_texts(texts, spans, matching.min_words)
+
     return with_fields(spanned, cut(F.make_valid_utf8("row.text"), "spans"))
 
 
@@ -113,7 +123,7 @@ def _occurrences_and_pieces(
 
 
 def _scan(docs: DataFrame, matching: Matching) -> DataFrame:
-    """The ``place`` and ``digest`` of all paragraphs and excerpts; only the former have bands."""
+    """The ``place`` and ``digest`` of all pieces. A whole text is an excerpt and has no bands."""
     texts = docs.select(document_key(), whole_text().alias("text"))
     key_type = texts.schema["document"].dataType.simpleString()
 
@@ -137,27 +147,38 @@ def _find_pieces(batch: pa.RecordBatch, matching: Matching) -> pa.RecordBatch:
     # A digest is two sums over the piece's shingles, so it takes two subtractions at any length.
     totals = [np.cumsum(np.insert(it, 0, 0)) for it in (shingles, scramble(~shingles))]
 
-    long_enough = np.diff(words.line_bounds) >= matching.min_words
+    long_enough = np.diff(words.line_bounds) >= matching.shingle_words
     firsts, stops = words.line_bounds[:-1][long_enough], words.line_bounds[1:][long_enough]
     bands = _band_keys(shingles, firsts, stops - overhang - firsts, matching)
     excerpts = _excerpt_starts(words, totals[0], matching)
-    band_counts = np.repeat([bands.shape[1], 0], [len(firsts), len(excerpts)])
-    firsts, stops = np.append(firsts, excerpts), np.append(stops, excerpts + matching.min_words)
+    wholes = np.unique(words.text_bounds)
+    band_counts = np.repeat([bands.shape[1], 0], [len(firsts), len(excerpts) + len(wholes) - 1])
+    firsts = np.concatenate([firsts, excerpts, wholes[:-1]])
+    stops = np.concatenate([stops, excerpts + matching.min_words, wholes[1:]])
 
     text = np.searchsorted(words.text_bounds, firsts, "right") - 1
-    a, b = ((total[stops - overhang] - total[firsts]).view(np.int64) for total in totals)
+    a, b = (total[np.maximum(stops - overhang, firsts)] - total[firsts] for total in totals)
+    tiny = stops - firsts < matching.shingle_words
+    a[tiny], b[tiny] = _word_digests(words, firsts[tiny], (stops - firsts)[tiny])
     return pa.record_batch(
         {
             "document": batch["document"].take(text),
             "start": words.starts[firsts] - bounds[text],
             "end": words.ends[stops - 1] - bounds[text],
-            "a": a,
-            "b": b,
+            "a": a.view(np.int64),
+            "b": b.view(np.int64),
             "bands": as_lists(bands.ravel(), bounds_of(band_counts)),
         }
     )
 
 
+def _word_digests(words: Words, firsts: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+    """The digests of texts too short for a shingle: two sums over their words and their places."""
+    places = ranges(np.ones_like(firsts), counts).view(np.uint64)
+    placed = scramble(words.hashes[ranges(firsts, counts)] + scramble(places))
+    return [sums(it, bounds_of(counts), np.uint64) for it in (placed, scramble(~placed))]
+
+
 def _band_keys(
     shingles: np.ndarray, firsts: np.ndarray, counts: np.ndarray, matching: Matching
 ) -> np.ndarray:
@@ -222,25 +243,43 @@ def _span() -> Column:
     )
 
 
-def _cut_texts(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    fields = {"text": pa.string(), "removed_chars": pa.int64(), "removed": spans.type}
-    parts = []
+def _cut_texts(texts: pa.Array, spans: pa.Array, min_words: int) -> pa.Array:
+    fields = {
+        "text": pa.string(),
+        "removed_chars": pa.int64(),
+        "removed": spans.type,
+        "short_chars": pa.int64(),
+    }
+    cut, parts = partial(_cut, min_words=min_words), []
     for part in slices(texts.fill_null("")):
-        rows = map(_cut, texts[part].to_pylist(), spans[part].to_pylist())
+        rows = map(cut, texts[part].to_pylist(), spans[part].to_pylist())
         parts.append(pa.array(rows, pa.struct(fields)))
     return pa.concat_arrays(parts)
 
 
-def _cut(text: str | None, spans: list[dict]) -> tuple[str | None, int, list[dict]]:
-    """The text without the spans, the characters cut, and the spans merged where they touch."""
+def _cut(
+    text: str | None, spans: list[dict], min_words: int
+) -> tuple[str | None, int, list[dict], int]:
+    """The text without the spans, the characters cut, the merged spans, and the short part."""
     if not spans:
-        return text, 0, []
-    merged = spans[:1]
-    for span in spans[1:]:
-        if text[merged[-1]["end"] : span["start"]].strip():
-            merged.append(span)
-        else:
-            merged[-1]["end"] = max(merged[-1]["end"], span["end"])
+        return text, 0, [], 0
+    merged = _merged(text, spans)
     starts, ends = [0, *[it["end"] for it in merged]], [*[it["start"] for it in merged], None]
     rest = "".join(text[start:end] for start, end in zip(starts, ends, strict=True))
-    return rest, len(text) - len(rest), merged
+    removed = len(text) - len(rest)
+    if not rest.strip():
+        return rest, removed, merged, 0
+    long = [it for it in spans if len(text[it["start"] : it["end"]].split()) >= min_words]
+    in_passages = sum(it["end"] - it["start"] for it in _merged(text, long))
+    return rest, removed, merged, removed - in_passages
+
+
+def _merged(text: str, spans: list[dict]) -> list[dict]:
+    """The sorted spans, joined where they overlap or only white space parts them."""
+    merged = []
+    for span in spans:
+        if not merged or text[merged[-1]["end"] : span["start"]].strip():
+            merged.append(dict(span))
+        else:
+            merged[-1]["end"] = max(merged[-1]["end"], span["end"])
+    return merged

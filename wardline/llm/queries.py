@@ -32,10 +32,13 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the paragraphs and passages that came earlier, and what was cut."""
+    """Each document without the paragraphs and passages that came earlier, and what was cut.
+
+    ``has_repeats`` says that a passage or the whole text went, and not just short paragraphs.
+    """
     cut = passages.remove_repeated_passages(_texts(spark, data_dir))
-    has_repeats = (F.col("removed_chars") > 0).alias("has_repeats")
-    return cut.select("doc_id", has_repeats, "removed_chars", "removed", "text")
+    has_repeats = (F.col("removed_chars") > F.col("short_chars")).alias("has_repeats")
+    return cut.select("doc_id", has_repeats, "removed_chars", "short_chars", "removed", "text")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
