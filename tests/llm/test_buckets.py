@@ -41,3 +41,14 @@ def test_a_huge_crowd_is_connected_without_its_pairs_even_if_an_outsider_leads(s
     payloads = nodes.withColumn("payload", F.col("node") > 0)
     found = groups_of(nodes.withColumn("bucket", F.lit(1)), payloads, lambda a, b: a & b)
     assert found.pop(0) == 0 and set(found.values()) == {1}
+
+
+def test_a_screen_loses_no_link_that_passes_it(spark, rng):
+    values = {node: rng.randrange(600) for node in range(150)}
+    entries = frame(spark, [(node % 2, node) for node in values], "bucket long, node long")
+    payloads = frame(spark, list(values.items()), "node long, payload long")
+    screen = buckets.Screen(payloads, lambda a, b: F.abs(a - b) <= 6)
+    found = groups_of(entries, payloads, lambda a, b: F.abs(a - b) <= 3, side=16, screen=screen)
+    pairs = [(a, b) for a, b in combinations(values, 2) if a % 2 == b % 2]
+    links = [(a, b) for a, b in pairs if abs(values[a] - values[b]) <= 3]
+    assert found == least_reachable(values, links)

@@ -7,7 +7,7 @@ import regex
 
 from tests.llm import support
 from tests.llm.support import documents, prose, reworded
-from wardline.llm.lines import remove_repeated_lines
+from wardline.llm.lines import Nearness, _signatures, remove_repeated_lines
 
 
 def normalised(line: str) -> str:
@@ -130,3 +130,20 @@ def test_words_that_are_added_or_lost_count_like_other_edits(spark, rng):
 
 def test_an_empty_table(spark):
     assert remove_repeated_lines(documents(spark, [])).collect() == []
+
+
+def test_signatures_need_no_shuffle_and_meet_at_half_the_ngrams(spark, rng, capsys):
+    def letters(count: int) -> str:
+        return "".join(chr(0x4E00 + rng.randrange(20_000)) for _ in range(count))
+
+    texts = []
+    for shared, own in [(18, 6), (44, 18), (68, 28), (400, 190)] * 200:
+        start = letters(shared)
+        texts += [start + letters(own), start + letters(own)]
+    lines = support.frame(spark, list(enumerate(texts)), "node long, text string")
+    signatures = _signatures(lines, Nearness())
+    signatures.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    bands = {row.node: set(enumerate(row.bands)) for row in signatures.collect()}
+    met = [bool(bands[node] & bands[node + 1]) for node in range(0, len(texts), 2)]
+    assert min(sum(met[size::4]) for size in range(4)) >= 190
