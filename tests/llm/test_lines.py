@@ -7,7 +7,8 @@ import regex
 
 from tests.llm import support
 from tests.llm.support import documents, prose, reworded
-from wardline.llm.lines import Nearness, _signatures, remove_repeated_lines
+from wardline.llm.lines import Nearness, _candidates, _signatures, remove_repeated_lines
+from wardline.sources.scratch import Scratch
 
 
 def normalised(line: str) -> str:
@@ -147,3 +148,13 @@ def test_signatures_need_no_shuffle_and_meet_at_half_the_ngrams(spark, rng, caps
     bands = {row.node: set(enumerate(row.bands)) for row in signatures.collect()}
     met = [bool(bands[node] & bands[node + 1]) for node in range(0, len(texts), 2)]
     assert min(sum(met[size::4]) for size in range(4)) >= 190
+
+
+def test_the_search_broadcasts_no_filter_of_its_buckets(spark, rng, monkeypatch):
+    monkeypatch.setattr("wardline.llm.buckets.probably_among", None)
+    line = prose(rng, 40)
+    texts = [line, reworded(rng, line), prose(rng, 40)]
+    lines = support.frame(spark, list(enumerate(texts)), "node long, text string")
+    with Scratch(spark) as scratch:
+        members, _ = _candidates(lines, Nearness(), scratch)
+        assert {row.node for row in members.collect()} == {0, 1}
