@@ -28,10 +28,12 @@ from wardline.concurrency import together
 from wardline.plans.audits.constraints import store_violations
 from wardline.plans.feeds.cleaning import waiting_rows
 from wardline.plans.loads import quarantine
-from wardline.schema import CAPACITY, FEED_FILES, QUALITY
+from wardline.plans.loads.admission import in_files
+from wardline.schema import CAPACITY, FEED_FILES, INBOX_FILES, QUALITY
+from wardline.sources.files import Folder
 from wardline.sources.store import Store, open_tables
 from wardline.statements import statement
-from wardline.streaming import ingest, matching, monitors, queries
+from wardline.streaming import ingest, matching, monitors, queries, watcher
 from wardline.streaming.landing import Landing
 
 
@@ -228,3 +230,35 @@ def test_a_watched_folder_loads_like_one_file_after_another(spark, tmp_path):
     hospitals = Store(spark, root).hospitals
     stored = [[row[name] for name in hospitals.columns] for row in expected.hospitals.values()]
     assert_same_rows(hospitals, stored)
+
+
+def inbox_file(number: int, feed: str, body: str) -> dict:
+    return {"file_id": number, "feed": feed, "file_path": "inbox/_2023-05.csv", "body": body}
+
+
+@pytest.mark.parametrize("mounted", [True, False])
+def test_dropped_files_keep_order_feed_and_text(spark, folder, tmp_path, monkeypatch, mounted):
+    if not mounted:
+        monkeypatch.setattr(Folder, "mounted_path", lambda _: None)
+    sent = [(n, "quality" if n % 30 > 27 else "capacity", f"é\r\n{n}") for n in range(-5, 95)]
+    tables = open_tables(spark, folder(inbox_files=[inbox_file(*file) for file in sent]))
+    watcher.drop_files(tables.read(INBOX_FILES), Folder(spark, str(tmp_path / "watched")))
+    paths = sorted((tmp_path / "watched").rglob("*.csv"))
+    found = [(path.parent.name.partition("=")[2], path.read_bytes().decode()) for path in paths]
+    assert found == [(feed, f"{body}\n") for _, feed, body in sent]
+    assert len({path.parent for path in paths}) < len(paths)
+
+
+def test_thousands_of_small_files_take_one_commit_a_delivery(spark, folder, tmp_path):
+    header, root = ",".join(QUALITY.headers.values()), str(tmp_path / "store")
+    sent = [inbox_file(n, "quality", header if n % 100 else "") for n in range(2100)]
+    ledger = queries.watch_csv_folder(spark, folder(inbox_files=sent), output=root)
+    expected = {n: "loaded" if n % 100 else "refused" for n in range(2100)}
+    assert dict(ledger.select("file_id", "status").collect()) == expected
+    assert len(list(Path(root, "load_ledger").iterdir())) == 2
+
+
+def test_a_long_list_of_files_is_matched_exactly(spark):
+    chosen = [number for number in range(-200, 500) if number % 7]
+    rows = spark.range(-300, 600).union(spark.range(2**63 - 3, 2**63 - 1)).toDF("load_id")
+    assert sorted(row.load_id for row in rows.where(in_files(chosen)).collect()) == chosen
