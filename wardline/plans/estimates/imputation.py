@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions.beds import WARDS, total_occupied
 from wardline.functions.rules import ROW_RULES
+from wardline.operators.skew import lookup_join
 from wardline.schema import ADULT_AVAILABLE, ADULT_OCCUPIED, MEASURES, WEEK, WEEKLY_LOGS
 from wardline.sources.scratch import materialize
 
@@ -21,6 +22,9 @@ _ANCHORS = (
     | {ADULT_AVAILABLE: ADULT_OCCUPIED}
 )
 
+# What a fact has in common with those of its peers.
+_PEERS = "type_and_week"
+
 
 def impute(facts: DataFrame, latest: DataFrame) -> DataFrame:
     """Every fact with its measures filled in. ``latest`` gives each hospital's type.
@@ -29,13 +33,9 @@ def impute(facts: DataFrame, latest: DataFrame) -> DataFrame:
     which the hospital had no figure of its own. A measure stays null only if neither it nor any
     peer reported it.
     """
-    hospital = Window.partitionBy("hospital_pk")
-    rows = (
-        facts.withColumns({f"usual_{name}": F.median(name).over(hospital) for name in MEASURES})
-        .join(latest, "hospital_pk", "left")
-        .withColumn("peers", F.struct("type_of_hospital", WEEK))
-    )
-    compared = rows.join(materialize(_peer_figures(rows)), "peers")
+    rows = _series(facts, latest)
+    peers = materialize(_peer_figures(rows))
+    compared = lookup_join(rows, peers, [_PEERS])
     estimated = compared.withColumns({f"estimate_{name}": _estimate(name) for name in MEASURES})
     filled = _within_rules()
     imputed = {name: F.isnull(name) & F.isnotnull(f"estimate_{name}") for name in MEASURES}
@@ -63,6 +63,20 @@ def completed_totals(imputed: DataFrame) -> DataFrame:
     )
 
 
+def _series(facts: DataFrame, latest: DataFrame) -> DataFrame:
+    """The facts with their hospital's usual levels, sorted by hospital and week.
+
+    They are sorted here, while they are narrow, and every later window finds them in order.
+    """
+    hospital = Window.partitionBy("hospital_pk")
+    return (
+        facts.join(latest.hint("shuffle_hash"), "hospital_pk", "left")
+        .sortWithinPartitions("hospital_pk", WEEK)
+        .withColumns({f"usual_{name}": F.median(name).over(hospital) for name in MEASURES})
+        .withColumn(_PEERS, F.struct("type_of_hospital", WEEK))
+    )
+
+
 def _peer_figures(rows: DataFrame) -> DataFrame:
     """Per type and week: each measure against its usual level, against its anchor, and its mean."""
     figures = []
@@ -76,17 +90,19 @@ def _peer_figures(rows: DataFrame) -> DataFrame:
             F.try_divide(anchored, anchors).alias(f"ratio_{name}"),
             F.avg(name).alias(f"mean_{name}"),
         ]
-    return rows.groupBy("peers").agg(*figures)
+    return rows.groupBy(_PEERS).agg(*figures)
 
 
 def _estimate(name: str) -> Column:
     """The reported value if there is one; else the best that the hospital or its peers suggest."""
     season, usual = F.col(f"season_{name}"), F.col(f"usual_{name}")
-    level = F.last(F.try_divide(name, season), ignorenulls=True)
-    hospital = Window.partitionBy("hospital_pk")
-    before, after = (
-        F.coalesce(level.over(hospital.orderBy(weeks)), usual) for weeks in (WEEK, F.desc(WEEK))
-    )
+    level = f"try_divide({name}, season_{name})"
+    weeks = Window.partitionBy("hospital_pk").orderBy(WEEK)
+    known = F.last(F.expr(level), ignorenulls=True)
+    this_week = known.over(weeks.rangeBetween(Window.currentRow, Window.currentRow))
+    # Looking ahead spares a second sort in reverse. Only in SQL can a lead skip nulls.
+    later = F.expr(f"lead({level}) IGNORE NULLS").over(weeks)
+    before, after = F.coalesce(known.over(weeks), usual), F.coalesce(this_week, later, usual)
     # The median of both neighbours and the usual level, so that one slipped figure cannot spread.
     # The usual level, itself a median, stands in for the neighbour that an end of a series lacks.
     own = F.greatest(F.least(before, after), F.least(F.greatest(before, after), usual)) * season
