@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions.beds import WARDS, total_occupied
 from wardline.functions.rules import ROW_RULES
-from wardline.operators.skew import lookup_join
+from wardline.operators.skew import lookup_join, tasks_for
 from wardline.schema import ADULT_AVAILABLE, ADULT_OCCUPIED, MEASURES, WEEK, WEEKLY_LOGS
 from wardline.sources.scratch import materialize
 
@@ -68,7 +68,9 @@ def _series(facts: DataFrame, latest: DataFrame) -> DataFrame:
 
     They are sorted here, while they are narrow, and every later window finds them in order.
     """
-    hospital = Window.partitionBy("hospital_pk")
+    hospital, tasks = Window.partitionBy("hospital_pk"), tasks_for(facts)
+    # Both sides are dealt, or the join would fall back on the session's fixed number of tasks.
+    facts, latest = (side.repartition(tasks, "hospital_pk") for side in (facts, latest))
     return (
         facts.join(latest.hint("shuffle_hash"), "hospital_pk", "left")
         .sortWithinPartitions("hospital_pk", WEEK)
