@@ -189,3 +189,17 @@ def test_only_a_quality_file_that_skips_a_location_has_a_log(spark, folder, stor
     (part,) = Path(store.root, "reject_logs").glob("log=*/part-*")
     assert part.parent.name.startswith("log=quality-1-")
     assert part.read_text() == "Skipped row 1: zipcode=10001, state=AA, city=None (missing value)\n"
+
+
+@pytest.mark.parametrize("address", ["1 OLD ST", "2 NEW ST"])
+def test_a_restart_stages_again_only_if_the_rows_changed(
+    spark, folder, store, intermediate, address
+):
+    first, again = (waiting([capacity_row("a", address=it)]) for it in ("1 OLD ST", address))
+    with pytest.raises(LoadStopped):
+        load_waiting(store, open_tables(spark, folder(**first)), should_stop=lambda: True)
+    intermediate.clear()
+    reopened = Store(spark, store.root)
+    load_waiting(reopened, open_tables(spark, folder(**again)))
+    assert bool(intermediate) == (again != first)
+    assert_store_equals(reopened, Database({}).load_waiting(again, "capacity"))
