@@ -12,6 +12,7 @@ from tests.row_by_row import Database
 from tests.support import (
     assert_same_rows,
     capacity_row,
+    fact,
     forget_last_batch,
     hospital,
     location,
@@ -262,3 +263,17 @@ def test_a_long_list_of_files_is_matched_exactly(spark):
     chosen = [number for number in range(-200, 500) if number % 7]
     rows = spark.range(-300, 600).union(spark.range(2**63 - 3, 2**63 - 1)).toDF("load_id")
     assert sorted(row.load_id for row in rows.where(in_files(chosen)).collect()) == chosen
+
+
+def test_only_rows_with_a_recurring_key_enter_the_contest(spark, folder, monkeypatch):
+    entered, contested_keys = [], quarantine._contested_keys
+
+    def recording(feed, rows, stored):
+        entered.extend(row.hospital_pk for row in rows.collect())
+        return contested_keys(feed, rows, stored)
+
+    monkeypatch.setattr(quarantine, "_contested_keys", recording)
+    data = folder(weekly_logs=[fact("b", 0)], **waiting([capacity_row(key) for key in "aabcde"]))
+    appended = queries.stream_capacity_ingest(spark, data)
+    assert rows_of(appended, "hospital_pk") == [(key,) for key in "acde"]
+    assert sorted(entered) == list("aab")

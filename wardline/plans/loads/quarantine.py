@@ -9,11 +9,11 @@ or ``repeat``.
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions.rules import has_complete_place
-from wardline.operators.keys import probably_among, sharing_dates
+from wardline.operators.keys import probably_among, sharing_dates, surely_not_among
 from wardline.operators.reshape import conform, stack
 from wardline.operators.skew import salt
 from wardline.plans.dimensions import changed_hospitals, claims, winning_claims
@@ -25,6 +25,8 @@ from wardline.sources.store import Change, Store
 
 INSERTED = "inserted"
 
+_HASH = "key_hash"
+
 
 @dataclass(frozen=True)
 class Trust:
@@ -71,12 +73,13 @@ def absorb(
 
     located = {feed: _locate(rows, unstored, trust) for feed, rows in checked.items()}
     describing = stack(located.values()).where(trusted & F.col("located"))
-    contests = [_contested_keys(store, feed, rows) for feed, rows in located.items()]
-    arrived, *contests = scratch.keep_all(winning_claims(claims(describing)), *contests)
+    recurring = [_recurring_keys(store, feed, rows) for feed, rows in checked.items()]
+    winners = winning_claims(claims(_in_last_files(describing)))
+    arrived, *recurring = scratch.keep_all(winners, *recurring)
     change.revise(HOSPITAL, changed_hospitals(store.hospitals, arrived))
 
-    for (feed, rows), contested in zip(located.items(), contests, strict=True):
-        decided = scratch.keep(_decide(feed, rows, contested))
+    for (feed, rows), keys in zip(located.items(), recurring, strict=True):
+        decided = scratch.keep(_decide(store, feed, rows, keys, scratch))
         inserted = decided.where(F.col("outcome") == INSERTED)
         change.append(feed.target, inserted)
         change.append(origins_table(feed), inserted)
@@ -95,10 +98,26 @@ def _locate(rows: DataFrame, unstored: DataFrame, trust: Trust) -> DataFrame:
     return rows.join(zips, "zipcode", "left").select(*rows.columns, located.alias("located"))
 
 
-def _contested_keys(store: Store, feed: Feed, rows: DataFrame) -> DataFrame:
+def _in_last_files(rows: DataFrame) -> DataFrame:
+    """Each hospital's rows in the last file of each feed that names it, and few others."""
+    lasts = rows.groupBy("hospital_pk", "feed").agg(F.max("load_id").alias("load_id"))
+    return probably_among(rows, lasts, ["hospital_pk", "load_id"])
+
+
+def _hashed(feed: Feed, rows: DataFrame) -> DataFrame:
+    return rows.withColumn(_HASH, F.xxhash64(*feed.target.key))
+
+
+def _recurring_keys(store: Store, feed: Feed, rows: DataFrame) -> DataFrame:
+    """The hashes of the keys that occur more than once among the valid rows and the stored ones."""
+    stored = sharing_dates(store.read(feed.target), rows, feed.date_column)
+    hashes = stack(_hashed(feed, side).select(_HASH) for side in (rows.where(is_valid()), stored))
+    return hashes.groupBy(_HASH).count().where(F.col("count") > 1).drop("count")
+
+
+def _contested_keys(feed: Feed, rows: DataFrame, stored: DataFrame) -> DataFrame:
     """The keys that are stored or that several rows claim, once per salt of those rows."""
     key = list(feed.target.key)
-    stored = sharing_dates(store.read(feed.target), rows, feed.date_column)
     return (
         rows.where(is_valid() & F.col("located"))
         .groupBy(*key)
@@ -113,18 +132,30 @@ def _contested_keys(store: Store, feed: Feed, rows: DataFrame) -> DataFrame:
     )
 
 
-def _decide(feed: Feed, rows: DataFrame, contested: DataFrame) -> DataFrame:
-    """Each row's history columns and ``outcome``. The salt spreads a much repeated key."""
-    outcome = (
-        F.when(is_well_formed() & ~F.col("located"), NO_LOCATION)
-        .when(~is_valid(), F.col("defect"))
-        .when(F.col("stored"), ALREADY_STORED)
-        .when(F.col("winner") != F.struct(*FEED_ORDER), REPEAT)
-        .otherwise(INSERTED)
-    )
-    salted = rows.withColumn("salt", salt(FEED_ORDER))
+def _decide(
+    store: Store, feed: Feed, rows: DataFrame, recurring: DataFrame, scratch: Scratch
+) -> DataFrame:
+    """Each row's history columns and ``outcome``.
+
+    Only rows whose key may be ``recurring`` are shuffled. The salt spreads a much repeated key.
+    """
+
+    def decided(some: DataFrame, outcome: Column) -> DataFrame:
+        return some.select(*columns, outcome.otherwise(INSERTED).alias("outcome"))
+
+    columns = [*FEED_ORDER, *feed.target.columns]
+    homeless = F.when(is_well_formed() & ~F.col("located"), NO_LOCATION)
+    unfit = homeless.when(~is_valid(), F.col("defect"))
+    taken = unfit.when(F.col("stored"), ALREADY_STORED)
+    beaten = taken.when(F.col("winner") != F.struct(*FEED_ORDER), REPEAT)
+
+    rows = _hashed(feed, rows.select(*columns, "defect", "located"))
+    doubtful = scratch.keep(probably_among(rows, recurring, [_HASH]))
+    stored = _hashed(feed, sharing_dates(store.read(feed.target), doubtful, feed.date_column))
+    contested = _contested_keys(feed, doubtful, probably_among(stored, recurring, [_HASH]))
+    salted = doubtful.withColumn("salt", salt(FEED_ORDER))
     joined = salted.join(contested, [*feed.target.key, "salt"], "left")
-    return joined.select(*FEED_ORDER, *feed.target.columns, outcome.alias("outcome"))
+    return decided(surely_not_among(rows, recurring, [_HASH]), unfit).union(decided(joined, beaten))
 
 
 def backfill(store: Store, raw: Mapping[Feed, DataFrame]) -> None:

@@ -112,6 +112,12 @@ class Store(Tables):
             return empty_table(self.spark, table)
         return self.table(table.name)
 
+    def appended_since(self, earlier: "Store", table: Table) -> DataFrame:
+        """The rows that were appended after an ``earlier`` version. No older row is read."""
+        before, now = (it._contents.get(table.name, _Contents({}, [])) for it in (earlier, self))
+        old = set(before.folders)
+        return self._read_folders(table, [folder for folder in now.folders if folder not in old])
+
     def weeks(self) -> list[date]:
         held = self._contents.get(WEEKLY_LOGS.name)
         names = {folder.rpartition("=")[2] for folder in held.folders} if held else ()

@@ -80,21 +80,24 @@ def _backlog(source: Tables, *feeds: Feed) -> dict[Feed, DataFrame]:
     return {feed: waiting_rows(source, feed) for feed in feeds}
 
 
-def _ingested(source: Tables, feed: Feed) -> Store:
+def _ingested(source: Tables, feed: Feed) -> tuple[Store, Store]:
+    """A copy of the stored tables, as of before and after the feed's backlog."""
     store = working_copy(source, LOCATIONS, HOSPITAL, feed.target)
-    return replay(store, _backlog(source, feed), ingest.ingest_job)
+    return store, replay(store, _backlog(source, feed), ingest.ingest_job)
 
 
 def stream_capacity_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load capacity files as they arrive; return each appended fact with its source record."""
-    store, key = _ingested(open_tables(spark, data_dir), CAPACITY), list(WEEKLY_LOGS.key)
-    appended = store.facts.join(store.read(origins_table(CAPACITY)), key)
+    before, store = _ingested(open_tables(spark, data_dir), CAPACITY)
+    origins, key = store.read(origins_table(CAPACITY)), list(WEEKLY_LOGS.key)
+    appended = store.appended_since(before, WEEKLY_LOGS).join(origins, key)
     return appended.select(*key, "record_id", *MEASURES)
 
 
 def stream_quality_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load quality files as they arrive; return each hospital's latest snapshot and its count."""
-    return _ingested(open_tables(spark, data_dir), QUALITY).read(ingest.CURRENT_QUALITY)
+    _, store = _ingested(open_tables(spark, data_dir), QUALITY)
+    return store.read(ingest.CURRENT_QUALITY)
 
 
 def stream_hospital_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
