@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.support import sample_folder, week
+from tests.support import capacity_row, sample_folder, waiting, week
 from wardline.catalog import QUERIES
 from wardline.plans.feeds import cleaning
 from wardline.schema import CAPACITY, STORED_TABLES
@@ -93,3 +93,20 @@ def test_each_field_is_parsed_once_in_code_that_gets_compiled(spark, sample, exp
     # Eight measures, the week and the point.
     assert code.count(".matcher(") == 10
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < JIT_LIMIT
+
+
+def test_a_longer_feed_is_profiled_by_more_tasks(spark, folder, monkeypatch):
+    monkeypatch.setattr("wardline.operators.skew.ROWS_PER_TASK", 10)
+    data = folder(**waiting([capacity_row(f"h{number}") for number in range(400)]))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.openCostInBytes", "1")
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", "profile")
+    try:
+        profile = QUERIES["feed_column_profile"](session, data).collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("profile"))
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert max(stage.numTasks for stage in stages if stage) >= 40
+    assert {row.column_name: row.distinct_values for row in profile}["hospital_pk"] == 400

@@ -7,18 +7,23 @@ from wardline.functions import parsing
 from wardline.functions.rules import RULE_NAMES
 from wardline.operators import running
 from wardline.operators.keys import last_per_key
+from wardline.operators.skew import tasks_for
 from wardline.schema import CAPACITY, FEED_ORDER, MEASURE_HEADERS, WEEK, WEEKLY_LOGS
+from wardline.session import configured
+from wardline.sources.scratch import materialize
 
 
 def column_profile(raw: DataFrame) -> DataFrame:
     """Per capacity file and required column: missing, suppressed, unreadable and distinct values.
 
     Equal texts are counted first. That makes the distinct count exact, and each text is parsed
-    once instead of once per row.
+    once instead of once per row. A task holds all its distinct texts, which take many times their
+    compressed size, so the tasks are sized by rows and the profile is computed at once.
     """
+    names, position = list(CAPACITY.headers), F.col("position")
     text, number, copies = F.col("text"), F.col("number"), F.col("count")
-    is_measure = F.col("column_name").isin(*MEASURE_HEADERS.values())
-    is_week = F.col("column_name") == WEEK
+    is_measure = position.isin(*map(names.index, MEASURE_HEADERS.values()))
+    is_week = position == names.index(WEEK)
     given = F.isnotnull(parsing.present("text"))
     unreadable = ~parsing.is_finite(number) | (is_week & parsing.parse_date(text).isNull())
     tallies = {
@@ -27,19 +32,33 @@ def column_profile(raw: DataFrame) -> DataFrame:
         "suppressed": number == parsing.SUPPRESSED,
         "unreadable": given & unreadable,
     }
-    return (
-        raw.unpivot("load_id", list(CAPACITY.headers), "column_name", "text")
-        .groupBy("load_id", "column_name", "text")
+    profile = (
+        raw.select("load_id", F.posexplode(F.array(*names)).alias("position", "text"))
+        .groupBy("load_id", "position", "text")
         .count()
         .withColumn("number", F.when(is_measure, parsing.read_number("text")))
-        .groupBy("load_id", "column_name")
+        .groupBy("load_id", "position")
         .agg(
             *[F.sum(F.when(tallies[name], copies).otherwise(0)).alias(name) for name in tallies],
             F.count_if(given).alias("distinct_values"),
             F.min(parsing.as_measure(number)).alias("min_value"),
             F.max(parsing.as_measure(number)).alias("max_value"),
         )
+        .withColumn("position", F.lit(names)[position])
+        .withColumnRenamed("position", "column_name")
     )
+    with configured(raw.sparkSession, _small_tasks(raw)):
+        return materialize(profile)
+
+
+def _small_tasks(rows: DataFrame) -> dict[str, str]:
+    """Settings under which more rows make for more tasks, on both sides of a shuffle."""
+    tasks = str(tasks_for(rows))
+    return {
+        "spark.sql.files.minPartitionNum": tasks,
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": tasks,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+    }
 
 
 def lateness(cleaned: DataFrame, files: DataFrame, facts: DataFrame) -> DataFrame:
