@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions.beds import WARDS, total_occupied
 from wardline.functions.rules import ROW_RULES
-from wardline.operators.skew import lookup_join, tasks_for
+from wardline.operators import skew
 from wardline.schema import ADULT_AVAILABLE, ADULT_OCCUPIED, MEASURES, WEEK, WEEKLY_LOGS
 from wardline.sources.scratch import materialize
 
@@ -35,7 +35,7 @@ def impute(facts: DataFrame, latest: DataFrame) -> DataFrame:
     """
     rows = _series(facts, latest)
     peers = materialize(_peer_figures(rows))
-    compared = lookup_join(rows, peers, [_PEERS])
+    compared = skew.lookup_join(rows, peers, [_PEERS])
     estimated = compared.withColumns({f"estimate_{name}": _estimate(name) for name in MEASURES})
     filled = _within_rules()
     imputed = {name: F.isnull(name) & F.isnotnull(f"estimate_{name}") for name in MEASURES}
@@ -68,9 +68,11 @@ def _series(facts: DataFrame, latest: DataFrame) -> DataFrame:
 
     They are sorted here, while they are narrow, and every later window finds them in order.
     """
-    hospital, tasks = Window.partitionBy("hospital_pk"), tasks_for(facts)
-    # Both sides are dealt, or the join would fall back on the session's fixed number of tasks.
-    facts, latest = (side.repartition(tasks, "hospital_pk") for side in (facts, latest))
+    hospital = Window.partitionBy("hospital_pk")
+    if facts.count() > skew.ROWS_PER_TASK:
+        # Both sides are dealt, or the join would fall back on the session's fixed number of tasks.
+        tasks = skew.tasks_for(facts)
+        facts, latest = (side.repartition(tasks, "hospital_pk") for side in (facts, latest))
     return (
         facts.join(latest.hint("shuffle_hash"), "hospital_pk", "left")
         .sortWithinPartitions("hospital_pk", WEEK)
