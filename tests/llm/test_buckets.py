@@ -52,3 +52,22 @@ def test_a_screen_loses_no_link_that_passes_it(spark, rng):
     pairs = [(a, b) for a, b in combinations(values, 2) if a % 2 == b % 2]
     links = [(a, b) for a, b in pairs if abs(values[a] - values[b]) <= 3]
     assert found == least_reachable(values, links)
+
+
+def test_near_misses_are_not_listed_and_a_link_is_found_in_one_bucket_only(spark, monkeypatch):
+    listed, bridges = [], buckets._bridges
+
+    def recording(*arguments):
+        found = bridges(*arguments)
+        listed.extend(frozenset([row.a, row.b]) for row in found.collect())
+        return found
+
+    monkeypatch.setattr(buckets, "_bridges", recording)
+    nodes = range(200)
+    filed = [(bucket, node) for node in nodes for bucket in range(7) if bucket != node % 7]
+    entries = frame(spark, filed, "bucket long, node long")
+    payloads = frame(spark, [(node, node // 2) for node in nodes], "node long, payload long")
+    screen = buckets.Screen(payloads, lambda a, b: a + b >= 0)
+    found = groups_of(entries, payloads, lambda a, b: a == b, side=16, screen=screen)
+    assert found == {node: node - node % 2 for node in nodes}
+    assert 50 < len(listed) == len(set(listed)) <= 100
