@@ -213,3 +213,12 @@ def test_quotations_and_moved_words_are_judged_without_comparing_whole_lines(
         (line, f"{prose(rng, 1)} {mistyped(rng, line, 70)}"),
     ]
     assert verdicts(spark, pairs, Nearness()) == [False, False, True]
+
+
+def test_a_join_emits_only_the_pairs_that_are_linked(spark, capsys):
+    with Scratch(spark) as scratch:
+        lines = scratch.keep(_payloads(support.frame(spark, [(1, "a")], "node long, text string")))
+        met = lines.toDF("node", "a").join(lines.toDF("node", "b"), "node")
+        met.where(_is_link(Nearness(), F.col("a"), F.col("b"))).explain()
+    (step,) = [step for step in capsys.readouterr().out.split("\n") if "levenshtein" in step]
+    assert "Join" in step
