@@ -71,3 +71,22 @@ def test_near_misses_are_not_listed_and_a_link_is_found_in_one_bucket_only(spark
     found = groups_of(entries, payloads, lambda a, b: a == b, side=16, screen=screen)
     assert found == {node: node - node % 2 for node in nodes}
     assert 50 < len(listed) == len(set(listed)) <= 100
+
+
+def test_unrelated_members_of_a_bucket_are_not_listed_with_its_pivots(spark, monkeypatch):
+    listed, keep = [], Scratch.keep
+
+    def recording(scratch, rows):
+        kept = keep(scratch, rows)
+        if kept.columns == ["a", "b"]:
+            listed.extend(kept.collect())
+        return kept
+
+    monkeypatch.setattr(Scratch, "keep", recording)
+    nodes = range(400)
+    entries = frame(spark, [(0, node) for node in nodes], "bucket long, node long")
+    payloads = frame(spark, [(node, node // 2) for node in nodes], "node long, payload long")
+    screen = buckets.Screen(payloads, lambda a, b: a == b)
+    found = groups_of(entries, payloads, screen.check, screen=screen)
+    assert found == {node: node - node % 2 for node in nodes}
+    assert listed and all(a // 2 == b // 2 for a, b in listed)
