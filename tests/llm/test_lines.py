@@ -14,6 +14,7 @@ from wardline.llm.lines import (
     _candidates,
     _is_link,
     _payloads,
+    _phrases,
     _signatures,
     remove_repeated_lines,
 )
@@ -222,3 +223,13 @@ def test_a_join_emits_only_the_pairs_that_are_linked(spark, capsys):
         met.where(_is_link(Nearness(), F.col("a"), F.col("b"))).explain()
     (step,) = [step for step in capsys.readouterr().out.split("\n") if "levenshtein" in step]
     assert "Join" in step
+
+
+def test_lines_are_normalised_by_phrases_as_they_would_be_by_words(spark, rng):
+    # Made-up lines: every short sequence of a few letters, digits, marks and separators.
+    awkward = ["".join(characters) for characters in product("a É𐐀7\u0301,😀", repeat=5)]
+    texts = [prose(rng, 100_000), "", "a    b\t c\u00a0d \r", *awkward]
+    phrased = documents(spark, enumerate(texts)).select("doc_id", _phrases(F.col("text")))
+    found = [phrases for _, phrases in sorted(phrased.collect())]
+    assert [" ".join(phrases) for phrases in found] == list(map(normalised, texts))
+    assert len(found[0]) == 1
