@@ -216,6 +216,38 @@ def test_quotations_and_moved_words_are_judged_without_comparing_whole_lines(
     assert verdicts(spark, pairs, Nearness()) == [False, False, True]
 
 
+def refuse(*arguments):
+    return F.raise_error("a needless comparison").cast("boolean")
+
+
+def test_unrelated_lines_of_any_length_are_told_apart_by_their_ends(spark, rng, monkeypatch):
+    monkeypatch.setattr("wardline.llm.lines._within", refuse)
+    monkeypatch.setattr("wardline.llm.lines._sections_within", refuse)
+    lengths = [40, 64, 100, 250, 800] * 40
+    pairs = [(prose(rng, length)[:length], prose(rng, length)[:length]) for length in lengths]
+    assert not any(is_near(a, b) for a, b in pairs)
+    assert verdicts(spark, pairs, Nearness()) == [False] * len(pairs)
+
+
+def test_lines_edited_at_both_ends_are_linked_up_to_the_last_allowed_edit(spark, rng):
+    # Made-up lines, corrupted on purpose: characters are added at the start and lost at the end.
+    pairs = []
+    for length in [1, 4, 5, 10, 15, 30, 64, 65, 100, 400]:
+        line = prose(rng, length)[:length]
+        for added, lost in product({0, 1, length // 10, length // 5, length // 5 + 1}, repeat=2):
+            copy = "7" * added + line[: length - lost]
+            pairs += [(line, copy), (copy, line), (line[::-1], copy[::-1])] if copy else []
+    near = [is_near(a, b) for a, b in pairs]
+    assert set(near) == {True, False}
+    assert verdicts(spark, pairs, Nearness()) == near
+
+
+def test_long_near_copies_are_linked_without_comparing_their_ends(spark, rng, monkeypatch):
+    monkeypatch.setattr("wardline.llm.lines._an_end_differs", refuse)
+    line = prose(rng, 2000)
+    assert verdicts(spark, [(f"1 {line} 2", f"3 {line} 4")], Nearness()) == [True]
+
+
 def test_a_join_emits_only_the_pairs_that_are_linked(spark, capsys):
     with Scratch(spark) as scratch:
         lines = scratch.keep(_payloads(support.frame(spark, [(1, "a")], "node long, text string")))
